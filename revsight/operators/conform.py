@@ -287,17 +287,17 @@ def conformance_report(valid: DataFrame, rejected: DataFrame, checkins: DataFram
         F.count_if(F.col("is_logical_duplicate")).alias("dups"),
         F.count_distinct(F.when(F.col("is_logical_duplicate"), F.col("logical_hash"))).alias("groups"),
     )
-    coverage = cov.select(
-        F.inline(F.array(
-            F.struct(F.lit("coverage").alias("section"), F.lit("in_sample").alias("item"),
-                     F.col("in_sample").alias("value"), pct("in_sample", "n", 2).alias("pct")),
-            F.struct(F.lit("coverage"), F.lit("not_in_sample"), (F.col("n") - F.col("in_sample")),
-                     pct(F.col("n") - F.col("in_sample"), "n", 2)),
-            F.struct(F.lit("logical"), F.lit("duplicate_rows"), F.col("dups"), pct("dups", "n", 2)),
-            F.struct(F.lit("logical"), F.lit("groups"), F.col("groups"), F.lit(None).cast("double")),
-        ))
-    ).select("section", "item", F.col("value").cast("bigint"), "pct",
-             ts_null.alias("first_ts"), ts_null.alias("last_ts"))
+    def metric(section: str, item: str, value, share):
+        return F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"),
+                        value.cast("bigint").alias("value"), share.cast("double").alias("pct"))
+
+    n, ins, dups = F.col("n"), F.col("in_sample"), F.col("dups")
+    coverage = cov.select(F.inline(F.array(
+        metric("coverage", "in_sample", ins, pct(ins, n, 2)),
+        metric("coverage", "not_in_sample", n - ins, pct(n - ins, n, 2)),
+        metric("logical", "duplicate_rows", dups, pct(dups, n, 2)),
+        metric("logical", "groups", F.col("groups"), F.lit(None)),
+    ))).select("section", "item", "value", "pct", ts_null.alias("first_ts"), ts_null.alias("last_ts"))
     ck = checkins.agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("business_id").alias("businesses"),
@@ -307,10 +307,11 @@ def conformance_report(valid: DataFrame, rejected: DataFrame, checkins: DataFram
     checkin = ck.select(
         F.inline(F.array(
             F.struct(F.lit("checkin").alias("section"), F.lit("events").alias("item"),
-                     F.col("events").alias("value"), F.lit(None).cast("double").alias("pct"),
-                     F.col("first_ts"), F.col("last_ts")),
-            F.struct(F.lit("checkin"), F.lit("businesses"), F.col("businesses"),
-                     F.lit(None).cast("double"), ts_null, ts_null),
+                     F.col("events").cast("bigint").alias("value"), F.lit(None).cast("double").alias("pct"),
+                     F.col("first_ts").alias("first_ts"), F.col("last_ts").alias("last_ts")),
+            F.struct(F.lit("checkin").alias("section"), F.lit("businesses").alias("item"),
+                     F.col("businesses").cast("bigint").alias("value"), F.lit(None).cast("double").alias("pct"),
+                     ts_null.alias("first_ts"), ts_null.alias("last_ts")),
         ))
     )
     return quarantine.unionByName(coverage).unionByName(checkin)

@@ -148,16 +148,17 @@ def audit_glossary(glossary: DataFrame, required_terms: tuple[str, ...] = (), mi
         F.count_distinct("domain").alias("domains"),
         F.round(F.try_divide(F.count_if(~blank("related_terms")) * 100.0, F.count(F.lit(1))), 2).alias("related_pct"),
     )
+    def check(name: str, actual, expected: float, passed):
+        return F.struct(F.lit(name).alias("check_name"), actual.cast("double").alias("actual"),
+                        F.lit(float(expected)).alias("expected"), F.coalesce(passed, F.lit(False)).alias("passed"))
+
+    terms, unique, unowned = F.col("terms"), F.col("unique_terms"), F.col("unowned")
     checks = s.select(F.inline(F.array(
-        F.struct(F.lit("min_terms").alias("check_name"), F.col("terms").cast("double").alias("actual"),
-                 F.lit(float(min_terms)).alias("expected"), (F.col("terms") >= min_terms).alias("passed")),
-        F.struct(F.lit("no_repeated_terms"), F.col("terms") - F.col("unique_terms"), F.lit(0.0),
-                 F.col("terms") == F.col("unique_terms")),
-        F.struct(F.lit("all_owned"), F.col("unowned").cast("double"), F.lit(0.0), F.col("unowned") == 0),
-        F.struct(F.lit("min_domains"), F.col("domains").cast("double"), F.lit(float(min_domains)),
-                 F.col("domains") >= min_domains),
-        F.struct(F.lit("related_pct"), F.col("related_pct"), F.lit(min_related_pct),
-                 F.coalesce(F.col("related_pct") >= min_related_pct, F.lit(False))),
+        check("min_terms", terms, min_terms, terms >= min_terms),
+        check("no_repeated_terms", terms - unique, 0, terms == unique),
+        check("all_owned", unowned, 0, unowned == 0),
+        check("min_domains", F.col("domains"), min_domains, F.col("domains") >= min_domains),
+        check("related_pct", F.col("related_pct"), min_related_pct, F.col("related_pct") >= min_related_pct),
     )))
     if not required_terms:
         return checks

@@ -576,6 +576,7 @@ def publish_risk_catalog(spark: SparkSession, data_dir: str, root: str | None =
     stored_versions = publish_table(spark, f"{root}/governance/risk_rule_versions", lh.risk_rule_versions,
                                     ["rule_version_id"], at, keep=("valid_from",))
     r = stored_rules.select("rule_id", "rule_name", "rule_type", "owner", "active_flag", "created_at")
-    return stored_versions.join(r, "rule_id", "inner").select(
+    v = stored_versions.drop("created_at", "updated_at")
+    return v.join(r, "rule_id", "inner").select(
         "rule_version_id", "rule_id", "rule_name", "rule_type", "owner", "active_flag", "created_at", "version",
         "status", "parameters_json", "threshold", "weight", "valid_from")
