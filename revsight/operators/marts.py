@@ -96,6 +96,12 @@ def investigation_queue(mart: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def exact_mean_score(c: str = "weighted_risk_score", places: int = 4) -> Column:
+    """Mean of 4-place scores, rounded half-up exactly: the scores are summed as decimals,
+    so a mean that lands on a half is not pushed down by binary rounding."""
+    return F.round(F.avg(F.col(c).cast("decimal(18,4)")), places).cast("double")
+
+
 def kpi_block(rate_places: int) -> list[Column]:
     prio = F.col("investigation_priority")
     return [
@@ -105,7 +111,7 @@ def kpi_block(rate_places: int) -> list[Column]:
         F.count_if(prio == "P1").alias("p1"),
         F.count_if(prio == "P2").alias("p2"),
         F.count_if(prio == "P3").alias("p3"),
-        F.round(F.avg("weighted_risk_score"), 4).alias("mean_risk_score"),
+        exact_mean_score().alias("mean_risk_score"),
         F.round(F.count_if(F.col("signal_count") >= 1) * 100.0 / F.count(F.lit(1)), rate_places)
         .alias("signal_rate_pct"),
         F.round(F.count_if(F.col("requires_investigation")) * 100.0 / F.count(F.lit(1)), rate_places)

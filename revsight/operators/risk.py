@@ -151,7 +151,8 @@ def risk_distribution(risk: DataFrame) -> DataFrame:
         ])),
     )
     counts = dims.groupBy("dimension", "value").agg(
-        F.count(F.lit(1)).alias("reviews"), F.round(F.avg("weighted_risk_score"), 4).alias("mean_score")
+        F.count(F.lit(1)).alias("reviews"),
+        F.round(F.avg(F.col("weighted_risk_score").cast("decimal(18,4)")), 4).cast("double").alias("mean_score")
     )
     spark = risk.sparkSession
     spine = spark.createDataFrame(

@@ -248,4 +248,34 @@ mart AS (
     FROM risk k
     LEFT JOIN slv_business b ON k.business_id = b.business_id
     LEFT JOIN slv_review r ON k.review_id = r.review_id
+),
+-- Business KPIs and the two watchlist rankings.
+kpi AS (
+    SELECT business_id, any_value(business_name) AS business_name, count(*) AS reviews,
+           count(*) FILTER (WHERE signal_count >= 1) AS reviews_with_signal,
+           count(*) FILTER (WHERE requires_investigation) AS reviews_to_investigate,
+           round(avg(weighted_risk_score::DECIMAL(18,4)), 4)::DOUBLE AS mean_risk_score,
+           round(100.0 * count(*) FILTER (WHERE signal_count >= 1) / count(*), 2) AS signal_rate_pct
+    FROM mart GROUP BY business_id
+),
+top_cases_list AS (
+    SELECT business_id FROM kpi
+    ORDER BY reviews_to_investigate DESC, mean_risk_score DESC NULLS LAST, business_id LIMIT 50
+),
+top_rate_list AS (
+    SELECT business_id FROM kpi WHERE reviews >= 50
+    ORDER BY signal_rate_pct DESC NULLS LAST, reviews_with_signal DESC, business_id LIMIT 50
+),
+watched AS (
+    SELECT business_id FROM top_cases_list UNION SELECT business_id FROM top_rate_list
+),
+yearly AS (
+    SELECT w.business_id, y.year::INTEGER AS year, coalesce(c.reviews, 0) AS reviews,
+           coalesce(c.reviews_with_signal, 0) AS reviews_with_signal,
+           round(100.0 * coalesce(c.reviews_with_signal, 0) / nullif(coalesce(c.reviews, 0), 0), 2) AS signal_rate_pct
+    FROM watched w
+    CROSS JOIN (SELECT unnest(range(min(year(review_date)), max(year(review_date)) + 1)) AS year FROM mart) y
+    LEFT JOIN (SELECT business_id, year(review_date) AS year, count(*) AS reviews,
+                      count(*) FILTER (WHERE signal_count >= 1) AS reviews_with_signal
+               FROM mart GROUP BY 1, 2) c ON c.business_id = w.business_id AND c.year = y.year
 )
