@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revsight.context import DEFAULT_CONTEXT, RunContext
 from revsight.operators import (
+    acceptance,
     anomaly,
     bronze,
     conform,
@@ -40,8 +41,10 @@ EVALUATION_COLUMNS = {
 }
 
 
-def lakehouse(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> ReviewLakehouse:
-    return ReviewLakehouse(spark, data_dir, ctx)
+def lakehouse(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT,
+              stored: bool = True) -> ReviewLakehouse:
+    """The run's stages; with ``stored`` each layer is written under a fresh warehouse folder."""
+    return ReviewLakehouse(spark, data_dir, ctx, root=store.warehouse_root(spark) if stored else None)
 
 
 # -- bronze --------------------------------------------------------------------
@@ -415,6 +418,99 @@ def tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.tag_drift(lh.table("catalog_columns"), lh.table("data_dictionary"))
 
 
+def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end acceptance of the run: inputs, the evaluation grid, gold
+    agreement and governance tags, one row per check with a stage scorecard.
+    Only CRITICAL failures set ``run_blocked``."""
+    Check, CRITICAL, WARNING = acceptance.Check, acceptance.CRITICAL, acceptance.WARNING
+    metric, row_count, distinct_count = acceptance.metric, acceptance.row_count, acceptance.distinct_count
+    lh = lakehouse(spark, data_dir)
+    versions = len(lh.resolved_rules)
+    mart, risk_rows, evals = lh.risk_mart, lh.review_risk, lh.evaluations
+    cols = lh.table("catalog_columns")
+    gold_cols = cols.filter(F.col("table_schema") == "gold")
+    gold = {
+        "dim_business": marts.dim_business(lh.silver_business),
+        "dim_member": marts.dim_member(lh.silver_review, lh.silver_member),
+        "dim_rule": lh.dim_rule,
+        "dim_run": marts.dim_run(rules.publishable_run(lh.run_ledger)),
+        "fact_evaluation": marts.fact_evaluation(evals, lh.silver_review),
+        "risk_mart": mart,
+        "investigation_queue": lh.investigation_queue,
+        "kpi_overview": marts.kpi_overview(mart),
+        "kpi_business": lh.kpi_business,
+        "kpi_daily": lh.kpi_daily,
+        "kpi_rule": lh.kpi_rule,
+    }
+    overview = gold["kpi_overview"]
+    metrics = [row_count(f"{e}_feed_rows", lh.bronze(e)) for e in FEEDS]
+    metrics += [
+        metric("blocked_quality_layers", F.count_if("blocked"), quality.quality_gate(lh.dq_history, lh.quality_catalog)),
+        row_count("silver_reviews", lh.silver_review),
+        distinct_count("silver_review_ids", lh.silver_review, "review_id"),
+        metric("expected_evaluations", F.count(F.lit(1)) * versions, lh.silver_review),
+        row_count("feature_rows", lh.features),
+        distinct_count("feature_review_ids", lh.features, "review_id"),
+        row_count("evaluations", evals),
+        distinct_count("evaluation_keys", evals, "review_id", "rule_version_id"),
+        row_count("uncatalogued_versions", evals.select("rule_version_id").distinct()
+                  .join(lh.risk_rule_versions, "rule_version_id", "left_anti")),
+        row_count("risk_rows", risk_rows),
+        distinct_count("risk_review_ids", risk_rows, "review_id"),
+        metric("risk_rows_wrong_rule_count", F.count_if(F.col("rule_count") != versions), risk_rows),
+        distinct_count("risk_runs", risk_rows, "evaluation_run_id"),
+        metric("investigation_candidates", F.count_if("requires_investigation"), risk_rows),
+        row_count("mart_rows", mart),
+        metric("overview_reviews", F.sum("reviews"), overview),
+        metric("overview_p1_p2", F.sum(F.col("p1") + F.col("p2")), overview),
+        metric("overview_p1_p2_p3", F.sum(F.col("p1") + F.col("p2") + F.col("p3")), overview),
+        metric("mart_prioritised", F.count_if(F.col("investigation_priority").isin("P1", "P2", "P3")), mart),
+        distinct_count("gold_catalog_tables", gold_cols, "table_name"),
+        metric("gold_tables_with_owner", F.count_distinct(F.when(F.col("table_owner_tag").isNotNull(),
+                                                                 F.col("table_name"))), gold_cols),
+        distinct_count("catalog_tables", cols, "table_schema", "table_name"),
+        metric("catalog_tables_with_owner", F.count_distinct(
+            F.when(F.col("table_owner_tag").isNotNull(), F.concat_ws(".", "table_schema", "table_name"))), cols),
+        metric("user_id_columns", F.count_if(F.col("column_name") == "user_id"), cols),
+        metric("user_id_columns_classified",
+               F.count_if((F.col("column_name") == "user_id") & F.col("sensitivity_tag").isNotNull()), cols),
+        row_count("queue_rows", lh.investigation_queue),
+        acceptance.constant("active_rule_versions", versions, spark),
+    ]
+    metrics += [row_count(f"{name}_rows", df.limit(1)) for name, df in gold.items()]
+
+    checks = [Check("inputs", f"{e}_feed_not_empty", f"{e}_feed_rows", 1, op="ge") for e in FEEDS]
+    checks += [
+        Check("inputs", "quality_gates_open", "blocked_quality_layers", 0),
+        Check("inputs", "silver_reviews_unique", "silver_review_ids", "silver_reviews"),
+        Check("inputs", "one_feature_row_per_review", "feature_rows", "silver_reviews"),
+        Check("inputs", "feature_reviews_unique", "feature_review_ids", "feature_rows"),
+        Check("run", "active_rule_versions", "active_rule_versions", 1, op="ge"),
+        Check("run", "full_evaluation_grid", "evaluations", "expected_evaluations"),
+        Check("run", "evaluation_keys_unique", "evaluation_keys", "evaluations"),
+        Check("run", "versions_in_catalog", "uncatalogued_versions", 0),
+        Check("run", "one_risk_row_per_review", "risk_rows", "silver_reviews"),
+        Check("run", "risk_reviews_unique", "risk_review_ids", "risk_rows"),
+        Check("run", "risk_rule_count", "risk_rows_wrong_rule_count", 0),
+        Check("gold", "one_run_only", "risk_runs", 1),
+        Check("gold", "mart_matches_risk", "mart_rows", "risk_rows"),
+        Check("gold", "overview_matches_mart", "overview_reviews", "mart_rows"),
+        Check("gold", "queue_matches_candidates", "queue_rows", "investigation_candidates"),
+        Check("gold", "queue_priorities_match_overview", "overview_p1_p2", "investigation_candidates"),
+        Check("gold", "priorities_cover_mart", "overview_p1_p2_p3", "mart_prioritised"),
+    ]
+    # A run may rightly queue nothing, so an empty queue only warns.
+    checks += [Check("gold", f"{name}_not_empty", f"{name}_rows", 1, op="ge",
+                     severity=WARNING if name == "investigation_queue" else CRITICAL)
+               for name in gold]
+    checks += [
+        Check("governance", "gold_tables_owned", "gold_tables_with_owner", "gold_catalog_tables", WARNING),
+        Check("governance", "tables_owned", "catalog_tables_with_owner", "catalog_tables", WARNING),
+        Check("governance", "user_ids_classified", "user_id_columns_classified", "user_id_columns", WARNING),
+    ]
+    return acceptance.evaluate_checks(metrics, checks)
+
+
 # -- anomaly detection ---------------------------------------------------------
 
 def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:

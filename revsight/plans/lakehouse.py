@@ -17,42 +17,57 @@ from revsight.context import DEFAULT_CONTEXT, RunContext
 from revsight.operators import conform, features, marts, quality, risk, rules
 from revsight.sources.feeds import FEEDS, read_table
 from revsight.sources.landing import replay_landing_history, stamp_lineage
+from revsight.sources.store import write_snapshot
 
 SILVER_TABLES = ("silver_review", "silver_business", "silver_member", "silver_tip", "silver_checkin_event")
 
 
 class ReviewLakehouse:
-    """Lazy stages of one lakehouse run over the Parquet tables of ``data_dir``."""
+    """Stages of one lakehouse run over the Parquet tables of ``data_dir``.
+
+    With a ``root`` folder, each layer (bronze, silver, features, risk) is
+    written there as a Parquet table the first time it is needed and read
+    back from it: later stages then scan the stored layer instead of
+    recomputing its lineage, and a lost executor costs a re-read, not a
+    rebuild of the chain.  Without a root every stage stays a lazy plan.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT,
-                 bronze_review: DataFrame | None = None):
+                 bronze_review: DataFrame | None = None, root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.ctx = ctx
+        self.root = root
         self._bronze_review = bronze_review
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def stored(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as table ``layer/name`` under the root and return the stored table."""
+        if self.root is None:
+            return df
+        return write_snapshot(df, f"{self.root}/{layer}/{name}")
+
     # -- bronze -----------------------------------------------------------
     def bronze(self, entity: str) -> DataFrame:
         return getattr(self, f"bronze_{entity}")
 
     @cached_property
     def bronze_business(self) -> DataFrame:
-        return stamp_lineage(self.table(FEEDS["business"].name), "business", self.ctx)
+        return self.stored("bronze", "bronze_business", stamp_lineage(self.table(FEEDS["business"].name), "business", self.ctx))
 
     @cached_property
     def bronze_member(self) -> DataFrame:
-        return stamp_lineage(self.table(FEEDS["member"].name), "member", self.ctx)
+        return self.stored("bronze", "bronze_member", stamp_lineage(self.table(FEEDS["member"].name), "member", self.ctx))
 
     @cached_property
     def bronze_tip(self) -> DataFrame:
-        return stamp_lineage(self.table(FEEDS["tip"].name), "tip", self.ctx)
+        return self.stored("bronze", "bronze_tip", stamp_lineage(self.table(FEEDS["tip"].name), "tip", self.ctx))
 
     @cached_property
     def bronze_checkin(self) -> DataFrame:
-        return stamp_lineage(self.table(FEEDS["checkin"].name), "checkin", self.ctx)
+        return self.stored("bronze", "bronze_checkin", stamp_lineage(self.table(FEEDS["checkin"].name), "checkin", self.ctx))
 
     @cached_property
     def bronze_review(self) -> DataFrame:
@@ -60,8 +75,7 @@ class ReviewLakehouse:
         if self._bronze_review is not None:
             return self._bronze_review
         feed = self.table(FEEDS["review"].name)
-        out = replay_landing_history(feed, "review", self.ctx)
-        return out.drop("landed_at") if "landed_at" in out.columns else out
+        return self.stored("bronze", "bronze_review", replay_landing_history(feed, "review", self.ctx))
 
     @cached_property
     def bronze_tables(self) -> dict[str, DataFrame]:
@@ -70,15 +84,16 @@ class ReviewLakehouse:
     # -- silver -----------------------------------------------------------
     @cached_property
     def silver_business(self) -> DataFrame:
-        return conform.conform_business(self.bronze_business, self.ctx)
+        return self.stored("silver", "silver_business", conform.conform_business(self.bronze_business, self.ctx))
 
     @cached_property
     def silver_member(self) -> DataFrame:
-        return conform.conform_member(self.bronze_member, self.ctx)
+        return self.stored("silver", "silver_member", conform.conform_member(self.bronze_member, self.ctx))
 
     @cached_property
     def review_candidates(self) -> DataFrame:
-        return conform.review_candidates(self.bronze_review, self.silver_business, self.silver_member, self.ctx)
+        candidates = conform.review_candidates(self.bronze_review, self.silver_business, self.silver_member, self.ctx)
+        return self.stored("silver", "review_conformance", candidates)
 
     @cached_property
     def silver_review(self) -> DataFrame:
@@ -90,11 +105,11 @@ class ReviewLakehouse:
 
     @cached_property
     def silver_tip(self) -> DataFrame:
-        return conform.conform_tip(self.bronze_tip, self.ctx)
+        return self.stored("silver", "silver_tip", conform.conform_tip(self.bronze_tip, self.ctx))
 
     @cached_property
     def silver_checkin_event(self) -> DataFrame:
-        return conform.explode_checkins(self.bronze_checkin, self.ctx)
+        return self.stored("silver", "silver_checkin_event", conform.explode_checkins(self.bronze_checkin, self.ctx))
 
     @cached_property
     def silver_tables(self) -> dict[str, DataFrame]:
@@ -118,7 +133,8 @@ class ReviewLakehouse:
 
     @cached_property
     def features(self) -> DataFrame:
-        return features.build_features(self.silver_review, self.silver_member, self.silver_business, self.ctx)
+        built = features.build_features(self.silver_review, self.silver_member, self.silver_business, self.ctx)
+        return self.stored("silver", "review_features", built)
 
     @cached_property
     def risk_rules(self) -> DataFrame:
@@ -144,8 +160,9 @@ class ReviewLakehouse:
     def review_risk(self) -> DataFrame:
         """Risk consolidated in-row from the rule outcomes: the same values as
         grouping the evaluations by review, without shuffling them."""
-        return risk.risk_from_features(self.features, rules.outcome_structs(self.resolved_rules),
-                                       self.ctx.evaluation_run_id)
+        scored = risk.risk_from_features(self.features, rules.outcome_structs(self.resolved_rules),
+                                         self.ctx.evaluation_run_id)
+        return self.stored("silver", "review_risk", scored)
 
     # -- gold -------------------------------------------------------------
     @cached_property
@@ -154,7 +171,8 @@ class ReviewLakehouse:
 
     @cached_property
     def risk_mart(self) -> DataFrame:
-        return marts.risk_mart(self.review_risk, self.silver_review, self.silver_business)
+        return self.stored("gold", "risk_mart",
+                           marts.risk_mart(self.review_risk, self.silver_review, self.silver_business))
 
     @cached_property
     def investigation_queue(self) -> DataFrame:
