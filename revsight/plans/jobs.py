@@ -646,9 +646,15 @@ def risk_history_merge(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def publishable_quality_rules(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rules to publish, refused rule ids with their violations)."""
-    refused = quality.audit_quality_rules(catalog).filter(F.col("violation") != "REPEATED_ID")
-    ok = catalog.distinct().join(refused.select("rule_id").distinct(), "rule_id", "left_anti")
+    """(rules to publish, refused rule ids with their violations).
+
+    Exact repeated rows count once; a rule id that is still repeated after
+    that carries conflicting definitions and is refused like any other
+    violation, so the upsert key stays unique.
+    """
+    unique_rows = catalog.distinct()
+    refused = quality.audit_quality_rules(unique_rows)
+    ok = unique_rows.join(refused.select("rule_id").distinct(), "rule_id", "left_anti")
     return ok, refused
 
 

@@ -249,3 +249,28 @@ def test_isolation_forest_scores_and_held_out_outliers(spark):
     assert all(scores[f"far{i}"] > cut for i in range(len(far)))
     refit = forest.fit_isolation_forest(matrix.repartition(7), cols, trees=60, sample_size=128, seed=5)
     assert refit.reset_index(drop=True).equals(table.reset_index(drop=True))
+
+
+# -- quality catalog publication ---------------------------------------------------
+
+def test_publishable_rules_collapse_exact_repeats_and_refuse_conflicts(spark):
+    from revsight.plans.jobs import publishable_quality_rules
+
+    schema = ("rule_id string, layer string, table_name string, column_name string, dimension string, "
+              "rule_type string, description string, predicate string, severity string, threshold_pct double")
+    ok_row = ("DQ-BR-001", "bronze", "bronze_business", None, "completeness", "not_empty", "has rows", None,
+              "high", 100.0)
+    rows = [
+        ok_row, ok_row,                                                       # exact repeat: published once
+        ("DQ-BR-002", "bronze", "bronze_tip", None, "completeness", "not_empty", None, None, "medium", 100.0),
+        ("DQ-BR-002", "bronze", "bronze_tip", None, "completeness", "not_empty", "tip rows", None, "medium", 100.0),
+        ("DQ-BR-003", "silver", "bronze_member", "user_id", "validity", "not_null", "x", "user_id IS NOT NULL",
+         "low", 100.0),                                                       # wrong layer for its prefix
+        ("DQ-SL-001", "silver", "silver_review", "review_id", "uniqueness", "unique", "unique ids", None,
+         "high", 100.0),
+    ]
+    ok, refused = publishable_quality_rules(spark.createDataFrame(rows, schema))
+    assert sorted(r["rule_id"] for r in ok.collect()) == ["DQ-BR-001", "DQ-SL-001"]
+    violations = {(r["rule_id"], r["violation"]) for r in refused.collect()}
+    assert ("DQ-BR-002", "REPEATED_ID") in violations and ("DQ-BR-003", "WRONG_LAYER") in violations
+    assert not any(rid == "DQ-BR-001" and v == "REPEATED_ID" for rid, v in violations)
