@@ -43,8 +43,12 @@ EVALUATION_COLUMNS = {
 
 def lakehouse(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT,
               stored: bool = True) -> ReviewLakehouse:
-    """The run's stages; with ``stored`` each layer is written under a fresh warehouse folder."""
-    return ReviewLakehouse(spark, data_dir, ctx, root=store.warehouse_root(spark) if stored else None)
+    """The run's stages.  With ``stored`` each layer is written once under a
+    warehouse folder and reused by later jobs while the inputs are unchanged;
+    without it every stage is a lazy plan."""
+    if not stored:
+        return ReviewLakehouse(spark, data_dir, ctx)
+    return ReviewLakehouse.open(spark, data_dir, ctx, store.warehouse_root)
 
 
 # -- bronze --------------------------------------------------------------------

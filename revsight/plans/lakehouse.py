@@ -1,9 +1,13 @@
 """The lakehouse chain, from raw feeds to the investigation queue.
 
 ``ReviewLakehouse`` wires the operators together over one data folder and one
-``RunContext``.  Every stage is a lazy DataFrame built once per instance, so
-a job that needs several stages shares their plans and Catalyst sees the
-whole chain.  Nothing is collected except rule catalogs and a few scalars.
+``RunContext``.  Every stage is built once per instance, so a job that needs
+several stages shares them.  Nothing is collected except rule catalogs and a
+few scalars.
+
+``ReviewLakehouse.open`` returns the stored run of a session, data folder and
+context if its input files are unchanged, so jobs that follow one another
+read the layers an earlier job published instead of rebuilding them.
 """
 
 from __future__ import annotations
@@ -22,6 +26,26 @@ from revsight.sources.store import write_snapshot
 SILVER_TABLES = ("silver_review", "silver_business", "silver_member", "silver_tip", "silver_checkin_event")
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Path, length and modification time of every file under ``data_dir``.
+
+    Listed through the Hadoop file system of the session, as Spark's own file
+    index does, so it works for any storage Spark reads.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(path, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
+_STORED_RUNS: dict[tuple, "ReviewLakehouse"] = {}
+
+
 class ReviewLakehouse:
     """Stages of one lakehouse run over the Parquet tables of ``data_dir``.
 
@@ -40,6 +64,24 @@ class ReviewLakehouse:
         self.root = root
         self._bronze_review = bronze_review
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, ctx: RunContext, root_for) -> "ReviewLakehouse":
+        """The stored run for these inputs, or a new one rooted at ``root_for(spark)``.
+
+        A run is reused only within the same session, for the same context,
+        while every input file keeps its path, length and modification time;
+        any change starts a new run in a new folder.
+        """
+        session = (spark.sparkContext.applicationId, id(spark))
+        key = (session, data_dir, ctx, input_fingerprint(spark, data_dir))
+        run = _STORED_RUNS.get(key)
+        if run is None:
+            stale = [k for k in _STORED_RUNS if k[:3] == key[:3]]
+            for k in stale:
+                del _STORED_RUNS[k]
+            run = _STORED_RUNS[key] = cls(spark, data_dir, ctx, root=root_for(spark))
+        return run
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

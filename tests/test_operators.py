@@ -274,3 +274,27 @@ def test_publishable_rules_collapse_exact_repeats_and_refuse_conflicts(spark):
     violations = {(r["rule_id"], r["violation"]) for r in refused.collect()}
     assert ("DQ-BR-002", "REPEATED_ID") in violations and ("DQ-BR-003", "WRONG_LAYER") in violations
     assert not any(rid == "DQ-BR-001" and v == "REPEATED_ID" for rid, v in violations)
+
+
+# -- stored runs ---------------------------------------------------------------------
+
+def test_stored_run_is_reused_until_an_input_changes(spark, sf0001):
+    import shutil
+
+    from revsight.plans import jobs
+
+    data_dir = os.path.join(tempfile.mkdtemp(prefix="run-"), "raw")
+    shutil.copytree(sf0001, data_dir)
+    first = jobs.lakehouse(spark, data_dir)
+    assert jobs.lakehouse(spark, data_dir) is first
+    before = first.silver_business.count()
+    # Rewrite one input with a row fewer: the next call must start a new run.
+    path = os.path.join(data_dir, "business_feed.parquet")
+    feed = spark.read.parquet(path)
+    kept = feed.orderBy("business_id").limit(feed.count() - 1).collect()
+    shutil.rmtree(path) if os.path.isdir(path) else os.remove(path)
+    spark.createDataFrame(kept, feed.schema).coalesce(1).write.parquet(path)
+    second = jobs.lakehouse(spark, data_dir)
+    assert second is not first and second.root != first.root
+    assert second.silver_business.count() <= before
+    assert jobs.lakehouse(spark, data_dir, stored=False) is not second
