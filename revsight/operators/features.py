@@ -162,13 +162,15 @@ def review_context(narrow: DataFrame, members: DataFrame, businesses: DataFrame)
 
 
 def build_features(reviews: DataFrame, members: DataFrame, businesses: DataFrame,
-                   ctx: RunContext) -> DataFrame:
+                   ctx: RunContext, narrow: DataFrame | None = None) -> DataFrame:
     """One feature row per valid review; always a full rebuild.
 
     A late review changes older rows' counts and means, so features are not
-    incremental.
+    incremental.  ``narrow`` may pass a stored ``narrow_reviews`` of the same
+    reviews, so the texts are normalised and hashed once; the text itself is
+    then read only for the final join.
     """
-    narrow = narrow_reviews(reviews)
+    narrow = narrow_reviews(reviews) if narrow is None else narrow
     ctxed = review_context(narrow, members, businesses)
     velocity = user_velocity(narrow).drop("user_id", "business_id", "review_epoch")
     texts = text_repetition(narrow).select(

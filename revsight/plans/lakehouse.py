@@ -171,11 +171,14 @@ class ReviewLakehouse:
     # -- features and rules -----------------------------------------------
     @cached_property
     def narrow_reviews(self) -> DataFrame:
-        return features.narrow_reviews(self.silver_review)
+        """Ids, times and text hashes of the valid reviews, stored so the
+        texts are hashed once for every feature branch."""
+        return self.stored("silver", "review_narrow", features.narrow_reviews(self.silver_review))
 
     @cached_property
     def features(self) -> DataFrame:
-        built = features.build_features(self.silver_review, self.silver_member, self.silver_business, self.ctx)
+        built = features.build_features(self.silver_review, self.silver_member, self.silver_business, self.ctx,
+                                        narrow=self.narrow_reviews)
         return self.stored("silver", "review_features", built)
 
     @cached_property
