@@ -170,10 +170,24 @@ def flag_logical_duplicates(df: DataFrame) -> DataFrame:
 
 
 def flag_key_duplicates(df: DataFrame) -> DataFrame:
-    """Rank the copies of each non-NULL review id by (checksum, file); rank > 1 is a duplicate."""
-    part = null_spreading_key("review_id", "_record_checksum", "_source_file")
-    w = Window.partitionBy(part).orderBy("_record_checksum", "_source_file")
-    return df.withColumn("_dup_rank", F.when(F.col("review_id").isNotNull(), F.row_number().over(w)))
+    """``_dup_rank`` 1 for the kept copy of each non-NULL review id, 2 for the others.
+
+    The kept copy has the smallest (checksum, file).  It is found by an
+    aggregate per id (combined map-side) joined back on the id, not by a
+    window, so an id copied a great many times never lands whole in one task.
+    Identical copies from one file tie on both; a row id breaks the tie.  The
+    row id must be stable across both uses of ``df``, so ``df`` must be a
+    projection of a file scan with no shuffle in between (row order within a
+    scan split is fixed, also when a task is retried).
+    """
+    rows = df.withColumn("_row_id", F.monotonically_increasing_id())
+    order = F.struct("_record_checksum", "_source_file", "_row_id")
+    keepers = rows.filter(F.col("review_id").isNotNull()).groupBy(F.col("review_id").alias("_keep_id")).agg(
+        F.min(order).alias("_keep"))
+    joined = rows.withColumn("_id_key", null_spreading_key("review_id", "_record_checksum", "_source_file")).join(
+        keepers, F.col("_id_key") == F.col("_keep_id"), "left")
+    rank = F.when(F.col("review_id").isNull(), F.lit(None)).when(order == F.col("_keep"), 1).otherwise(2)
+    return joined.withColumn("_dup_rank", rank.cast("int")).drop("_row_id", "_id_key", "_keep_id", "_keep")
 
 
 def reject_reason():
@@ -192,11 +206,11 @@ def reject_reason():
 def review_candidates(bronze: DataFrame, businesses: DataFrame, members: DataFrame,
                       ctx: RunContext) -> DataFrame:
     """Every bronze review, typed and flagged, with its rejection reason (NULL if valid)."""
-    typed = conform_review(bronze)
-    flagged = flag_reference(typed, "business_id", businesses, "business_exists")
+    # Key duplicates first: their row ids need the scan's own row order.
+    flagged = flag_key_duplicates(conform_review(bronze))
+    flagged = flag_reference(flagged, "business_id", businesses, "business_exists")
     flagged = flag_reference(flagged, "user_id", members, "user_in_sample")
     flagged = flag_logical_duplicates(flagged)
-    flagged = flag_key_duplicates(flagged)
     return flagged.withColumn("reject_reason", reject_reason()).select(
         "review_id",
         "user_id",

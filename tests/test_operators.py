@@ -298,3 +298,24 @@ def test_stored_run_is_reused_until_an_input_changes(spark, sf0001):
     assert second is not first and second.root != first.root
     assert second.silver_business.count() <= before
     assert jobs.lakehouse(spark, data_dir, stored=False) is not second
+
+
+# -- key duplicates ------------------------------------------------------------------
+
+def test_key_duplicates_keep_exactly_one_copy_per_id(spark):
+    from revsight.operators.conform import flag_key_duplicates
+
+    rows = [("hot", f"c{i % 5}", f"f{i % 3}") for i in range(600)]            # one id copied many times
+    rows += [("same", "c1", "f1")] * 4                                         # identical copies, one file
+    rows += [("pair", "c2", "f1"), ("pair", "c1", "f9"), ("solo", "c0", "f0")]
+    rows += [(None, "c0", "f0"), (None, "c0", "f0")]                           # NULL ids are never duplicates
+    df = spark.createDataFrame(rows, "review_id string, _record_checksum string, _source_file string")
+    out = flag_key_duplicates(df).collect()
+    assert len(out) == len(rows)
+    kept = [(r["review_id"], r["_record_checksum"], r["_source_file"]) for r in out if r["_dup_rank"] == 1]
+    ids = {r[0] for r in rows if r[0] is not None}
+    assert sorted(k[0] for k in kept) == sorted(ids)
+    for rid in ids:
+        want = min((c, f) for i, c, f in rows if i == rid)
+        assert [(c, f) for i, c, f in kept if i == rid] == [want]
+    assert all(r["_dup_rank"] is None for r in out if r["review_id"] is None)
