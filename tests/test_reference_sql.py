@@ -17,3 +17,12 @@ def test_matches_reference_sql(spark, sf001, name):
     got = spark_rows(job(spark, sf001))
     want = sql_rows(duckdb_over(sf001), REFERENCE[name])
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The same comparison over small tables full of NULLs, repeated rows and repeated keys."""
+    job = getattr(jobs, name)
+    got = spark_rows(job(spark, odd_dir))
+    want = sql_rows(duckdb_over(odd_dir), REFERENCE[name])
+    assert got == want, diff(got, want)
