@@ -278,4 +278,57 @@ yearly AS (
     LEFT JOIN (SELECT business_id, year(review_date) AS year, count(*) AS reviews,
                       count(*) FILTER (WHERE signal_count >= 1) AS reviews_with_signal
                FROM mart GROUP BY 1, 2) c ON c.business_id = w.business_id AND c.year = y.year
+),
+-- Violations found in the quality-rule catalog.
+dq_audit AS (
+SELECT DISTINCT rule_id, violation FROM (
+    SELECT rule_id, 'REPEATED_ID' AS violation FROM dq_rule_catalog GROUP BY rule_id HAVING count(*) > 1
+    UNION ALL
+    SELECT e.id, 'MISSING_ID' FROM (
+        SELECT 'DQ-BR-' || lpad(i::VARCHAR, 3, '0') AS id FROM range(1, 23) t(i)
+        UNION ALL SELECT 'DQ-SL-' || lpad(i::VARCHAR, 3, '0') FROM range(1, 23) t(i)) e
+    WHERE e.id NOT IN (SELECT rule_id FROM dq_rule_catalog)
+    UNION ALL
+    SELECT rule_id, 'EXTRA_ID' FROM dq_rule_catalog
+    WHERE NOT regexp_full_match(rule_id, 'DQ-(BR|SL)-0(0[1-9]|1[0-9]|2[0-2])')
+    UNION ALL
+    SELECT rule_id, 'WRONG_LAYER' FROM dq_rule_catalog
+    WHERE (rule_id LIKE 'DQ-BR%' AND layer IS DISTINCT FROM 'bronze') OR (rule_id LIKE 'DQ-SL%' AND layer IS DISTINCT FROM 'silver')
+    UNION ALL
+    SELECT rule_id, 'UNKNOWN_DIMENSION' FROM dq_rule_catalog
+    WHERE coalesce(dimension NOT IN ('completeness', 'uniqueness', 'validity', 'consistency', 'integrity', 'timeliness'), true)
+    UNION ALL
+    SELECT rule_id, 'UNKNOWN_RULE_TYPE' FROM dq_rule_catalog
+    WHERE coalesce(rule_type NOT IN ('not_empty', 'not_null', 'unique', 'condition', 'referential', 'lineage'), true)
+    UNION ALL
+    SELECT rule_id, 'UNKNOWN_SEVERITY' FROM dq_rule_catalog WHERE coalesce(severity NOT IN ('high', 'medium', 'low'), true)
+    UNION ALL
+    SELECT rule_id, 'THRESHOLD_INVALID' FROM dq_rule_catalog
+    WHERE threshold_pct IS NULL OR threshold_pct < 0 OR threshold_pct > 100
+    UNION ALL
+    SELECT rule_id, 'BLANK_PREDICATE' FROM dq_rule_catalog
+    WHERE coalesce(rule_type NOT IN ('not_empty', 'unique'), true) AND (predicate IS NULL OR trim(predicate, E' \t\n\r') = '')
+    UNION ALL
+    SELECT rule_id, 'UNIQUE_WITHOUT_COLUMN' FROM dq_rule_catalog
+    WHERE rule_type = 'unique' AND (column_name IS NULL OR trim(column_name, E' \t\n\r') = '')
+)
+),
+-- Each run linked to the last quality execution of each layer at or before its start.
+quality_links AS (
+SELECT g.evaluation_run_id, g.layer, g.started_at,
+       coalesce(b.execution_id, l.execution_id) AS execution_id,
+       CASE WHEN b.execution_id IS NOT NULL OR b.executed_at IS NOT NULL THEN b.executed_at ELSE l.executed_at END AS executed_at,
+       CASE WHEN l.layer IS NULL THEN NULL ELSE b.layer IS NOT NULL END AS linked
+FROM (SELECT r.evaluation_run_id, r.started_at, y.layer
+      FROM (SELECT evaluation_run_id, min(started_at) AS started_at FROM run_ledger GROUP BY evaluation_run_id) r
+      CROSS JOIN (VALUES ('bronze'), ('silver')) y(layer)) g
+LEFT JOIN (SELECT g2.evaluation_run_id, e.layer,
+                  arg_max(e.execution_id, (e.executed_at, e.execution_id)) AS execution_id, max(e.executed_at) AS executed_at
+           FROM (SELECT evaluation_run_id, min(started_at) AS started_at FROM run_ledger GROUP BY evaluation_run_id) g2
+           JOIN (SELECT layer, execution_id, min(executed_at) AS executed_at FROM dq_history GROUP BY ALL) e
+             ON e.executed_at <= g2.started_at
+           GROUP BY ALL) b ON b.evaluation_run_id = g.evaluation_run_id AND b.layer = g.layer
+LEFT JOIN (SELECT layer, arg_max(execution_id, (executed_at, execution_id)) AS execution_id, max(executed_at) AS executed_at
+           FROM (SELECT layer, execution_id, min(executed_at) AS executed_at FROM dq_history GROUP BY ALL)
+           GROUP BY layer) l ON l.layer = g.layer
 )

@@ -1,31 +1 @@
-SELECT DISTINCT rule_id, violation FROM (
-    SELECT rule_id, 'REPEATED_ID' AS violation FROM dq_rule_catalog GROUP BY rule_id HAVING count(*) > 1
-    UNION ALL
-    SELECT e.id, 'MISSING_ID' FROM (
-        SELECT 'DQ-BR-' || lpad(i::VARCHAR, 3, '0') AS id FROM range(1, 23) t(i)
-        UNION ALL SELECT 'DQ-SL-' || lpad(i::VARCHAR, 3, '0') FROM range(1, 23) t(i)) e
-    WHERE e.id NOT IN (SELECT rule_id FROM dq_rule_catalog)
-    UNION ALL
-    SELECT rule_id, 'EXTRA_ID' FROM dq_rule_catalog
-    WHERE NOT regexp_full_match(rule_id, 'DQ-(BR|SL)-0(0[1-9]|1[0-9]|2[0-2])')
-    UNION ALL
-    SELECT rule_id, 'WRONG_LAYER' FROM dq_rule_catalog
-    WHERE (rule_id LIKE 'DQ-BR%' AND layer IS DISTINCT FROM 'bronze') OR (rule_id LIKE 'DQ-SL%' AND layer IS DISTINCT FROM 'silver')
-    UNION ALL
-    SELECT rule_id, 'UNKNOWN_DIMENSION' FROM dq_rule_catalog
-    WHERE coalesce(dimension NOT IN ('completeness', 'uniqueness', 'validity', 'consistency', 'integrity', 'timeliness'), true)
-    UNION ALL
-    SELECT rule_id, 'UNKNOWN_RULE_TYPE' FROM dq_rule_catalog
-    WHERE coalesce(rule_type NOT IN ('not_empty', 'not_null', 'unique', 'condition', 'referential', 'lineage'), true)
-    UNION ALL
-    SELECT rule_id, 'UNKNOWN_SEVERITY' FROM dq_rule_catalog WHERE coalesce(severity NOT IN ('high', 'medium', 'low'), true)
-    UNION ALL
-    SELECT rule_id, 'THRESHOLD_INVALID' FROM dq_rule_catalog
-    WHERE threshold_pct IS NULL OR threshold_pct < 0 OR threshold_pct > 100
-    UNION ALL
-    SELECT rule_id, 'BLANK_PREDICATE' FROM dq_rule_catalog
-    WHERE coalesce(rule_type NOT IN ('not_empty', 'unique'), true) AND (predicate IS NULL OR trim(predicate, E' \t\n\r') = '')
-    UNION ALL
-    SELECT rule_id, 'UNIQUE_WITHOUT_COLUMN' FROM dq_rule_catalog
-    WHERE rule_type = 'unique' AND (column_name IS NULL OR trim(column_name, E' \t\n\r') = '')
-)
+SELECT rule_id, violation FROM dq_audit
