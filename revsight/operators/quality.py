@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsight.functions.columns import blank, pct
@@ -302,26 +302,38 @@ def profile_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
 def quality_as_of(runs: DataFrame, history: DataFrame, layers: tuple[str, ...] = ("bronze", "silver")) -> DataFrame:
     """Link each run to the last execution of each layer at or before its start.
 
-    An as-of join: runs x executions of the layer filtered by time, then the
-    greatest time per (run, layer).  Executions are few per layer, so the
-    inequality join is against a small, per-layer table.
+    An as-of join written as one timeline per layer: executions and run
+    starts are unioned, ordered by time (an execution before a run start at
+    the same instant), and each run start takes the last execution seen so
+    far.  That emits one row per run and execution, never run x execution
+    pairs.  A run with no execution before it falls back to the layer's
+    latest execution, unlinked.
     """
     starts = runs.groupBy("evaluation_run_id").agg(F.min("started_at").alias("started_at"))
     grid = starts.withColumn("layer", F.explode(F.array(*[F.lit(l) for l in layers])))
     execs = history.groupBy("layer", "execution_id").agg(F.min("executed_at").alias("executed_at"))
-    before = grid.join(execs.withColumnRenamed("execution_id", "_e").withColumnRenamed("executed_at", "_t"),
-                       "layer", "inner").filter(F.col("_t") <= F.col("started_at")).groupBy(
-        "evaluation_run_id", "layer").agg(F.max_by("_e", F.struct("_t", "_e")).alias("_linked_id"),
-                                          F.max("_t").alias("_linked_at"))
+    timed = execs.filter(F.col("executed_at").isNotNull())
+    timeline = timed.select(
+        "layer", F.col("executed_at").alias("_t"), F.lit(0).alias("_kind"), F.col("execution_id").alias("_e"),
+        F.struct(F.col("executed_at").alias("at"), F.col("execution_id").alias("id")).alias("_exec"),
+        F.lit(None).cast("string").alias("evaluation_run_id"),
+    ).unionByName(grid.select(
+        "layer", F.col("started_at").alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_e"),
+        F.lit(None).cast("struct<at:timestamp,id:string>").alias("_exec"), "evaluation_run_id",
+    ))
+    so_far = Window.partitionBy("layer").orderBy(F.col("_t").asc_nulls_first(), "_kind", F.col("_e").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = timeline.withColumn("_linked", F.last("_exec", ignorenulls=True).over(so_far)).filter(
+        (F.col("_kind") == 1) & F.col("_t").isNotNull()).select("evaluation_run_id", "layer", "_linked")
     latest = execs.groupBy("layer").agg(F.max_by("execution_id", F.struct("executed_at", "execution_id")).alias(
         "_latest_id"), F.max("executed_at").alias("_latest_at"))
     out = grid.join(before, ["evaluation_run_id", "layer"], "left").join(latest, "layer", "left")
-    has_any = F.col("_latest_id").isNotNull()
-    linked = F.col("_linked_id").isNotNull()
+    has_any = F.col("_latest_id").isNotNull() | F.col("_latest_at").isNotNull()
+    linked = F.col("_linked").isNotNull()
     return out.select(
         "evaluation_run_id", "layer", "started_at",
-        F.coalesce("_linked_id", "_latest_id").alias("execution_id"),
-        F.when(linked, F.col("_linked_at")).otherwise(F.col("_latest_at")).alias("executed_at"),
+        F.when(linked, F.col("_linked.id")).otherwise(F.col("_latest_id")).alias("execution_id"),
+        F.when(linked, F.col("_linked.at")).otherwise(F.col("_latest_at")).alias("executed_at"),
         F.when(has_any, linked).alias("linked"),
     )
 
