@@ -319,3 +319,47 @@ def test_key_duplicates_keep_exactly_one_copy_per_id(spark):
         want = min((c, f) for i, c, f in rows if i == rid)
         assert [(c, f) for i, c, f in kept if i == rid] == [want]
     assert all(r["_dup_rank"] is None for r in out if r["review_id"] is None)
+
+
+# -- model against rules ----------------------------------------------------------------
+
+def _scores_and_risk(spark, n=500, seed=5):
+    rng = random.Random(seed)
+    scores, risk_rows = [], []
+    for i in range(n):
+        rid = f"r{i}"
+        s = round(rng.choice([0.3, 0.4, 0.4, 0.5]) + rng.random() / 10, 2)   # many tied scores
+        w = rng.choice([0.0, 0.0, 0.15, 0.35, 0.6])
+        scores.append((rid, s, s > 0.5))
+        risk_rows.append((rid, w, int(w > 0) + int(w > 0.3), w >= 0.35))
+    scores.append(("model-only-id", 0.99, True))                               # no risk row: left out
+    s_df = spark.createDataFrame(scores, "review_id string, isolation_score double, is_anomaly boolean")
+    r_df = spark.createDataFrame(risk_rows, "review_id string, weighted_risk_score double, signal_count int, "
+                                            "requires_investigation boolean")
+    return scores, risk_rows, s_df, r_df
+
+
+def test_spearman_matches_pandas(spark):
+    scores, risk_rows, s_df, r_df = _scores_and_risk(spark)
+    got = anomaly.score_rank_correlation(s_df, r_df).first()
+    a = pd.DataFrame(scores, columns=["review_id", "s", "m"]).set_index("review_id")
+    b = pd.DataFrame(risk_rows, columns=["review_id", "w", "n", "q"]).set_index("review_id")
+    j = a.join(b, how="inner")
+    assert got["reviews"] == len(j)
+    want = j["s"].rank(method="average").corr(j["w"].rank(method="average"))
+    assert got["spearman"] == pytest.approx(round(want, 4), abs=1e-4)
+
+
+def test_model_rule_agreement_matches_brute_force(spark):
+    scores, risk_rows, s_df, r_df = _scores_and_risk(spark)
+    got = anomaly.model_rule_agreement(s_df, r_df).first()
+    risk_by = {r[0]: r for r in risk_rows}
+    pairs = [(m, risk_by[rid][3], risk_by[rid][2] >= 1) for rid, _, m in scores if rid in risk_by]
+    both = sum(m and q for m, q, _ in pairs)
+    rules_only = sum(q and not m for m, q, _ in pairs)
+    model_only = sum(m and not q for m, q, _ in pairs)
+    assert (got["both"], got["rules_only"], got["model_only"], got["neither"]) == (
+        both, rules_only, model_only, len(pairs) - both - rules_only - model_only)
+    assert got["jaccard"] == pytest.approx(round(both / (both + rules_only + model_only), 4))
+    flagged = [a for m, _, a in pairs if m]
+    assert got["anomalies_with_signal_pct"] == pytest.approx(round(100.0 * sum(flagged) / len(flagged), 2))
