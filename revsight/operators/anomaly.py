@@ -142,7 +142,7 @@ def centroid_distance(scored: DataFrame, centres: list[list[float]]) -> DataFram
 
     table = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centres])
     x = vector_to_array("features")
-    own = F.element_at(table, F.col("cluster") + 1)
+    own = F.element_at(table, F.col("cluster").cast("int") + 1)
     sq = F.aggregate(F.zip_with(x, own, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
     return scored.withColumn("distance", F.sqrt(sq))
 

@@ -363,3 +363,32 @@ def test_model_rule_agreement_matches_brute_force(spark):
     assert got["jaccard"] == pytest.approx(round(both / (both + rules_only + model_only), 4))
     flagged = [a for m, _, a in pairs if m]
     assert got["anomalies_with_signal_pct"] == pytest.approx(round(100.0 * sum(flagged) / len(flagged), 2))
+
+
+# -- cluster distances -------------------------------------------------------------------
+
+def test_centroid_distances_and_cluster_thresholds_match_numpy(spark):
+    import math
+
+    from pyspark.ml.linalg import Vectors
+
+    rng = np.random.default_rng(2)
+    centres = [[0.0, 0.0, 0.0], [5.0, -1.0, 2.0]]
+    rows = []
+    for i in range(400):
+        c = i % 2
+        x = np.array(centres[c]) + rng.normal(0, 1, 3)
+        rows.append((f"r{i}", f"u{i % 7}", None if i % 11 == 0 else f"b{i % 5}", c, Vectors.dense(x.tolist())))
+    rows.append(("same", "u0", "b0", 0, Vectors.dense(centres[0])))      # a point exactly on its centre
+    scored = spark.createDataFrame(rows, ["review_id", "user_id", "business_id", "cluster", "features"])
+    dist = {r["review_id"]: r["distance"] for r in anomaly.centroid_distance(scored, centres).collect()}
+    for rid, _, _, c, v in rows:
+        assert dist[rid] == pytest.approx(float(np.linalg.norm(v.toArray() - np.array(centres[c]))), abs=1e-9)
+    q = 0.9
+    out = anomaly.cluster_outliers(anomaly.centroid_distance(scored, centres), q=q).collect()
+    for c in (0, 1):
+        d = sorted(dist[rid] for rid, _, _, cl, _ in rows if cl == c)
+        want = d[math.ceil(q * len(d)) - 1]
+        members = [r for r in out if r["cluster"] == c]
+        assert all(r["threshold"] == pytest.approx(want) for r in members)
+        assert sum(r["is_anomaly"] for r in members) == sum(x > want for x in d)
