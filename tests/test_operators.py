@@ -392,3 +392,49 @@ def test_centroid_distances_and_cluster_thresholds_match_numpy(spark):
         members = [r for r in out if r["cluster"] == c]
         assert all(r["threshold"] == pytest.approx(want) for r in members)
         assert sum(r["is_anomaly"] for r in members) == sum(x > want for x in d)
+
+
+# -- text labels ---------------------------------------------------------------------------
+
+def _brute_labels(text):
+    import regex
+
+    from revsight.operators import text_signals as ts
+
+    if text is None or not text.strip():
+        return None, "other"
+    tokens = [w for w in regex.split(r"[^\p{L}]+", text.lower()) if w]
+    pos = sum(w in ts.POSITIVE_WORDS for w in tokens)
+    neg = sum(w in ts.NEGATIVE_WORDS for w in tokens)
+    sentiment = "positive" if pos > neg else "negative" if neg > pos else "mixed" if pos else "neutral"
+    hits = [(sum(w in words for w in tokens), name) for name, words in ts.TOPIC_WORDS.items()]
+    best = max(h for h, _ in hits)
+    topic = next(name for h, name in hits if h == best) if best > 0 else "other"
+    return sentiment, topic
+
+
+def test_lexicon_labels_and_mismatches_match_brute_force(spark):
+    from revsight.operators import text_signals as ts
+
+    # Made-up review texts, including empty, blank, NULL, accents and punctuation runs.
+    rows = [
+        ("t1", 5.0, "Terrible, rude staff... the WORST!!"),
+        ("t2", 1.0, "Delicious pizza; great service and a lovely patio."),
+        ("t3", 3.0, "good bad good bad"),
+        ("t4", 4.0, "The price was fine."),
+        ("t5", 2.0, ""),
+        ("t6", 5.0, "   "),
+        ("t7", None, None),
+        ("t8", 2.0, "Café crème was nice—but cold & overpriced; cheap décor"),
+        ("t9", 4.0, "menu menu service service price"),
+    ]
+    df = spark.createDataFrame(rows, "review_id string, stars double, review_text string")
+    out = {r["review_id"]: r for r in ts.sentiment_mismatch(ts.label_text(df)).collect()}
+    for rid, stars, text in rows:
+        sentiment, topic = _brute_labels(text)
+        assert out[rid]["sentiment"] == sentiment, rid
+        assert out[rid]["topic"] == topic, rid
+        want = stars is not None and sentiment is not None and (
+            (stars >= 4 and sentiment == "negative") or (stars <= 2 and sentiment == "positive"))
+        assert out[rid]["sentiment_mismatch"] == want, rid
+        assert out[rid]["label_source"] == "lexicon"
