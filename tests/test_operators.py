@@ -438,3 +438,56 @@ def test_lexicon_labels_and_mismatches_match_brute_force(spark):
             (stars >= 4 and sentiment == "negative") or (stars <= 2 and sentiment == "positive"))
         assert out[rid]["sentiment_mismatch"] == want, rid
         assert out[rid]["label_source"] == "lexicon"
+
+
+# -- quality scoring -------------------------------------------------------------------------
+
+def test_quality_scores_match_rule_by_rule_duckdb(spark):
+    import duckdb
+
+    from revsight.operators import quality
+
+    kids = pd.DataFrame({"kid": ["k1", "k2", "k2", None, "k4", "k5"],
+                         "parent": ["p1", "p2", None, "p1", "p9", "p2"],
+                         "stars": [1.0, 6.0, 3.0, None, 5.0, 4.0]})
+    parents = pd.DataFrame({"pid": ["p1", "p2", "p2", None]})
+    schema = ("rule_id string, layer string, table_name string, column_name string, dimension string, "
+              "rule_type string, description string, predicate string, severity string, threshold_pct double")
+    catalog = spark.createDataFrame([
+        ("Q1", "x", "kids", None, "completeness", "not_empty", "has rows", None, "high", 100.0),
+        ("Q2", "x", "kids", "kid", "completeness", "not_null", "kid set", "kid IS NOT NULL", "high", 80.0),
+        ("Q3", "x", "kids", "kid", "uniqueness", "unique", "kid unique", None, "medium", 100.0),
+        ("Q4", "x", "kids", "stars", "validity", "condition", "stars 1-5", "stars BETWEEN 1 AND 5", "low", 50.0),
+        ("Q5", "x", "kids", "parent", "integrity", "referential", "parent known",
+         "parent IN (SELECT pid FROM parents)", "high", 90.0),
+        ("Q6", "x", "parents", "pid", "uniqueness", "unique", "pid unique", None, "low", 100.0),
+        ("Q7", "x", "kids", None, "validity", "condition", "unusable", None, "low", 100.0),   # no predicate
+    ], schema)
+    tables = {"kids": spark.createDataFrame(kids, "kid string, parent string, stars double"),
+              "parents": spark.createDataFrame(parents, "pid string")}
+    con = duckdb.connect()
+    con.register("kids", kids)
+    con.register("parents", parents)
+
+    def ok_rows(rule_id, table, null_once):
+        q = {
+            "Q1": "count(*)", "Q2": "count(*) FILTER (WHERE kid IS NOT NULL)",
+            "Q3": "count(DISTINCT kid)" + (" + max(CASE WHEN kid IS NULL THEN 1 ELSE 0 END)" if null_once else ""),
+            "Q4": "count(*) FILTER (WHERE coalesce(stars BETWEEN 1 AND 5, false))",
+            "Q5": "count(*) FILTER (WHERE parent IN (SELECT pid FROM parents WHERE pid IS NOT NULL))",
+            "Q6": "count(DISTINCT pid)" + (" + max(CASE WHEN pid IS NULL THEN 1 ELSE 0 END)" if null_once else ""),
+        }[rule_id]
+        return con.execute(f"SELECT {q}, count(*) FROM {table}").fetchone()
+
+    table_of = {"Q1": "kids", "Q2": "kids", "Q3": "kids", "Q4": "kids", "Q5": "kids", "Q6": "parents"}
+    threshold = {"Q1": 100.0, "Q2": 80.0, "Q3": 100.0, "Q4": 50.0, "Q5": 90.0, "Q6": 100.0}
+    for layer_mode in (False, True):
+        layer = "silver" if layer_mode else "bronze"
+        cat = catalog.withColumn("layer", F.lit(layer))
+        got = {r["rule_id"]: r for r in quality.run_quality(tables, cat, layer, "e1", dt.datetime(2022, 1, 1)).collect()}
+        assert set(got) == set(table_of)
+        for rid, table in table_of.items():
+            ok, total = ok_rows(rid, table, layer_mode)
+            pct = 0.0 if total == 0 else round(ok * 100.0 / total, 2)
+            assert (got[rid]["total_rows"], got[rid]["bad_rows"]) == (total, total - ok), (layer, rid)
+            assert got[rid]["pct"] == pytest.approx(pct) and got[rid]["passed"] == (pct >= threshold[rid])
