@@ -9,6 +9,7 @@ numbers) reach the driver; the feature rows never do.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,13 +43,79 @@ def hash_split(df: DataFrame, key: str = "review_id", pct_train: int = 80) -> Da
     return df.select(key, hash_bucket(key).alias("bucket")).withColumn("in_train", F.col("bucket") < pct_train)
 
 
-def exact_quantiles(df: DataFrame, columns: tuple[str, ...], qs: tuple[float, ...]) -> dict[str, list[float | None]]:
-    """Exact quantiles (linear interpolation) of several columns in one aggregate.
+def _order_statistic(values: list[tuple[float, int]], below: int, rank: int) -> float | None:
+    """The value at 0-based ``rank`` given sorted (value, count) pairs that start at rank ``below``."""
+    seen = below
+    for value, count in values:
+        if rank < seen + count:
+            return value if rank >= seen else None
+        seen += count
+    return None
 
-    Returns a handful of numbers per column; NULLs are ignored.
+
+def exact_quantiles(df: DataFrame, columns: tuple[str, ...], qs: tuple[float, ...],
+                    accuracy: int = 100_000) -> dict[str, list[float | None]]:
+    """Exact quantiles (linear interpolation between order statistics) of several columns.
+
+    No task ever holds a whole column: an approximate pass brackets each
+    wanted order statistic within a narrow value range, a second pass counts
+    the rows below each bracket and gathers only the distinct values inside
+    the brackets with their counts (a heavily repeated value is one row), and
+    the order statistics are placed exactly from those.  A bracket that misses
+    its order statistic falls back to Spark's exact ``percentile`` for that
+    column.  NULLs are ignored.  Returns a handful of numbers per column.
     """
-    row = df.agg(*[F.percentile(F.col(c), list(qs)).alias(c) for c in columns]).first()
-    return {c: list(row[c]) if row[c] is not None else [None] * len(qs) for c in columns}
+    margin = 3.0 / accuracy
+    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-margin, margin)})
+    first = df.agg(*[F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(columns)],
+                   *[F.percentile_approx(F.col(c), probes, accuracy).alias(f"a_{i}")
+                     for i, c in enumerate(columns)]).first()
+    brackets: dict[tuple[int, int], tuple[float, float]] = {}
+    for i, _ in enumerate(columns):
+        approx = dict(zip(probes, first[f"a_{i}"] or []))
+        for j, q in enumerate(qs):
+            if first[f"n_{i}"]:
+                brackets[(i, j)] = (approx[min(1.0, max(0.0, q - margin))], approx[min(1.0, max(0.0, q + margin))])
+    if not brackets:
+        return {c: [None] * len(qs) for c in columns}
+
+    def inside(i: int, j: int) -> Column:
+        lo, hi = brackets[(i, j)]
+        return F.col(columns[i]).between(F.lit(lo), F.lit(hi))
+
+    below = df.agg(*[F.count_if(F.col(columns[i]) < F.lit(brackets[(i, j)][0])).alias(f"b_{i}_{j}")
+                     for (i, j) in brackets]).first()
+    tagged = df.select(F.explode(F.array(*[
+        F.when(reduce(lambda a, b: a | b, [inside(i, j) for (k, j) in brackets if k == i]),
+               F.struct(F.lit(i).alias("col"), F.col(columns[i]).cast("double").alias("value")))
+        for i in sorted({i for i, _ in brackets})
+    ])).alias("hit")).filter(F.col("hit").isNotNull()).select("hit.*")
+    near = tagged.groupBy("col", "value").agg(F.count(F.lit(1)).alias("n")).collect()
+    by_col: dict[int, list[tuple[float, int]]] = {}
+    for r in near:
+        by_col.setdefault(r["col"], []).append((r["value"], r["n"]))
+
+    out: dict[str, list[float | None]] = {}
+    for i, c in enumerate(columns):
+        n = first[f"n_{i}"]
+        if not n:
+            out[c] = [None] * len(qs)
+            continue
+        values = sorted(by_col.get(i, []))
+        result: list[float | None] = []
+        for j, q in enumerate(qs):
+            lo, hi = brackets[(i, j)]
+            window = [(v, k) for v, k in values if lo <= v <= hi]
+            h = (n - 1) * q
+            low_rank, high_rank = math.floor(h), math.ceil(h)
+            a = _order_statistic(window, below[f"b_{i}_{j}"], low_rank)
+            b = _order_statistic(window, below[f"b_{i}_{j}"], high_rank)
+            if a is None or b is None:
+                result = list(df.agg(F.percentile(F.col(c), list(qs))).first()[0])
+                break
+            result.append(a + (h - low_rank) * (b - a))
+        out[c] = result
+    return out
 
 
 def anomaly_feature_matrix(features: DataFrame) -> DataFrame:
@@ -240,10 +307,21 @@ def score_rank_correlation(scores: DataFrame, risk: DataFrame, score: str = "iso
 
 
 def anomaly_profile(scores: DataFrame, features: DataFrame, score: str = "isolation_score", bins: int = 25):
-    """Raw-feature medians for anomalies and the rest; score histograms on shared bins."""
+    """Raw-feature medians for anomalies and the rest; score histograms on shared bins.
+
+    The medians are exact, computed per flag value (at most three) with
+    ``exact_quantiles`` so no task holds a whole column.
+    """
     j = scores.select("review_id", score, "is_anomaly").join(
         features.select("review_id", *[F.col(c).cast("double").alias(c) for c in MATRIX_FEATURES]), "review_id")
-    medians = j.groupBy("is_anomaly").agg(*[F.percentile(F.col(c), 0.5).alias(c) for c in MATRIX_FEATURES])
+    flags = [r[0] for r in j.select("is_anomaly").distinct().collect()]
+    rows = []
+    for flag in flags:
+        part = j.filter(F.col("is_anomaly").eqNullSafe(F.lit(flag)))
+        med = exact_quantiles(part, MATRIX_FEATURES, (0.5,))
+        rows.append((flag, *[med[c][0] for c in MATRIX_FEATURES]))
+    schema = "is_anomaly boolean, " + ", ".join(f"{c} double" for c in MATRIX_FEATURES)
+    medians = j.sparkSession.createDataFrame(rows, schema)
     lo, hi = scores.agg(F.min(score), F.max(score)).first()
     width = (hi - lo) / bins if hi is not None and hi > lo else 1.0
     bucket = F.least(F.floor((F.col(score) - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))

@@ -577,9 +577,18 @@ def score_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature medians of anomalies against the rest, and both groups' score
+    histograms, as one long table: ``section`` is 'median' (item = feature)
+    or 'histogram' (item = bin number, with its bounds)."""
     ranked, _ = _ranked(spark, data_dir)
-    _, hist = anomaly.anomaly_profile(ranked, lakehouse(spark, data_dir).features)
-    return hist
+    medians, hist = anomaly.anomaly_profile(ranked, lakehouse(spark, data_dir).features)
+    long_medians = medians.unpivot("is_anomaly", list(anomaly.MATRIX_FEATURES), "item", "value").select(
+        F.lit("median").alias("section"), "is_anomaly", "item", F.lit(None).cast("double").alias("bin_start"),
+        F.lit(None).cast("double").alias("bin_end"), F.col("value").cast("double").alias("value"))
+    long_hist = hist.select(
+        F.lit("histogram").alias("section"), "is_anomaly", F.col("bin").cast("string").alias("item"),
+        "bin_start", "bin_end", F.col("reviews").cast("double").alias("value"))
+    return long_medians.unionByName(long_hist)
 
 
 def novel_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -491,3 +491,22 @@ def test_quality_scores_match_rule_by_rule_duckdb(spark):
             pct = 0.0 if total == 0 else round(ok * 100.0 / total, 2)
             assert (got[rid]["total_rows"], got[rid]["bad_rows"]) == (total, total - ok), (layer, rid)
             assert got[rid]["pct"] == pytest.approx(pct) and got[rid]["passed"] == (pct >= threshold[rid])
+
+
+# -- exact quantiles -----------------------------------------------------------------------------
+
+@pytest.mark.parametrize("accuracy", [5, 100_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
+    rng = np.random.default_rng(4)
+    n = 3000
+    hot = np.where(rng.random(n) < 0.4, 0.0, rng.normal(10, 3, n))          # a value holding 40% of rows
+    ratio = np.round(rng.random(n), 6)
+    few = rng.integers(0, 4, n).astype(float)
+    rows = [(float(hot[i]), None if i % 13 == 0 else float(ratio[i]), float(few[i]), None) for i in range(n)]
+    df = spark.createDataFrame(rows, "hot double, ratio double, few double, empty double")
+    qs = (0.0, 0.25, 0.5, 0.75, 0.995, 1.0)
+    got = anomaly.exact_quantiles(df, ("hot", "ratio", "few", "empty"), qs, accuracy=accuracy)
+    for i, c in enumerate(("hot", "ratio", "few")):
+        vals = np.array([r[i] for r in rows if r[i] is not None])
+        assert got[c] == pytest.approx(list(np.quantile(vals, qs)), abs=1e-9), c
+    assert got["empty"] == [None] * len(qs)
