@@ -20,7 +20,6 @@ from revsight.operators import (
     bronze,
     conform,
     features,
-    forest,
     governance,
     marts,
     quality,
@@ -522,11 +521,11 @@ def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly.anomaly_feature_matrix(lakehouse(spark, data_dir).features)
+    return lakehouse(spark, data_dir).anomaly_matrix
 
 
 def explain_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly.explain_features(anomaly.anomaly_feature_matrix(lakehouse(spark, data_dir).features))
+    return anomaly.explain_features(lakehouse(spark, data_dir).anomaly_matrix)
 
 
 def _clusters(lh: ReviewLakehouse, k: int = 8, seed: int = anomaly.SEED, max_iter: int = 30):
@@ -552,11 +551,7 @@ def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_scores(spark: SparkSession, data_dir: str, trees: int = 300) -> DataFrame:
-    lh = lakehouse(spark, data_dir)
-    matrix = anomaly.anomaly_feature_matrix(lh.features)
-    cols = list(anomaly.MATRIX_FEATURES)
-    table = forest.fit_isolation_forest(matrix, cols, trees=trees)
-    return forest.score_isolation_forest(matrix, cols, table)
+    return lakehouse(spark, data_dir).isolation_scores(trees)
 
 
 def _ranked(spark: SparkSession, data_dir: str):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.context import DEFAULT_CONTEXT, RunContext
-from revsight.operators import conform, features, marts, quality, risk, rules
+from revsight.operators import anomaly, conform, features, forest, marts, quality, risk, rules
 from revsight.sources.feeds import FEEDS, read_table
 from revsight.sources.landing import replay_landing_history, stamp_lineage
 from revsight.sources.store import write_snapshot
@@ -209,6 +209,22 @@ class ReviewLakehouse:
                                          self.ctx.evaluation_run_id)
         return self.stored("silver", "review_risk", scored)
 
+    # -- anomaly scores ---------------------------------------------------
+    @cached_property
+    def anomaly_matrix(self) -> DataFrame:
+        return self.stored("gold", "anomaly_matrix", anomaly.anomaly_feature_matrix(self.features))
+
+    def isolation_scores(self, trees: int = 300, seed: int = 42) -> DataFrame:
+        """Isolation-forest scores of every review, fitted and scored once per
+        (trees, seed) and stored, since scoring walks every tree in Python."""
+        cache = self.__dict__.setdefault("_isolation_scores", {})
+        if (trees, seed) not in cache:
+            cols = list(anomaly.MATRIX_FEATURES)
+            table = forest.fit_isolation_forest(self.anomaly_matrix, cols, trees=trees, seed=seed)
+            scores = forest.score_isolation_forest(self.anomaly_matrix, cols, table)
+            cache[(trees, seed)] = self.stored("gold", f"isolation_scores_{trees}_{seed}", scores)
+        return cache[(trees, seed)]
+
     # -- gold -------------------------------------------------------------
     @cached_property
     def dim_rule(self) -> DataFrame:
