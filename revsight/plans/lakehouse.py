@@ -12,6 +12,7 @@ read the layers an earlier job published instead of rebuilding them.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,21 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
 
 _STORED_RUNS: dict[tuple, "ReviewLakehouse"] = {}
 
+# Context fields that only the rule evaluation and what follows it read.
+RUN_FIELDS = ("evaluation_run_id", "evaluated_at", "published_at")
+# Stages that depend on the data and the ingest/feature fields of the
+# context only, so runs that differ in RUN_FIELDS can share them.
+SHARED_STAGES = (
+    "bronze_business", "bronze_member", "bronze_tip", "bronze_checkin", "bronze_review", "bronze_tables",
+    "silver_business", "silver_member", "review_candidates", "silver_review", "review_quarantine", "silver_tip",
+    "silver_checkin_event", "silver_tables", "narrow_reviews", "features", "anomaly_matrix", "_isolation_scores",
+)
+
+
+def upstream_context(ctx: RunContext) -> RunContext:
+    """``ctx`` with its run fields reset, naming what its shared stages depend on."""
+    return replace(ctx, **{f: getattr(DEFAULT_CONTEXT, f) for f in RUN_FIELDS})
+
 
 class ReviewLakehouse:
     """Stages of one lakehouse run over the Parquet tables of ``data_dir``.
@@ -70,16 +86,22 @@ class ReviewLakehouse:
 
         A run is reused only within the same session, for the same context,
         while every input file keeps its path, length and modification time;
-        any change starts a new run in a new folder.
+        any change starts a new run in a new folder.  A new run whose context
+        differs from a stored one only in its run fields (a re-evaluation of
+        the same data) starts from that run's stored layers up to features.
         """
         session = (spark.sparkContext.applicationId, id(spark))
         key = (session, data_dir, ctx, input_fingerprint(spark, data_dir))
         run = _STORED_RUNS.get(key)
         if run is None:
-            stale = [k for k in _STORED_RUNS if k[:3] == key[:3]]
+            stale = [k for k in _STORED_RUNS if (k[0], k[1]) == key[:2] and k[3] != key[3]]
             for k in stale:
                 del _STORED_RUNS[k]
             run = _STORED_RUNS[key] = cls(spark, data_dir, ctx, root=root_for(spark))
+            sibling = next((r for k, r in _STORED_RUNS.items() if r is not run and k[:2] == key[:2]
+                            and k[3] == key[3] and upstream_context(k[2]) == upstream_context(ctx)), None)
+            if sibling is not None:
+                run.__dict__.update({s: sibling.__dict__[s] for s in SHARED_STAGES if s in sibling.__dict__})
         return run
 
     def table(self, name: str) -> DataFrame:

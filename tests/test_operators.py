@@ -510,3 +510,18 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
         vals = np.array([r[i] for r in rows if r[i] is not None])
         assert got[c] == pytest.approx(list(np.quantile(vals, qs)), abs=1e-9), c
     assert got["empty"] == [None] * len(qs)
+
+
+def test_reevaluation_shares_upstream_layers_only(spark, sf0001):
+    from revsight.context import DEFAULT_CONTEXT
+    from revsight.plans import jobs
+
+    first = jobs.lakehouse(spark, sf0001, DEFAULT_CONTEXT)
+    first.features  # build and store the upstream layers
+    again = jobs.lakehouse(spark, sf0001, DEFAULT_CONTEXT.with_run("run-again"))
+    assert again is not first and again.root != first.root
+    assert again.features is first.features and again.silver_review is first.silver_review
+    runs = {r[0] for r in again.review_risk.select("evaluation_run_id").distinct().collect()}
+    assert runs == {"run-again"}
+    other = jobs.lakehouse(spark, sf0001, DEFAULT_CONTEXT.with_run("run-x", feature_execution_id="feat-x"))
+    assert "features" not in other.__dict__
