@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsight.functions.columns import null_spreading_key, pct, sha256_hex
-from revsight.operators.rules import NO_SIGNAL, NOT_EVALUABLE, SIGNAL
+from revsight.operators.rules import NO_SIGNAL, NOT_EVALUABLE, SIGNAL, evaluate_rules
 
 PENDING = "PENDING_REVIEW"
 
@@ -61,6 +61,23 @@ def fact_evaluation(evaluations: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def fact_from_features(features: DataFrame, resolved: list[dict], ctx) -> DataFrame:
+    """The evaluation fact built in the pass that evaluates the rules.
+
+    Each feature row already holds its review's author, business, rating and
+    time, so they are carried through the expansion into one row per rule:
+    the same rows as ``fact_evaluation`` without joining the review x rule
+    grid back to the reviews.
+    """
+    ev = evaluate_rules(features, resolved, ctx, carry=("business_id", "user_id", "stars", "review_ts"))
+    return ev.select(
+        "evaluation_id", "review_id", sha256_hex("business_id").alias("business_key"),
+        sha256_hex("user_id").alias("user_key"), sha256_hex("rule_version_id").alias("rule_key"),
+        sha256_hex("evaluation_run_id").alias("run_key"), "evaluation_result", "risk_score", "stars",
+        F.to_date("review_ts").alias("review_date"), F.lit(1).alias("evaluation_count"),
+    )
+
+
 def risk_mart(risk: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Risk rows with text, business name and place, keys, date and readable rule lists."""
     b = businesses.select(F.col("business_id").alias("_b_id"), F.col("name").alias("business_name"), "city",

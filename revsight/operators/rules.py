@@ -221,12 +221,16 @@ def require_one_feature_execution(features: DataFrame) -> None:
 
 
 def evaluate_rules(features: DataFrame, resolved: list[dict], ctx: RunContext,
-                   limit: int | None = None) -> DataFrame:
-    """One row per review x active rule version with outcome, score and reason."""
+                   limit: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per review x active rule version with outcome, score and reason.
+
+    ``carry`` names feature columns to keep on every evaluation row, so a
+    consumer needing them never joins the grid back to the reviews.
+    """
     rows = features
     if limit is not None:
         rows = rows.orderBy("review_id").limit(limit)
-    exploded = rows.select("review_id", F.inline(outcome_structs(resolved)))
+    exploded = rows.select("review_id", *carry, F.inline(outcome_structs(resolved)))
     return exploded.select(
         F.sha2(F.concat_ws("||", "review_id", "rule_version_id", F.lit(ctx.evaluation_run_id)), 256)
         .alias("evaluation_id"),
@@ -238,6 +242,7 @@ def evaluate_rules(features: DataFrame, resolved: list[dict], ctx: RunContext,
         "reason",
         F.col("risk_score").cast("double"),
         F.lit(ctx.evaluated_at).cast("timestamp").alias("evaluated_at"),
+        *carry,
     )
 
 

@@ -233,7 +233,7 @@ def dim_run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> Da
 
 def fact_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     lh = lakehouse(spark, data_dir)
-    return marts.fact_evaluation(lh.evaluations, lh.silver_review)
+    return marts.fact_from_features(lh.features, lh.resolved_rules, lh.ctx)
 
 
 def risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +437,7 @@ def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_member": marts.dim_member(lh.silver_review, lh.silver_member),
         "dim_rule": lh.dim_rule,
         "dim_run": marts.dim_run(rules.publishable_run(lh.run_ledger)),
-        "fact_evaluation": marts.fact_evaluation(evals, lh.silver_review),
+        "fact_evaluation": marts.fact_from_features(lh.features, lh.resolved_rules, lh.ctx),
         "risk_mart": mart,
         "investigation_queue": lh.investigation_queue,
         "kpi_overview": marts.kpi_overview(mart),
