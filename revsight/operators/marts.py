@@ -78,16 +78,20 @@ def fact_from_features(features: DataFrame, resolved: list[dict], ctx) -> DataFr
     )
 
 
-def risk_mart(risk: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Risk rows with text, business name and place, keys, date and readable rule lists."""
+def risk_mart(risk: DataFrame, reviews: DataFrame | None, businesses: DataFrame) -> DataFrame:
+    """Risk rows with text, business name and place, keys, date and readable rule lists.
+
+    With ``reviews`` None the risk rows must carry ``review_text`` themselves
+    (see ``risk_from_features(carry=...)``), which saves joining every text
+    back by review id.
+    """
     b = businesses.select(F.col("business_id").alias("_b_id"), F.col("name").alias("business_name"), "city",
                           "state")
-    t = reviews.select(F.col("review_id").alias("_t_id"), "review_text")
-    joined = (
-        risk.withColumn("_b_key", null_spreading_key("business_id", "review_id"))
-        .join(b, F.col("_b_key") == F.col("_b_id"), "left")
-        .join(t, F.col("review_id") == F.col("_t_id"), "left")
-    )
+    joined = risk.withColumn("_b_key", null_spreading_key("business_id", "review_id")).join(
+        b, F.col("_b_key") == F.col("_b_id"), "left")
+    if reviews is not None:
+        t = reviews.select(F.col("review_id").alias("_t_id"), "review_text")
+        joined = joined.join(t, F.col("review_id") == F.col("_t_id"), "left")
     return joined.select(
         "review_id", "user_id", "business_id", sha256_hex("business_id").alias("business_key"),
         sha256_hex("user_id").alias("user_key"), "business_name", "city", "state", "review_text", "stars",

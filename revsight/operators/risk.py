@@ -123,9 +123,13 @@ def review_risk(consolidated: DataFrame, features: DataFrame, policy: RiskPolicy
 
 
 def risk_from_features(features: DataFrame, outcomes: Column, run_id: str,
-                       policy: RiskPolicy = DEFAULT_POLICY, with_evidence: bool = False) -> DataFrame:
-    """Review risk straight from the feature rows, with no shuffle."""
-    extra = list(EVIDENCE_FEATURES) if with_evidence else []
+                       policy: RiskPolicy = DEFAULT_POLICY, with_evidence: bool = False,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
+    """Review risk straight from the feature rows, with no shuffle.
+
+    ``carry`` names further feature columns (such as the review text) to keep.
+    """
+    extra = (list(EVIDENCE_FEATURES) if with_evidence else []) + list(carry)
     rows = features.select("review_id", "user_id", "business_id", "review_ts", "stars", *extra,
                            outcomes.alias("_outcomes"))
     risk = classify_risk(evaluation_coverage(consolidate_outcomes(rows, "_outcomes", run_id)), policy)

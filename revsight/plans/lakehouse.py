@@ -254,8 +254,11 @@ class ReviewLakehouse:
 
     @cached_property
     def risk_mart(self) -> DataFrame:
-        return self.stored("gold", "risk_mart",
-                           marts.risk_mart(self.review_risk, self.silver_review, self.silver_business))
+        # Risk recomputed in-row with the text carried along: the same rows
+        # as the stored risk table, without joining every text back.
+        with_text = risk.risk_from_features(self.features, rules.outcome_structs(self.resolved_rules),
+                                            self.ctx.evaluation_run_id, carry=("review_text",))
+        return self.stored("gold", "risk_mart", marts.risk_mart(with_text, None, self.silver_business))
 
     @cached_property
     def investigation_queue(self) -> DataFrame:
