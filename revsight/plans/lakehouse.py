@@ -28,20 +28,21 @@ SILVER_TABLES = ("silver_review", "silver_business", "silver_member", "silver_ti
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    """Path, length and modification time of every file under ``data_dir``.
+    """A digest of the path, length and modification time of every file under ``data_dir``.
 
-    Listed through the Hadoop file system of the session, as Spark's own file
-    index does, so it works for any storage Spark reads.
+    Spark's own file index lists the folder (in parallel for large folders)
+    through the ``binaryFile`` source, which reads no file contents when only
+    these columns are selected; the digest is a single aggregated row.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(path, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(out))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+             .select("path", "length", "modificationTime"))
+    row = files.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("digest"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("latest"),
+    ).first()
+    return tuple(row)
 
 
 _STORED_RUNS: dict[tuple, "ReviewLakehouse"] = {}
