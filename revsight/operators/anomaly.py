@@ -253,16 +253,30 @@ def cluster_report(outliers: DataFrame, scored: DataFrame, model, k: int, seed:
 
 # -- ranks and comparisons ---------------------------------------------------
 
-def mean_tie_ranks(df: DataFrame, score: str, rank_col: str = "rank") -> DataFrame:
+def mean_tie_ranks(df: DataFrame, score: str, rank_col: str = "rank", ranges: int = 256) -> DataFrame:
     """Mean rank of each row among all rows by ``score`` ascending (ties share their mean rank).
 
-    Counts per distinct score are accumulated over the (much smaller) table
-    of distinct scores and joined back; no row-level global sort is needed.
+    Rows are counted per distinct score (a heavily tied score is one row),
+    the distinct scores are split into value ranges at approximate
+    quantiles, running counts are taken within each range, and each range
+    adds the rows of the ranges below it.  No task sorts more than one
+    range; only the range bounds and per-range totals reach the driver.
+    Rows with a NULL score are not ranked.
     """
-    counts = df.groupBy(score).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_n").over(w))
-    ranks = cum.select(score, (F.col("_cum") - (F.col("_n") - 1) / 2.0).alias(rank_col))
+    counts = df.filter(F.col(score).isNotNull()).groupBy(score).agg(F.count(F.lit(1)).alias("_n"))
+    probes = [i / ranges for i in range(1, ranges)]
+    bounds = counts.agg(F.percentile_approx(score, probes, 10 * ranges)).first()[0] or []
+    bounds = sorted(set(float(b) for b in bounds))
+    cut = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
+    keyed = counts.withColumn("_range", F.size(F.filter(cut, lambda b: b < F.col(score).cast("double"))))
+    totals = {r["_range"]: r["_rows"] for r in keyed.groupBy("_range").agg(F.sum("_n").alias("_rows")).collect()}
+    offsets, seen = [], 0
+    for i in range(len(bounds) + 1):
+        offsets.append(seen)
+        seen += totals.get(i, 0)
+    w = Window.partitionBy("_range").orderBy(score).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start_of = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
+    ranks = keyed.select(score, (start_of + F.sum("_n").over(w) - (F.col("_n") - 1) / 2.0).alias(rank_col))
     return df.join(ranks, score, "left")
 
 

@@ -525,3 +525,17 @@ def test_reevaluation_shares_upstream_layers_only(spark, sf0001):
     assert runs == {"run-again"}
     other = jobs.lakehouse(spark, sf0001, DEFAULT_CONTEXT.with_run("run-x", feature_execution_id="feat-x"))
     assert "features" not in other.__dict__
+
+
+@pytest.mark.parametrize("ranges", [3, 256])
+def test_range_split_ranks_match_pandas(spark, ranges):
+    rng = np.random.default_rng(8)
+    vals = np.round(rng.normal(0, 1, 5000), 3)
+    vals[:1500] = 0.5                                                          # a third of rows tie on one score
+    rows = [(f"r{i}", float(v)) for i, v in enumerate(vals)] + [("null-score", None)]
+    df = spark.createDataFrame(rows, "review_id string, s double")
+    got = {r["review_id"]: r["rank"] for r in anomaly.mean_tie_ranks(df, "s", ranges=ranges).collect()}
+    pdf = pd.DataFrame(rows[:-1], columns=["review_id", "s"])
+    want = dict(zip(pdf["review_id"], pdf["s"].rank(method="average")))
+    assert got.pop("null-score") is None
+    assert got == pytest.approx(want)
