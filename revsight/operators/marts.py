@@ -78,7 +78,8 @@ def fact_from_features(features: DataFrame, resolved: list[dict], ctx) -> DataFr
     )
 
 
-def risk_mart(risk: DataFrame, reviews: DataFrame | None, businesses: DataFrame) -> DataFrame:
+def risk_mart(risk: DataFrame, reviews: DataFrame | None, businesses: DataFrame,
+              extra: tuple[str, ...] = ()) -> DataFrame:
     """Risk rows with text, business name and place, keys, date and readable rule lists.
 
     With ``reviews`` None the risk rows must carry ``review_text`` themselves
@@ -99,16 +100,24 @@ def risk_mart(risk: DataFrame, reviews: DataFrame | None, businesses: DataFrame)
         "investigation_priority", "risk_classification", "requires_investigation", "has_incomplete_evaluation",
         F.array_join("signal_rules", ", ").alias("signal_rules_text"),
         F.array_join("not_evaluable_rules", ", ").alias("not_evaluable_rules_text"),
+        *extra,
     )
 
 
-def investigation_queue(mart: DataFrame, features: DataFrame) -> DataFrame:
-    """Reviews that require investigation (P1 and P2), with evidence and a pending status."""
-    evidence = features.select(
-        F.col("review_id").alias("_f_id"), "user_reviews_30m", "rating_deviation", "text_repeat_count",
-        "account_age_days", "user_business_concentration", "business_spike_ratio",
-    )
-    q = mart.filter(F.col("requires_investigation")).join(evidence, F.col("review_id") == F.col("_f_id"), "left")
+QUEUE_EVIDENCE = ("user_reviews_30m", "rating_deviation", "text_repeat_count", "account_age_days",
+                  "user_business_concentration", "business_spike_ratio")
+
+
+def investigation_queue(mart: DataFrame, features: DataFrame | None) -> DataFrame:
+    """Reviews that require investigation (P1 and P2), with evidence and a pending status.
+
+    With ``features`` None the mart rows must already carry the evidence
+    columns (``risk_mart(extra=QUEUE_EVIDENCE)``), so no join is needed.
+    """
+    q = mart.filter(F.col("requires_investigation"))
+    if features is not None:
+        evidence = features.select(F.col("review_id").alias("_f_id"), *QUEUE_EVIDENCE)
+        q = q.join(evidence, F.col("review_id") == F.col("_f_id"), "left")
     return q.select(
         "review_id", "user_id", "business_id", "business_name", "review_text", "stars", "weighted_risk_score",
         "signal_count", "investigation_priority", "signal_rules_text", "user_reviews_30m", "rating_deviation",

@@ -263,7 +263,14 @@ class ReviewLakehouse:
 
     @cached_property
     def investigation_queue(self) -> DataFrame:
-        return marts.investigation_queue(self.risk_mart, self.features)
+        """Cases straight from the feature rows, which hold the text and the
+        evidence: filtered in-row before the business join, so the feature
+        table is never shuffled to find a small set of cases."""
+        cases = risk.risk_from_features(self.features, rules.outcome_structs(self.resolved_rules),
+                                        self.ctx.evaluation_run_id,
+                                        carry=("review_text",) + marts.QUEUE_EVIDENCE).filter("requires_investigation")
+        return marts.investigation_queue(marts.risk_mart(cases, None, self.silver_business,
+                                                         extra=marts.QUEUE_EVIDENCE), None)
 
     @cached_property
     def kpi_business(self) -> DataFrame:
