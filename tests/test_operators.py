@@ -539,3 +539,15 @@ def test_range_split_ranks_match_pandas(spark, ranges):
     want = dict(zip(pdf["review_id"], pdf["s"].rank(method="average")))
     assert got.pop("null-score") is None
     assert got == pytest.approx(want)
+
+
+def test_in_row_queue_equals_joined_queue(spark, sf0001):
+    from revsight.operators import marts
+    from revsight.plans import jobs
+
+    lh = jobs.lakehouse(spark, sf0001)
+    joined = marts.investigation_queue(marts.risk_mart(lh.review_risk, lh.silver_review, lh.silver_business),
+                                       lh.features)
+    in_row = lh.investigation_queue
+    assert in_row.columns == joined.columns
+    assert sorted(map(tuple, in_row.collect())) == sorted(map(tuple, joined.collect()))
