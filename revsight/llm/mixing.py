@@ -19,7 +19,6 @@ from revsight.llm.tables import stored
 
 BOUNDARY_ROWS = 1000  # a boundary bucket of at most so many documents is filled one by one
 POSITION_BITS = 60
-POSITION = F.shiftrightunsigned("hash", 64 - POSITION_BITS)  # where a document stands among all hashes
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -76,7 +75,7 @@ def mix(
             F.col(key).alias("doc_id"),
             F.col(source).alias("source"),
             word_count(F.col(text)).alias("size"),
-            F.xxhash64(F.lit("mix"), F.col(key)).alias("hash"),
+            F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(key)), 64 - POSITION_BITS).alias("position"),
         )
     )
     totals = [tuple(r) for r in rows.groupBy("source").agg(F.sum("size"), F.count(F.lit(1))).collect()]
@@ -90,7 +89,7 @@ def mix(
     while any(p.crowded() for p in plans):
         plans = _narrowed(rows, plans)
 
-    above = POSITION - F.col("low")
+    above = F.col("position") - F.col("low")
     placed = rows.join(_table(rows, plans), F.col("source").eqNullSafe(F.col("name"))).withColumn("above", above)
     on_boundary = placed.where((F.col("above") >= 0) & (F.col("above") < F.expr("shiftleft(1L, bits)")))
     placed = placed.join(_fitting(on_boundary), F.col("doc_id").eqNullSafe(F.col("extra_id")), "left")
@@ -138,8 +137,8 @@ def _narrowed(rows: DataFrame, plans: list[Plan]) -> list[Plan]:
     so_far = Window.partitionBy("name").orderBy("bucket")
     sums = (
         rows.join(finer, F.col("source").eqNullSafe(F.col("name")))
-        .where((POSITION >= F.col("low")) & (POSITION < F.col("high")))
-        .groupBy("name", "left", F.expr(f"shiftright(shiftrightunsigned(hash, {64 - POSITION_BITS}) - low, finer)").alias("bucket"))
+        .where((F.col("position") >= F.col("low")) & (F.col("position") < F.col("high")))
+        .groupBy("name", "left", F.expr("shiftright(position - low, finer)").alias("bucket"))
         .agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs"))
         .withColumn("before", F.sum("words").over(so_far) - F.col("words"))
         .where("before <= left and before + words > left")
@@ -156,8 +155,8 @@ def _narrowed(rows: DataFrame, plans: list[Plan]) -> list[Plan]:
 
 def _fitting(boundary: DataFrame) -> DataFrame:
     """The documents of each boundary bucket that fit its budget, taken in hash order."""
-    waiting = boundary.groupBy("name", "budget", "hash", "doc_id").agg(F.sum("size").alias("size"))
-    in_order = F.array_sort(F.collect_list(F.struct("hash", "doc_id", "size")))
+    waiting = boundary.groupBy("name", "budget", "position", "doc_id").agg(F.sum("size").alias("size"))
+    in_order = F.array_sort(F.collect_list(F.struct("position", "doc_id", "size")))
     waiting = waiting.groupBy("name", "budget").agg(in_order.alias("docs"))
     chosen = F.aggregate(
         "docs",
