@@ -6,13 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.llm import exact_copies as copies
-from revsight.llm import mixing, packing, toxicity
+from revsight.llm import extraction, licenses, mixing, neighbours, packing, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document is or carries."""
+    return licenses.scan_licenses(table(spark, data_dir, "documents"), licenses.known_licenses(spark))
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_articles(table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, searched among all."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    index = neighbours.build_index(vectors, "vec_id", "embedding")
+    return neighbours.search(index, vectors.where("vec_id % 100 = 0"), "vec_id", "embedding", nearest=10)
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 4096 tokens, one row per piece."""
     return packing.pack(table(spark, data_dir, "documents"), packing.word_tokenizer_path(), end_id=2)
