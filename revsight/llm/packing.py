@@ -27,7 +27,7 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, loss_tokens long"
 )
-WORDS_KEPT = 400_000
+WORDS_KEPT = 300_000  # in each of two generations
 
 
 @dataclass(frozen=True)
@@ -52,20 +52,44 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.tokenizer.no_truncation()
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.translate(_SPACES).split(" ") for t in texts]
-        new = list({w for words in split for w in words}.difference(self.known))
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known = {"": b""}
-            new = list({w for words in split for w in words if w})
-        for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.asarray(encoded.ids, dtype="<u4").tobytes()
+        words = {w for words in split for w in words}
+        if len(self.known) + len(words) > WORDS_KEPT:
+            self.known, self.older = {}, self.known
+        new = []
+        for word in words.difference(self.known):
+            if word in self.older:
+                self.known[word] = self.older[word]
+            else:
+                new.append(word)
+        self._learn(new)
         known = self.known.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
-
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many in one text with a mark after each."""
+        alone = [w for w in words if MARK in w or len(self.mark) != 1]
+        words = [w for w in words if MARK not in w] if len(self.mark) == 1 else []
+        lists = [words[i : i + 256] for i in range(0, len(words), 256)]
+        encode = self.tokenizer.encode_batch_fast
+        for part, found in zip(lists, encode([f" {MARK} ".join([*part, ""]) for part in lists], add_special_tokens=False)):
+            ids = np.asarray(found.ids, dtype="<u4")
+            ends = np.flatnonzero(ids == self.mark[0])
+            data, start = ids.tobytes(), 0
+            for word, end in zip(part, (4 * ends).tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end + 4
+        for word, found in zip(alone, encode(alone, add_special_tokens=False)):
+            self.known[word] = np.asarray(found.ids, dtype="<u4").tobytes()
+
+
+MARK = "\x01"
 _SPACES = {ord(c): " " for c in "\n\t\r"}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.llm import exact_copies as copies
-from revsight.llm import extraction, licenses, mixing, neighbours, packing, toxicity
+from revsight.llm import extraction, licenses, mixing, near_copies, neighbours, packing, repeats, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,13 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "passages",
     )
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 100-byte strings that stand earlier in the corpus."""
+    return repeats.kept_digests(repeats.remove_repeats(table(spark, data_dir, "documents")))
+
+
+def near_copies_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_copies.join_near_copies(table(spark, data_dir, "documents"))
