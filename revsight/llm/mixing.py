@@ -63,8 +63,8 @@ def mix(
     """One row per document: how many of its words the mix takes.
 
     Sources in code-point order, the null source last, weigh ``weights`` in
-    turn.  ``taken`` is a multiple of the document's size: documents go in
-    whole, and some more than once.  Null and empty texts have size 0.  Rows
+    turn.  ``taken`` is ``times`` the document's size: documents go in whole,
+    and some more than once.  Null and empty texts have size 0.  Rows
     that repeat an id are taken together.  An empty table gives no rows;
     other columns are not read.  Equal input gives an equal mix.
 
@@ -94,8 +94,10 @@ def mix(
     on_boundary = placed.where((F.col("above") >= 0) & (F.col("above") < F.expr("shiftleft(1L, bits)")))
     placed = placed.join(_fitting(on_boundary), F.col("doc_id").eqNullSafe(F.col("extra_id")), "left")
     once_more = (F.col("above") < 0) | F.coalesce("chosen", F.lit(False))
-    taken = F.col("size") * (F.col("whole") + once_more.cast("long"))
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    times = F.col("whole") + once_more.cast("long")
+    return placed.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), times.alias("times")
+    )
 
 
 class Plan(NamedTuple):
