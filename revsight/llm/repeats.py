@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from revsight.llm import blocks as b
 
-ANSWERS = "block int, gone binary, unclear binary, doc binary, at binary"
-ROW_BITS = 40  # of a place, for the offset in a text; those above count texts that share an id
+ANSWERS = "block int, gone binary, unclear binary, windows binary"  # hashes whose strings an earlier block holds
 
 
 @dataclass
@@ -103,7 +102,6 @@ class Block:
         rows = rows.sort_values(["doc_id", "text"], kind="stable")
         self.length, self.buckets = length, buckets
         self.ids = rows["doc_id"].to_numpy()
-        self.nth = rows.groupby("doc_id").cumcount().to_numpy().astype(np.int64)
         self.texts = rows["text"].tolist()
         self.found = _segments(self.texts, length, short)
         self.codes = b.codes(self.found.pick, buckets)
@@ -111,14 +109,12 @@ class Block:
         same = self.found.content == self.found.content[self.picks.rows][self.picks.group]
         self.unclear = _any(self.picks.group, ~same, len(self.picks.rows))
 
-    def place(self, text: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        return (self.nth[text] << ROW_BITS) | offset
-
     def settle(self, answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
         """Which windows repeat an earlier one, as far as known here.
 
         Returns these windows as (text, offset), and the other windows of
-        unclear segments, each content once, to be compared across blocks.
+        unclear segments, each content once and with its hash, to be compared
+        across blocks.
         """
         codes, found = self.codes[self.picks.rows], self.found
         unclear = self.unclear | np.isin(codes, b.unpacked(answers["unclear"], "<u8"))
@@ -135,7 +131,8 @@ class Block:
         later = np.ones(len(open_text), dtype=bool)
         later[firsts.rows] = False
         rows = np.sort(firsts.rows)
-        left = {"text": open_text[rows], "offset": open_offset[rows], "one": halves[0][rows], "two": halves[1][rows]}
+        code = halves[0][rows] ^ b.mixed(halves[1][rows])
+        left = {"text": open_text[rows], "offset": open_offset[rows], "code": code}
         return np.concatenate([text, open_text[later]]), np.concatenate([offset, open_offset[later]]), left
 
     def _halves(self, text: np.ndarray, offset: np.ndarray) -> np.ndarray:
@@ -181,23 +178,20 @@ def remove_repeats(
 
     def send_picks(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows, length, short, buckets)
-        codes, at = block.codes[block.picks.rows], block.picks.rows
-        found = block.found
+        at = np.sort(block.picks.rows)  # in order of texts, whose ids then pack well
         columns = {
-            "code": codes,
-            "content": found.content[at],
-            "unclear": block.unclear.astype("u1"),
-            "doc": block.ids[found.text[at]],
-            "at": block.place(found.text[at], found.first[at]),
+            "code": block.codes[at].astype("<u4"),
+            "content": block.found.content[at],
+            "unclear": block.unclear[block.picks.group[at]].astype("u1"),
+            "doc": block.ids[block.found.text[at]],
         }
-        return b.packed("bucket", (codes >> np.uint64(32)).astype("int32"), columns).assign(block=key[0])
+        return b.packed("bucket", (block.codes[at] >> np.uint64(32)).astype("int32"), columns).assign(block=key[0])
 
-    def compare_picks(rows: pd.DataFrame) -> pd.DataFrame:
-        code = b.unpacked(rows["code"], "<u8")
-        block = b.repeated_for(rows["code"], rows["block"], "<u8")
-        doc, at = b.unpacked(rows["doc"], "<i8"), b.unpacked(rows["at"], "<i8")
+    def compare_picks(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        code = b.unpacked(rows["code"], "<u4").astype(np.uint64) | np.uint64(int(key[0]) << 32)
+        block = b.repeated_for(rows["code"], rows["block"], "<u4")
         content, unclear = b.unpacked(rows["content"], "<u8"), b.unpacked(rows["unclear"], "u1").astype(bool)
-        order = np.lexsort((at, doc, code))
+        order = np.lexsort((b.unpacked(rows["doc"], "<i8"), code))
         code, block, content, unclear = code[order], block[order], content[order], unclear[order]
         firsts = _firsts(code)
         shared = (np.bincount(firsts.group, minlength=len(firsts.rows)) > 1)[firsts.group]
@@ -213,34 +207,25 @@ def remove_repeats(
     def send_windows(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows, length, short, buckets)
         _, _, left = block.settle(answers)
-        columns = {
-            "code": left["one"] ^ b.mixed(left["two"]),
-            "doc": block.ids[left["text"]],
-            "at": block.place(left["text"], left["offset"]),
-        }
-        bucket = (left["two"] % np.uint64(buckets * 64)).astype("int32")  # also tells windows apart
-        packed = b.packed("part", bucket, columns)
-        return packed.assign(bucket=packed["part"] // 64, block=rows["block"].iloc[0])
+        bucket = ((left["code"] >> np.uint64(32)) % np.uint64(buckets)).astype("int32")
+        columns = {"code": left["code"], "doc": block.ids[left["text"]]}
+        return b.packed("bucket", bucket, columns).assign(block=rows["block"].iloc[0])
 
     def compare_windows(rows: pd.DataFrame) -> pd.DataFrame:
-        code = b.unpacked(rows["code"], "<u8") + b.mixed(
-            b.repeated_for(rows["code"], rows["part"], "<u8").astype(np.uint64)
-        )
+        code = b.unpacked(rows["code"], "<u8")
         block = b.repeated_for(rows["code"], rows["block"], "<u8")
-        doc, at = b.unpacked(rows["doc"], "<i8"), b.unpacked(rows["at"], "<i8")
-        order = np.lexsort((at, doc, code))
+        order = np.lexsort((b.unpacked(rows["doc"], "<i8"), code))
+        code, block = code[order], block[order]
         later = np.ones(len(code), dtype=bool)
-        later[_firsts(code[order]).rows] = False
-        later = order[later]
-        return b.packed("block", block[later], {"doc": doc[later], "at": at[later]}).reindex(columns=ANSWER_COLUMNS)
+        later[_firsts(code).rows] = False
+        return b.packed("block", block[later], {"windows": code[later]}).reindex(columns=ANSWER_COLUMNS)
 
     def cut(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows, length, short, buckets)
-        text, offset, _ = block.settle(answers)
-        doc, at = b.unpacked(answers["doc"], "<i8"), b.unpacked(answers["at"], "<i8")
-        # Texts are in order of id, so those that share an id follow each other.
-        text = np.concatenate([text, np.searchsorted(block.ids, doc) + (at >> ROW_BITS)])
-        offset = np.concatenate([offset, at & ((1 << ROW_BITS) - 1)])
+        text, offset, left = block.settle(answers)
+        told = np.isin(left["code"], b.unpacked(answers["windows"], "<u8"))
+        text = np.concatenate([text, left["text"][told]])
+        offset = np.concatenate([offset, left["offset"][told]])
         order = np.argsort(text, kind="stable")
         text, offset = text[order], offset[order]
         cuts = np.searchsorted(text, np.arange(len(block.texts) + 1))
@@ -249,13 +234,13 @@ def remove_repeats(
         return frame.assign(doc_id=block.ids)
 
     picks = texts.groupBy("block").applyInPandas(
-        send_picks, "bucket int, block int, code binary, content binary, unclear binary, doc binary, at binary"
+        send_picks, "bucket int, block int, code binary, content binary, unclear binary, doc binary"
     )
     answers = picks.groupBy("bucket").applyInPandas(compare_picks, ANSWERS)
     windows = (
         texts.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInPandas(send_windows, "bucket int, part int, block int, code binary, doc binary, at binary")
+        .applyInPandas(send_windows, "bucket int, block int, code binary, doc binary")
     )
     answers = answers.unionByName(windows.groupBy("bucket").applyInPandas(compare_windows, ANSWERS))
     kept = (
