@@ -21,6 +21,7 @@ EQUIVALENT = {
     "licence": "license",
     "licences": "licenses",
     "licenced": "licensed",
+    "sublicence": "sublicense",
     "sub licence": "sublicense",
     "sub license": "sublicense",
     "organisation": "organization",

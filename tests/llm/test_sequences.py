@@ -57,7 +57,7 @@ def test_targets_share_the_excess_by_weight():
     totals = [("a", 100), ("b", 1000), ("c", 1000)]
     targets = mixing.source_targets(totals, (5, 2, 1), share=1.5, most=2.0)
     assert targets["a"] == 200  # its share would be above twice its size
-    assert targets["b"] == pytest.approx(2000) and targets["c"] == pytest.approx(950)
+    assert targets["b"] == pytest.approx(2950 * 2 / 3) and targets["c"] == pytest.approx(2950 / 3)
 
 
 def test_each_source_comes_near_its_target(make_docs, monkeypatch):
