@@ -14,7 +14,7 @@ without whole-key windows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsight.context import RunContext
@@ -78,9 +78,13 @@ def trailing_counts(narrow: DataFrame, windows: dict[str, int] = VELOCITY_WINDOW
         "_bucket", F.col("_bucket") + F.col("_offset")
     )
     base = Window.partitionBy("user_id", "_bucket").orderBy("review_epoch")
+
+    def up_to(seconds: int) -> Column:
+        """Reviews so far.  The frame only grows, so Spark adds each row once; a sliding one is recounted per row."""
+        return F.count(F.lit(1)).over(base.rangeBetween(Window.unboundedPreceding, seconds))
+
     counted = copies.select(
-        "review_id", "_offset",
-        *[F.count(F.lit(1)).over(base.rangeBetween(-w, 0)).alias(name) for name, w in windows.items()],
+        "review_id", "_offset", *[(up_to(0) - up_to(-w - 1)).alias(name) for name, w in windows.items()]
     )
     return counted.filter(F.col("_offset") == 0).drop("_offset")
 

@@ -87,7 +87,7 @@ def audit_dictionary(dictionary: DataFrame, rules: DataFrame) -> DataFrame:
         F.when(blank("owner"), F.lit("NO_OWNER")),
         F.when(blank("sensitivity"), F.lit("NO_SENSITIVITY")),
         F.when(blank("retention"), F.lit("NO_RETENTION")),
-    )).alias("issue")).filter(F.col("issue").isNotNull()).withColumn("detail", F.lit(None).cast("string"))
+    )).alias("issue")).filter(F.col("issue").isNotNull()).distinct().withColumn("detail", F.lit(None).cast("string"))
     cited = dictionary.select("physical_name", F.explode(
         F.regexp_extract_all(F.coalesce(F.col("quality_rules"), F.lit("")), F.lit(f"({CITED_RULE_PATTERN})"), 1)
     ).alias("detail")).distinct()
@@ -118,14 +118,27 @@ def tag_drift(columns: DataFrame, dictionary: DataFrame) -> DataFrame:
                          (status == "MATCH").alias("passed"))
 
 
-def ownership_drift(columns: DataFrame, expected_owners: DataFrame) -> DataFrame:
-    """Expected against observed owner tag per table (``table_schema, table_name, expected``)."""
-    observed = columns.groupBy("table_schema", "table_name").agg(F.max("table_owner_tag").alias("actual"))
-    out = expected_owners.join(observed, ["table_schema", "table_name"], "left")
-    status = F.when(F.col("actual").isNull(), "MISSING").when(F.col("actual") == F.col("expected"), "MATCH") \
-        .otherwise("DIFFERENT")
-    return out.select("table_schema", "table_name", "expected", "actual", status.alias("status"),
-                      (status == "MATCH").alias("passed"))
+TABLE_OWNERS = {"bronze": "data-platform", "silver": "trust-safety", "gold": "trust-safety"}
+
+
+def ownership_drift(columns: DataFrame, expected: dict[str, str] = TABLE_OWNERS) -> DataFrame:
+    """Expected against observed owner per table.
+
+    The owner tag is repeated on a table's columns; it matches only if every
+    column carries the expected owner.
+    """
+    owners = columns.sparkSession.createDataFrame(list(expected.items()), "_schema string, expected_owner string")
+    tag = F.col("table_owner_tag")
+    observed = columns.join(owners, F.col("table_schema") == F.col("_schema"), "left").groupBy(
+        "table_schema", "table_name", "expected_owner").agg(
+        F.array_join(F.array_sort(F.collect_set(tag)), ", ").alias("_tags"),
+        F.count(tag).alias("_tagged"),
+        F.bool_and(tag.eqNullSafe(F.col("expected_owner"))).alias("_agreed"))
+    status = F.when(F.col("expected_owner").isNull(), "UNDEFINED").when(F.col("_tagged") == 0, "MISSING") \
+        .when(F.col("_agreed"), "MATCH").otherwise("DIFFERENT")
+    return observed.select("table_schema", "table_name", "expected_owner",
+                           F.when(F.col("_tagged") > 0, F.col("_tags")).alias("actual_owner"),
+                           status.alias("status"), (status == "MATCH").alias("passed"))
 
 
 def reconcile_queue(risk: DataFrame, queue: DataFrame) -> DataFrame:
@@ -172,17 +185,11 @@ def audit_glossary(glossary: DataFrame, required_terms: tuple[str, ...] = (), mi
 
 
 def glossary_from_dictionary(dictionary: DataFrame) -> DataFrame:
-    """A glossary view of the dictionary: business names as terms, layers as domains.
+    """A glossary view of the dictionary, one row per distinct entry as it stands.
 
-    Terms sharing a table are listed as each other's relations.
+    Business names are terms and layers are domains.  A term's relations are
+    the quality rules that its entry cites, the only links the dictionary has.
     """
-    rows = dictionary.filter(~blank("business_name")).select(
-        F.trim("business_name").alias("term"), "layer", "owner", "physical_name",
-        F.substring_index("physical_name", ".", 2).alias("_table"))
-    related = rows.groupBy("_table").agg(F.collect_set("term").alias("_terms"))
-    return rows.join(related, "_table", "left").groupBy("term").agg(
-        F.first("layer").alias("domain"),
-        F.max("owner").alias("owner"),
-        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_terms")))), ", ").alias("related_terms"),
-    ).withColumn("related_terms", F.when(F.col("related_terms") == F.col("term"), F.lit(None)).otherwise(
-        F.col("related_terms")))
+    return dictionary.filter(~blank("business_name")).select(
+        F.trim("business_name").alias("term"), F.col("layer").alias("domain"), "owner",
+        F.col("quality_rules").alias("related_terms"), "physical_name").distinct().drop("physical_name")

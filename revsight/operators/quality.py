@@ -37,12 +37,17 @@ class QualityGateBlocked(RuntimeError):
 
 
 def runnable_rules(catalog: DataFrame, layer: str) -> DataFrame:
-    """The layer's rules, each distinct row once, minus ones that cannot be scored."""
-    rules = catalog.filter(F.col("layer") == layer).distinct()
+    """The layer's rules, one row per rule id, minus ones that cannot be scored.
+
+    Of several usable rows with one id, the greatest counts, columns compared
+    in order with NULLs lowest.
+    """
+    rules = catalog.filter(F.col("layer") == layer)
     needs_predicate = ~F.col("rule_type").isin(*PREDICATE_FREE_TYPES)
     unusable = (needs_predicate & blank("predicate")) | F.col("threshold_pct").isNull() | \
         (F.col("threshold_pct") < 0) | (F.col("threshold_pct") > 100)
-    return rules.filter(~F.coalesce(unusable, F.lit(False)))
+    usable = rules.filter(~F.coalesce(unusable, F.lit(False)))
+    return usable.groupBy("rule_id").agg(F.max(F.struct(*catalog.columns)).alias("_rule")).select("_rule.*")
 
 
 def _ok_expression(rule: dict, count_null_once: bool, ref_flag: str | None) -> Column:
@@ -232,6 +237,23 @@ def quality_gate(history: DataFrame, catalog: DataFrame, layers: tuple[str, ...]
     )
 
 
+def quality_trend(history: DataFrame) -> DataFrame:
+    """Each rule's failure rate in every stored execution, beside the execution before.
+
+    A rule is flagged while its latest execution failed more rows than the one
+    before.  An empty table counts as failing all rows, as it scores 0.
+    """
+    failure = F.when(F.col("total_rows") == 0, 100.0).otherwise(F.col("bad_rows") * 100.0 / F.col("total_rows"))
+    in_order = Window.partitionBy("rule_id").orderBy("executed_at", "execution_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return history.select(
+        "rule_id", "execution_id", "layer", "table_name", "severity", "executed_at", "total_rows", "bad_rows", "pct",
+        "threshold_pct", "passed", failure.alias("failure_pct"),
+    ).withColumn("previous_failure_pct", F.lag("failure_pct").over(in_order)) \
+        .withColumn("failure_rose", F.col("failure_pct") > F.col("previous_failure_pct")) \
+        .withColumn("rule_flagged", F.coalesce(F.last("failure_rose").over(whole), F.lit(False)))
+
+
 def results_gate(results: DataFrame) -> DataFrame:
     """Verdict for one freshly scored execution: blocked if a high-severity rule failed."""
     return results.groupBy("layer", "execution_id").agg(

@@ -280,12 +280,9 @@ def publishable_run(ledger: DataFrame, run_id: str | None = None) -> DataFrame:
     start (ties by greater id).  Without a SUCCESS run nothing is flagged.
     """
     runs = run_status(ledger)
-    ok = F.col("final_status") == "SUCCESS"
-    if run_id is not None:
-        chosen = runs.filter(ok & (F.col("evaluation_run_id") == run_id)).select("evaluation_run_id")
-    else:
-        chosen = runs.filter(ok).orderBy(F.col("started_at").desc(), F.col("evaluation_run_id").desc()).limit(1).select(
-            "evaluation_run_id")
+    named_first = F.col("evaluation_run_id").eqNullSafe(F.lit(run_id)).desc()
+    chosen = runs.filter(F.col("final_status") == "SUCCESS").orderBy(
+        named_first, F.col("started_at").desc(), F.col("evaluation_run_id").desc()).limit(1).select("evaluation_run_id")
     chosen = chosen.withColumn("is_published", F.lit(True))
     return runs.join(chosen, "evaluation_run_id", "left").select(
         "evaluation_run_id", "pipeline_version", "dataset_version", "started_at", "finished_at", "final_status",

@@ -311,6 +311,13 @@ def search_queue(spark: SparkSession, data_dir: str, priority: str | None = None
     return reports.search_queue(lakehouse(spark, data_dir).investigation_queue, priority, text, n)
 
 
+def daily_checkins(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store and return the gold table of check-ins and reviews per business and day."""
+    lh = lakehouse(spark, data_dir)
+    counts = reports.daily_checkins(lh.silver_checkin_event, features.business_spikes(lh.narrow_reviews))
+    return store.write_snapshot(counts, f"{root or store.warehouse_root(spark)}/gold/daily_checkins")
+
+
 def run_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     lh = lakehouse(spark, data_dir)
     stages = {
@@ -353,6 +360,10 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_scorecard(lakehouse(spark, data_dir).dq_history)
 
 
+def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_trend(lakehouse(spark, data_dir).dq_history)
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     lh = lakehouse(spark, data_dir)
     return quality.quality_gate(lh.dq_history, lh.quality_catalog)
@@ -421,6 +432,10 @@ def tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.tag_drift(lh.table("catalog_columns"), lh.table("data_dictionary"))
 
 
+def ownership_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return governance.ownership_drift(lakehouse(spark, data_dir).table("catalog_columns"))
+
+
 def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end acceptance of the run: inputs, the evaluation grid, gold
     agreement and governance tags, one row per check with a stage scorecard.

@@ -90,12 +90,14 @@ def column_first_seen(feed: DataFrame, order_col: str = "landed_at") -> dict[str
     """For each source column, the earliest landing instant (UTC microseconds)
     at which it carries a value; None when it never does.
 
-    One aggregate over the feed; the result holds one value per column.
+    The column for malformed lines comes with the reader, not with a file, so
+    it counts as there from the start.  One aggregate over the feed; the
+    result holds one value per column.
     """
     src = [c for c in feed.columns if c not in LANDING_COLUMNS]
     at = F.unix_micros(F.col(order_col).cast("timestamp"))
     row = feed.agg(*[F.min(F.when(F.col(c).isNotNull(), at)).alias(c) for c in src]).first()
-    return {c: row[c] for c in src}
+    return {c: None if c == CORRUPT_COLUMN else row[c] for c in src}
 
 
 def columns_present(first_seen: dict[str, int | None], at: int | None) -> list[str]:

@@ -11,7 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
@@ -123,20 +123,33 @@ def publish_version(df: DataFrame, table_root: str) -> DataFrame:
     """Write ``df`` as a new version of a table and make it current.
 
     The version is written under ``table_root/v-<id>``; only after the write
-    succeeded does the pointer ``table_root/_CURRENT`` name it.  Readers
-    follow the pointer, so the version being read is never overwritten.
+    succeeded is it added to the list in ``table_root/versions``.  Nothing is
+    overwritten or deleted, so a publication that stops halfway leaves the
+    version before it current.
     """
+    latest = _latest_version(df.sparkSession, table_root)
+    number = latest["number"] + 1 if latest else 1
     version = f"v-{uuid.uuid4().hex[:12]}"
     stored = write_snapshot(df, f"{table_root}/{version}")
-    (df.sparkSession.createDataFrame([(version,)], "version string")
-     .coalesce(1).write.mode("overwrite").text(f"{table_root}/_CURRENT"))
+    (df.sparkSession.createDataFrame([(number, version)], VERSIONS)
+     .coalesce(1).write.mode("append").parquet(f"{table_root}/versions"))
     return stored
 
 
-def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """Read the current version of a table written by ``publish_version``, or None."""
+VERSIONS = "number bigint, version string"
+
+
+def _latest_version(spark: SparkSession, table_root: str) -> Row | None:
     try:
-        version = spark.read.text(f"{table_root}/_CURRENT").first()[0]
-    except AnalysisException:
+        versions = spark.read.schema(VERSIONS).parquet(f"{table_root}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return spark.read.parquet(f"{table_root}/{version}")
+    return versions.orderBy(F.col("number").desc(), "version").first()
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """Read the current version of a table written by ``publish_version``, or None if it has none."""
+    latest = _latest_version(spark, table_root)
+    return spark.read.parquet(f"{table_root}/{latest['version']}") if latest else None

@@ -120,6 +120,18 @@ def test_in_row_risk_equals_grouped_evaluations(spark):
     assert a["c"]["has_incomplete_evaluation"] and a["c"]["not_evaluable_rules"] == ["R001"]
 
 
+def test_a_failed_named_run_leaves_the_latest_success_published(spark):
+    t = dt.datetime(2022, 3, 1)
+    rows = [("a", "SUCCESS", t), ("b", "SUCCESS", t + dt.timedelta(days=1)), ("c", "FAILED", t + dt.timedelta(days=2))]
+    ledger = spark.createDataFrame(
+        [(i, "p", "d", s, at, at, at) for i, s, at in rows],
+        "evaluation_run_id string, pipeline_version string, dataset_version string, execution_status string, "
+        "started_at timestamp, finished_at timestamp, recorded_at timestamp")
+    for named, published in ((None, "b"), ("a", "a"), ("c", "b"), ("unknown", "b")):
+        runs = rules.publishable_run(ledger, named).filter("is_published").collect()
+        assert [r["evaluation_run_id"] for r in runs] == [published]
+
+
 # -- acceptance checks ----------------------------------------------------------
 
 def test_acceptance_checks_and_scorecard(spark):
@@ -179,6 +191,21 @@ def test_published_versions_round_trip(spark):
     assert store.read_current(spark, root).collect() == second.collect()
 
 
+def test_a_publication_that_stops_halfway_changes_nothing(spark, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    first = spark.createDataFrame([(1, "x")], "id int, s string")
+    store.publish_version(first, root)
+
+    def written_then_lost(df, path, partition_by=None):
+        df.write.parquet(path)
+        raise OSError("the job was lost")
+
+    monkeypatch.setattr(store, "write_snapshot", written_then_lost)
+    with pytest.raises(OSError):
+        store.publish_version(spark.createDataFrame([(2, "y")], "id int, s string"), root)
+    assert store.read_current(spark, root).collect() == first.collect()
+
+
 def test_snapshot_round_trip_keeps_every_row(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "snap")
     df = spark.range(0, 5000).select(F.col("id"), (F.col("id") % 7).alias("g"),
@@ -284,7 +311,8 @@ def test_stored_run_is_reused_until_an_input_changes(spark, sf0001):
     from revsight.plans import jobs
 
     data_dir = os.path.join(tempfile.mkdtemp(prefix="run-"), "raw")
-    shutil.copytree(sf0001, data_dir)
+    shutil.copytree(sf0001, data_dir, copy_function=shutil.copyfile)
+    os.chmod(data_dir, 0o755)  # copytree also copies the folder's mode, which may be read-only
     first = jobs.lakehouse(spark, data_dir)
     assert jobs.lakehouse(spark, data_dir) is first
     before = first.silver_business.count()
@@ -551,3 +579,40 @@ def test_in_row_queue_equals_joined_queue(spark, sf0001):
     in_row = lh.investigation_queue
     assert in_row.columns == joined.columns
     assert sorted(map(tuple, in_row.collect())) == sorted(map(tuple, joined.collect()))
+
+
+def test_conflicting_rows_of_one_quality_rule_are_scored_once(spark):
+    from revsight.operators import quality
+
+    schema = ("rule_id string, layer string, table_name string, column_name string, dimension string, "
+              "rule_type string, description string, predicate string, severity string, threshold_pct double")
+    rows = [("Q1", "bronze", "t", None, "completeness", "not_empty", d, None, "high", 100.0) for d in ("a", "b", None)]
+    table = spark.createDataFrame([(1,)], "id int")
+    results = quality.run_quality({"t": table}, spark.createDataFrame(rows, schema), "bronze", "e", dt.datetime(2022, 1, 1))
+    assert [r["rule_id"] for r in results.collect()] == ["Q1"]
+
+
+def test_quality_trend_flags_rules_that_got_worse(spark):
+    from revsight.operators import quality
+
+    days = [dt.datetime(2022, 1, d) for d in (1, 2, 3)]
+    rows = [("up", 0, 100), ("up", 0, 100), ("up", 1, 30000), ("down", 5, 10), ("down", 6, 10), ("down", 0, 10), ("once", 0, 0)]
+    rows = [(r, f"e{i}", "bronze", "t", "high", days[i % 3], total, bad, 100.0, 90.0, True) for i, (r, bad, total) in enumerate(rows)]
+    history = spark.createDataFrame(
+        rows, "rule_id string, execution_id string, layer string, table_name string, severity string, "
+        "executed_at timestamp, total_rows long, bad_rows long, pct double, threshold_pct double, passed boolean")
+    out = {r["execution_id"]: r for r in quality.quality_trend(history).collect()}
+    assert [out[f"e{i}"]["failure_rose"] for i in range(7)] == [None, False, True, None, True, False, None]
+    assert [out[f"e{i}"]["rule_flagged"] for i in range(7)] == [True] * 3 + [False] * 4
+    assert out["e6"]["failure_pct"] == 100.0 and out["e4"]["previous_failure_pct"] == 50.0
+
+
+def test_ownership_drift_needs_every_column_to_agree(spark):
+    from revsight.operators import governance
+
+    rows = [("gold", "a", "x"), ("gold", "a", "x"), ("gold", "b", "x"), ("gold", "b", None), ("gold", "c", None),
+            ("gold", "d", "y"), ("gold", "d", "x"), ("other", "e", "x")]
+    columns = spark.createDataFrame(rows, "table_schema string, table_name string, table_owner_tag string")
+    out = {r["table_name"]: (r["actual_owner"], r["status"]) for r in governance.ownership_drift(columns, {"gold": "x"}).collect()}
+    assert out == {"a": ("x", "MATCH"), "b": ("x", "DIFFERENT"), "c": (None, "MISSING"), "d": ("x, y", "DIFFERENT"),
+                   "e": ("x", "UNDEFINED")}
