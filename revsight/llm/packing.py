@@ -13,6 +13,7 @@ waiting examples and no more, so its memory does not depend on the input.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -43,8 +44,9 @@ class Limits:
 class WordEncoder:
     """Token ids of texts, with each distinct word encoded once.
 
-    Right for tokenizers that never join characters across white space: the
-    ids of a text are then those of its words, one after the other.  Ids are
+    Right for tokenizers that lower-case and never join characters across
+    white space, nor letters with punctuation: the ids of a text are then
+    those of its words, one after the other.  Ids are
     returned as little-endian unsigned 32-bit bytes.
     """
 
@@ -58,7 +60,7 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.translate(_SPACES).split(" ") for t in texts]
+        split = [_plain(t).split(" ") for t in texts]
         words = {w for words in split for w in words}
         if len(self.known) + len(words) > WORDS_KEPT:
             self.known, self.older = {}, self.known
@@ -90,7 +92,22 @@ class WordEncoder:
 
 
 MARK = "\x01"
-_SPACES = {ord(c): " " for c in "\n\t\r"}
+
+_CLOSING = re.compile(r"(?:[^\w\s]|_)[,.](?:\s|\Z)")  # a comma or stop that is not alone behind a word
+
+
+def _plain(text: str) -> str:
+    """The text with fewer distinct words and the same ids.
+
+    The tokenizer lower-cases, and parts a comma or stop from the word before.
+    """
+    if "Σ" not in text and "<|" not in text:  # whose lower case depends on their place; special tokens
+        text = text.lower()
+    text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ") + " "
+    if not _CLOSING.search(text):
+        text = text.replace(", ", " , ").replace(". ", " . ")
+    return text
+
 
 
 class Packer:
