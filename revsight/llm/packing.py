@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +93,8 @@ class WordEncoder:
 
 MARK = "\x01"
 
-_CLOSING = re.compile(r"(?:[^\w\s]|_)[,.](?:\s|\Z)")  # a comma or stop that is not alone behind a word
+# A comma or stop that is not alone behind a word.  It starts with what is rare, as looking back is slow.
+_CLOSING = re.compile(r"[,.]\s(?<=[^\w\s]..|_..)", re.DOTALL)
 
 
 def _plain(text: str) -> str:
@@ -109,7 +110,6 @@ def _plain(text: str) -> str:
     return text
 
 
-
 class Packer:
     """Places examples into sequences; yields the pieces of each closed sequence."""
 
@@ -221,26 +221,26 @@ def pack(
     columns.append((F.coalesce(F.col(prompt), F.lit("")) if prompt else F.lit("")).alias("prompt"))
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_path)
         packer = Packer(limits, TaskContext.get().partitionId() << 32)
-        names = [c.split()[0] for c in PIECES.split(", ")]
         for batch in batches:
-            for at in range(0, len(batch), limits.waiting):
-                part = batch.iloc[at : at + limits.waiting]
-                texts = encoder.encode(part["text"].tolist())
-                prompts = encoder.encode(part["prompt"].tolist())
-                keys = part["key"].astype("Int64").tolist()
+            for at in range(0, batch.num_rows, limits.waiting):  # texts leave Arrow a window at a time
+                part = batch.slice(at, limits.waiting)
+                texts = encoder.encode(part.column("text").to_pylist())
+                prompts = encoder.encode(part.column("prompt").to_pylist())
+                keys = part.column("key").to_pylist()
                 packer.add([(k, p + t + end, len(p) // 4) for k, p, t in zip(keys, prompts, texts)])
-                yield _frame(packer.pack(limits.waiting), names)
-        yield _frame(packer.pack(0), names)
+                yield _batch(packer.pack(limits.waiting))
+        yield _batch(packer.pack(0))
 
-    return docs.select(*columns).mapInPandas(rows, PIECES)
+    return docs.select(*columns).mapInArrow(rows, PIECES)
 
 
-def _frame(pieces: Iterator[tuple], names: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(list(pieces), columns=names)
-    return frame.astype({"doc_id": "Int64"} | {n: "int64" for n in names[1:]})
+def _batch(pieces: Iterator[tuple]) -> pa.RecordBatch:
+    names = [c.split()[0] for c in PIECES.split(", ")]
+    columns = list(zip(*pieces)) or [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
 
 def word_tokenizer_path(folder: str | None = None) -> str:

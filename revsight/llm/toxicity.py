@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -165,21 +166,17 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            found = [evidence(t or "", model) for t in batch["text"]]
+            found = [evidence(t.as_py(), model) for t in batch.column("text")]  # one text at a time leaves Arrow
             logit = np.array([x for x, _ in found], dtype=float) * model.slope + model.offset
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"].astype("Int64"),
-                    "score": 1 / (1 + np.exp(-np.clip(logit, -500, 500))),
-                    "passages": np.array([n for _, n in found], dtype="int64"),
-                }
-            )
+            scores = pa.array(1 / (1 + np.exp(-np.clip(logit, -500, 500))))
+            passages = pa.array([n for _, n in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores, passages], ["doc_id", "score", "passages"])
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return rows.mapInPandas(scored, "doc_id long, score double, passages long")
+    return rows.mapInArrow(scored, "doc_id long, score double, passages long")
 
 
 def held_out(key: Column) -> Column:
