@@ -70,7 +70,8 @@ class WordEncoder:
                 self.known[word] = self.older[word]
             else:
                 new.append(word)
-        self._learn(new)
+        for at in range(0, len(new), 4096):  # the tokenizer's own results take much more room than the ids
+            self._learn(new[at : at + 4096])
         known = self.known.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
