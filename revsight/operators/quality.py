@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revsight.functions.columns import blank, pct
+from revsight.functions.columns import blank, null_spreading_key, pct
 from revsight.operators.rules import run_status
 
 DIMENSIONS = ("completeness", "uniqueness", "validity", "consistency", "integrity", "timeliness")
@@ -70,6 +70,7 @@ def score_table(df: DataFrame, rules: list[dict], tables: dict[str, DataFrame],
     """(rule_id, total_rows, ok_rows) for every rule of one table, from one aggregate."""
     flagged = df
     flags: dict[str, str] = {}
+    row_keys = [r["column_name"] for r in rules if r["rule_type"] == "unique"]
     for i, rule in enumerate(rules):
         if rule["rule_type"] != "referential":
             continue
@@ -78,9 +79,10 @@ def score_table(df: DataFrame, rules: list[dict], tables: dict[str, DataFrame],
             continue
         child, parent_col, parent = m.groups()
         flag = f"_ref_{i}"
-        keys = tables[parent].select(F.col(parent_col).alias(f"{flag}_key")).filter(
+        keys = tables[parent].select(F.col(parent_col).cast("string").alias(f"{flag}_key")).filter(
             F.col(f"{flag}_key").isNotNull()).distinct().withColumn(flag, F.lit(True))
-        flagged = flagged.join(keys, F.col(child) == F.col(f"{flag}_key"), "left").withColumn(
+        child_key = null_spreading_key(F.col(child).cast("string"), *(row_keys or [child]))
+        flagged = flagged.join(keys, child_key == F.col(f"{flag}_key"), "left").withColumn(
             flag, F.coalesce(F.col(flag), F.lit(False)))
         flags[rule["rule_id"]] = flag
     aggs = [F.count(F.lit(1)).alias("_total")]

@@ -96,9 +96,9 @@ def sentiment_mismatch(labelled: DataFrame) -> DataFrame:
     return labelled.withColumn("sentiment_mismatch", F.coalesce(flag, F.lit(False)))
 
 
-def unflagged_mismatches(flagged: DataFrame) -> DataFrame:
-    """Mismatches on reviews that fired no risk rule: candidates the rules miss."""
-    return flagged.filter(F.col("sentiment_mismatch") & (F.col("sample_group") == "without_signal"))
+def missed_by_rules(flagged: DataFrame) -> DataFrame:
+    """Mark the mismatches on reviews that fired no risk rule: candidates the rules miss."""
+    return flagged.withColumn("missed_by_rules", F.col("sentiment_mismatch") & (F.col("sample_group") == "without_signal"))
 
 
 def mismatch_report(flagged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

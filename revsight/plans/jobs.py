@@ -9,6 +9,7 @@ extracts) write under a fresh folder of the shared checkpoint location
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,17 +101,39 @@ def bronze_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
-def bronze_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_quality_run(spark: SparkSession, data_dir: str, layer: str, root: str | None,
+                       stop_if_blocked: bool) -> DataFrame:
+    """Score a layer's rules, append the results to the quality history and store the gate's verdict.
+
+    With ``stop_if_blocked`` a failed high-severity rule then raises, so that
+    what follows in a pipeline doesn't run.
+    """
     lh = lakehouse(spark, data_dir)
-    return lh.quality_run("bronze")
+    results = lh.quality_run(layer)
+    root = root or store.warehouse_root(spark)
+    execution = f"{lh.ctx.quality_execution_id}-{layer}"
+    history = store.append_history(results, f"{root}/governance/quality_history", "execution_id", execution)
+    kept = history.filter(F.col("execution_id") == execution).select(*results.columns)
+    verdict = store.append_history(quality.results_gate(kept), f"{root}/governance/quality_verdicts",
+                                   "execution_id", execution)
+    if stop_if_blocked:
+        quality.raise_if_blocked(verdict.filter(F.col("execution_id") == execution))
+    return kept
+
+
+def bronze_quality_run(spark: SparkSession, data_dir: str, root: str | None = None,
+                       stop_if_blocked: bool = False) -> DataFrame:
+    return stored_quality_run(spark, data_dir, "bronze", root, stop_if_blocked)
 
 
 def related_sample(spark: SparkSession, data_dir: str, city: str = "Quillmere", review_cap: int = 400_000,
-                   author_cap: int = 150_000) -> DataFrame:
+                   author_cap: int = 150_000, root: str | None = None) -> DataFrame:
+    """Write the sampled businesses, reviews, members, tips and check-ins; return the reviews."""
     lh = lakehouse(spark, data_dir)
+    root = root or store.warehouse_root(spark)
     parts = sample.sample_related(lh.table("business_feed"), lh.table("review_feed"), lh.table("member_feed"),
                                   lh.table("tip_feed"), lh.table("checkin_feed"), city, review_cap, author_cap)
-    return parts["review"]
+    return {name: store.write_snapshot(part, f"{root}/sample/{name}") for name, part in parts.items()}["review"]
 
 
 # -- silver --------------------------------------------------------------------
@@ -144,8 +167,9 @@ def conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.conformance_report(lh.silver_review, lh.review_quarantine, lh.silver_checkin_event)
 
 
-def silver_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lakehouse(spark, data_dir).quality_run("silver")
+def silver_quality_run(spark: SparkSession, data_dir: str, root: str | None = None,
+                       stop_if_blocked: bool = False) -> DataFrame:
+    return stored_quality_run(spark, data_dir, "silver", root, stop_if_blocked)
 
 
 # -- features ------------------------------------------------------------------
@@ -180,10 +204,35 @@ def active_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse(spark, data_dir).active_rules
 
 
-def rule_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_evaluations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Evaluate every active rule on every valid review and store the run's rows.
+
+    The run is entered in ``governance/run_events`` as RUNNING, then as
+    SUCCESS, or as FAILED if anything raises or rows are missing.  A retry of
+    the run replaces its rows.
+    """
     lh = lakehouse(spark, data_dir)
-    rules.require_one_feature_execution(lh.features)
-    return lh.evaluations
+    root = root or store.warehouse_root(spark)
+    run_id = lh.ctx.evaluation_run_id
+
+    def enter(status: str, rows: int | None = None) -> None:
+        event = spark.createDataFrame([(run_id, status, rows)], "evaluation_run_id string, status string, rows bigint")
+        event.withColumn("entered_at", F.current_timestamp()).write.mode("append").parquet(
+            f"{root}/governance/run_events")
+
+    enter("RUNNING")
+    try:
+        rules.require_one_feature_execution(lh.features)
+        history = store.append_history(lh.evaluations, f"{root}/silver/rule_evaluations", "evaluation_run_id", run_id)
+        run = history.filter(F.col("evaluation_run_id") == run_id).select(*lh.evaluations.columns)
+        rows, expected = run.count(), lh.silver_review.count() * len(lh.resolved_rules)
+        if rows != expected:
+            raise store.ReconciliationError(f"run {run_id}: {rows} evaluations, expected {expected}")
+    except Exception:
+        enter("FAILED")
+        raise
+    enter("SUCCESS", rows)
+    return run
 
 
 def rule_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +264,7 @@ def evaluation_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- gold ----------------------------------------------------------------------
 
 def dim_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.dim_business(lakehouse(spark, data_dir).silver_business)
+    return lakehouse(spark, data_dir).dim_business
 
 
 def dim_member(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,15 +440,10 @@ def run_certification(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.certify_run(lh.run_ledger, lh.dq_history)
 
 
-def queue_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def queue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the stored risk table with the stored queue of the run."""
     lh = lakehouse(spark, data_dir)
-    root = root or store.warehouse_root(spark)
-    stored_risk = store.write_snapshot(lh.review_risk, f"{root}/silver/review_risk")
-    stored_mart = marts.risk_mart(stored_risk, lh.silver_review, lh.silver_business)
-    stored_queue = store.write_snapshot(marts.investigation_queue(stored_mart, lh.features),
-                                        f"{root}/gold/investigation_queue")
-    return governance.reconcile_queue(stored_risk, stored_queue)
+    return governance.reconcile_queue(lh.review_risk, lh.investigation_queue)
 
 
 def mask_names(spark: SparkSession, data_dir: str, privileged: bool = False) -> DataFrame:
@@ -448,7 +492,7 @@ def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = lh.table("catalog_columns")
     gold_cols = cols.filter(F.col("table_schema") == "gold")
     gold = {
-        "dim_business": marts.dim_business(lh.silver_business),
+        "dim_business": lh.dim_business,
         "dim_member": marts.dim_member(lh.silver_review, lh.silver_member),
         "dim_rule": lh.dim_rule,
         "dim_run": marts.dim_run(rules.publishable_run(lh.run_ledger)),
@@ -558,11 +602,18 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clusters(lakehouse(spark, data_dir))[2]
 
 
+def in_sections(**parts: DataFrame) -> DataFrame:
+    """Several results as one table: ``section`` names the result, columns of the others are null."""
+    named = [part.select(F.lit(name).alias("section"), "*") for name, part in parts.items()]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
+
+
 def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cluster, and a row for the run with its parameters and centres."""
     lh = lakehouse(spark, data_dir)
     model, scored, outliers = _clusters(lh)
-    per, _ = anomaly.cluster_report(outliers, scored, model, 8, anomaly.SEED, 30, f"{lh.ctx.evaluation_run_id}-kmeans")
-    return per
+    per, run = anomaly.cluster_report(outliers, scored, model, 8, anomaly.SEED, 30, f"{lh.ctx.evaluation_run_id}-kmeans")
+    return in_sections(cluster=per, run=run)
 
 
 def isolation_scores(spark: SparkSession, data_dir: str, trees: int = 300) -> DataFrame:
@@ -602,9 +653,11 @@ def anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def novel_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top anomalies that fired no rule, and anomalies with both a rule and a text signal."""
     ranked, _ = _ranked(spark, data_dir)
-    unflagged, _ = anomaly.novel_candidates(ranked, lakehouse(spark, data_dir).review_risk)
-    return unflagged
+    unflagged, both = anomaly.novel_candidates(ranked, lakehouse(spark, data_dir).review_risk,
+                                               sentiment_mismatch(spark, data_dir))
+    return in_sections(no_rule=unflagged, rule_and_text=both)
 
 
 # -- text signals --------------------------------------------------------------
@@ -618,12 +671,13 @@ def text_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_signals.sentiment_mismatch(text_labels(spark, data_dir))
+    return text_signals.missed_by_rules(text_signals.sentiment_mismatch(text_labels(spark, data_dir)))
 
 
 def mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, per_group, _ = text_signals.mismatch_report(sentiment_mismatch(spark, data_dir))
-    return per_group
+    """Stars by sentiment, mismatch rates per sample group, and new against already flagged mismatches."""
+    grid, per_group, totals = text_signals.mismatch_report(sentiment_mismatch(spark, data_dir))
+    return in_sections(stars_by_sentiment=grid, sample_group=per_group, totals=totals)
 
 
 # -- governed tables: upserts ------------------------------------------------------

@@ -253,6 +253,10 @@ class ReviewLakehouse:
     def dim_rule(self) -> DataFrame:
         return marts.dim_rule(self.risk_rules, self.risk_rule_versions)
 
+    @cached_property
+    def dim_business(self) -> DataFrame:
+        return self.stored("gold", "dim_business", marts.dim_business(self.silver_business))
+
     @cached_property
     def risk_mart(self) -> DataFrame:
         # Risk recomputed in-row with the text carried along: the same rows
@@ -269,8 +273,8 @@ class ReviewLakehouse:
         cases = risk.risk_from_features(self.features, rules.outcome_structs(self.resolved_rules),
                                         self.ctx.evaluation_run_id,
                                         carry=("review_text",) + marts.QUEUE_EVIDENCE).filter("requires_investigation")
-        return marts.investigation_queue(marts.risk_mart(cases, None, self.silver_business,
-                                                         extra=marts.QUEUE_EVIDENCE), None)
+        mart = marts.risk_mart(cases, None, self.silver_business, extra=marts.QUEUE_EVIDENCE)
+        return self.stored("gold", "investigation_queue", marts.investigation_queue(mart, None))
 
     @cached_property
     def kpi_business(self) -> DataFrame:

@@ -83,7 +83,7 @@ def append_history(df: DataFrame, path: str, run_column: str, run_id: str) -> Da
          .write.mode("overwrite").partitionBy(run_column).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    history = spark.read.parquet(path)
+    history = spark.read.schema(df.schema).parquet(path)
     stored = history.filter(F.col(run_column) == F.lit(run_id)).count()
     if stored != obs.get["rows"]:
         raise ReconciliationError(f"{path}: run {run_id} wrote {obs.get['rows']} rows, stored {stored}")
