@@ -182,6 +182,27 @@ def resolve_active_rules(rules: DataFrame, versions: DataFrame,
     return resolved
 
 
+def with_candidate(resolved: list[dict], versions: DataFrame, candidate: str) -> list[dict]:
+    """The resolved rules with one version in place of its rule's active one.
+
+    Its main parameter falls back to its threshold, every other one to the
+    active version.  A posting window may have any length here.
+    """
+    found = [v.asDict() for v in versions.filter(F.col("rule_version_id") == candidate).distinct().collect()]
+    if len(found) != 1 or found[0]["rule_id"] not in {r["rule_id"] for r in resolved}:
+        raise RuleCatalogError(f"{candidate} is not a version of an enabled rule")
+    version = found[0]
+    own = _parse_parameters(version["parameters_json"], candidate)
+    main = RULES[version["rule_id"]].main_parameter
+    if main not in own:
+        if version["threshold"] is None:
+            raise RuleCatalogError(f"{candidate}: no {main} and no threshold")
+        own[main] = float(version["threshold"])
+    return [r if r["rule_id"] != version["rule_id"] else
+            {**r, "rule_version_id": candidate, "version": version["version"], "threshold": version["threshold"],
+             "weight": float(version["weight"] or 0), "parameters": r["parameters"] | own} for r in resolved]
+
+
 def active_rules(rules: DataFrame, versions: DataFrame) -> DataFrame:
     """The enabled rules joined to their single ACTIVE version, as a DataFrame."""
     resolved = resolve_active_rules(rules, versions)

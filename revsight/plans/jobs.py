@@ -23,6 +23,7 @@ from revsight.operators import (
     features,
     governance,
     marts,
+    monitoring,
     quality,
     reports,
     risk,
@@ -102,13 +103,13 @@ def bronze_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_quality_run(spark: SparkSession, data_dir: str, layer: str, root: str | None,
-                       stop_if_blocked: bool) -> DataFrame:
+                       stop_if_blocked: bool, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Score a layer's rules, append the results to the quality history and store the gate's verdict.
 
     With ``stop_if_blocked`` a failed high-severity rule then raises, so that
     what follows in a pipeline doesn't run.
     """
-    lh = lakehouse(spark, data_dir)
+    lh = lakehouse(spark, data_dir, ctx)
     results = lh.quality_run(layer)
     root = root or store.warehouse_root(spark)
     execution = f"{lh.ctx.quality_execution_id}-{layer}"
@@ -204,35 +205,138 @@ def active_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse(spark, data_dir).active_rules
 
 
+def enter_run(spark: SparkSession, root: str, run_id: str, status: str) -> None:
+    """Enter an event of a run in ``governance/run_events``; a repeated one replaces the first."""
+    event = spark.createDataFrame([(f"{run_id}-{status}", run_id, status)],
+                                  "event_id string, evaluation_run_id string, status string")
+    store.append_history(event.withColumn("entered_at", F.current_timestamp()), f"{root}/governance/run_events",
+                         "event_id", f"{run_id}-{status}")
+
+
+def store_evaluations(lh: ReviewLakehouse, root: str) -> DataFrame:
+    """Store the run's evaluations, one per review and active rule; a retry of the run replaces them."""
+    run_id = lh.ctx.evaluation_run_id
+    rules.require_one_feature_execution(lh.features)
+    history = store.append_history(lh.evaluations, f"{root}/silver/rule_evaluations", "evaluation_run_id", run_id)
+    run = history.filter(F.col("evaluation_run_id") == run_id).select(*lh.evaluations.columns)
+    rows, expected = run.count(), lh.silver_review.count() * len(lh.resolved_rules)
+    if rows != expected:
+        raise store.ReconciliationError(f"run {run_id}: {rows} evaluations, expected {expected}")
+    return run
+
+
 def rule_evaluations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Evaluate every active rule on every valid review and store the run's rows.
 
-    The run is entered in ``governance/run_events`` as RUNNING, then as
-    SUCCESS, or as FAILED if anything raises or rows are missing.  A retry of
-    the run replaces its rows.
+    The run is entered as RUNNING, then as SUCCESS, or as FAILED if anything
+    raises or rows are missing.
     """
     lh = lakehouse(spark, data_dir)
     root = root or store.warehouse_root(spark)
-    run_id = lh.ctx.evaluation_run_id
+    enter_run(spark, root, lh.ctx.evaluation_run_id, "RUNNING")
+    try:
+        run = store_evaluations(lh, root)
+    except Exception:
+        enter_run(spark, root, lh.ctx.evaluation_run_id, "FAILED")
+        raise
+    enter_run(spark, root, lh.ctx.evaluation_run_id, "SUCCESS")
+    return run
+
+
+REFRESH_STAGES = ("bronze", "bronze_gate", "silver", "silver_gate", "features", "evaluation", "risk", "gold")
 
-    def enter(status: str, rows: int | None = None) -> None:
-        event = spark.createDataFrame([(run_id, status, rows)], "evaluation_run_id string, status string, rows bigint")
-        event.withColumn("entered_at", F.current_timestamp()).write.mode("append").parquet(
-            f"{root}/governance/run_events")
 
-    enter("RUNNING")
+def gated_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                  ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Run the chain from raw feeds to gold as one registered run; a failed high-severity rule stops it.
+
+    Every gate's results are stored before they are judged.  Gold tables are
+    replaced only if both gates are open.  A repeated run replaces its own
+    rows.  Returns what each stage stored.
+    """
+    lh = lakehouse(spark, data_dir, ctx)
+    root = root or store.warehouse_root(spark)
+    run_id = ctx.evaluation_run_id
+
+    def gate(layer: str) -> tuple[int, int]:
+        results = stored_quality_run(spark, data_dir, layer, root, stop_if_blocked=False, ctx=ctx)
+        return tuple(results.agg(F.count(F.lit(1)), F.count_if((F.col("severity") == "high") & ~F.col("passed"))).first())
+
+    def evaluation() -> int:
+        versions = lh.active_rules.withColumn("evaluation_run_id", F.lit(run_id))
+        store.append_history(versions, f"{root}/governance/run_rule_versions", "evaluation_run_id", run_id)
+        return store_evaluations(lh, root).count()
+
+    def merged_risk() -> int:
+        # The key starts with the run, so merging touches the run's own partition only.
+        history = store.append_history(lh.review_risk, f"{root}/silver/review_risk", "evaluation_run_id", run_id)
+        return history.filter(F.col("evaluation_run_id") == run_id).count()
+
+    def gold() -> int:
+        stored = {name: store.write_snapshot(table, f"{root}/gold/{name}") for name, table in gold_tables(lh).items()}
+        return stored["investigation_queue"].count()
+
+    steps = {
+        "bronze": lambda: lh.bronze_review.count(), "bronze_gate": lambda: gate("bronze"),
+        "silver": lambda: lh.silver_review.count(), "silver_gate": lambda: gate("silver"),
+        "features": lambda: lh.features.count(), "evaluation": evaluation, "risk": merged_risk, "gold": gold,
+    }
+    enter_run(spark, root, run_id, "RUNNING")
+    rows, blocked = [], False
     try:
-        rules.require_one_feature_execution(lh.features)
-        history = store.append_history(lh.evaluations, f"{root}/silver/rule_evaluations", "evaluation_run_id", run_id)
-        run = history.filter(F.col("evaluation_run_id") == run_id).select(*lh.evaluations.columns)
-        rows, expected = run.count(), lh.silver_review.count() * len(lh.resolved_rules)
-        if rows != expected:
-            raise store.ReconciliationError(f"run {run_id}: {rows} evaluations, expected {expected}")
+        for position, stage in enumerate(REFRESH_STAGES, 1):
+            if blocked:
+                rows.append((position, stage, "SKIPPED", None, None))
+                continue
+            stored, failed = steps[stage](), None
+            if stage.endswith("_gate"):
+                stored, failed = stored
+                blocked = failed > 0
+            rows.append((position, stage, "BLOCKED" if blocked else "DONE", stored, failed))
     except Exception:
-        enter("FAILED")
+        enter_run(spark, root, run_id, "FAILED")
         raise
-    enter("SUCCESS", rows)
-    return run
+    status = "FAILED" if blocked else "SUCCESS"
+    enter_run(spark, root, run_id, status)
+    return spark.createDataFrame(
+        [(*row, status) for row in rows],
+        "position int, stage string, status string, stored_rows bigint, failed_high_rules bigint, run_status string")
+
+
+def rule_backtest(spark: SparkSession, data_dir: str, candidate: str = "R001-v1.1",
+                  root: str | None = None) -> DataFrame:
+    """Hits per rule under a candidate version beside the active one.
+
+    Reviews that enter or leave the queue or change in it are stored as
+    ``backtest/queue_changes``; the run's own tables stay as they are.
+    """
+    lh = lakehouse(spark, data_dir)
+    root = root or store.warehouse_root(spark)
+    changed = rules.with_candidate(lh.resolved_rules, lh.risk_rule_versions, candidate)
+    tried = store.write_snapshot(monitoring.candidate_risk(lh.features, lh.narrow_reviews, changed, lh.ctx),
+                                 f"{root}/backtest/review_risk")
+    store.write_snapshot(monitoring.queue_changes(lh.review_risk, tried), f"{root}/backtest/queue_changes")
+    return monitoring.rule_backtest(lh.review_risk, tried, lh.resolved_rules, changed)
+
+
+def queue_changes(spark: SparkSession, data_dir: str, days: int = 30, root: str | None = None) -> DataFrame:
+    """How the reviews landed in the last ``days`` days changed the investigation queue."""
+    lh = lakehouse(spark, data_dir)
+    earlier = lh.without_last(days, root or store.warehouse_root(spark))
+    return monitoring.queue_changes(earlier.review_risk, lh.review_risk)
+
+
+def review_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = lakehouse(spark, data_dir)
+    return monitoring.review_health(lh.silver_review, lh.review_quarantine, lh.review_risk)
+
+
+def business_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.business_ranking(lakehouse(spark, data_dir).risk_mart)
+
+
+def author_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.author_rings(lakehouse(spark, data_dir).features)
 
 
 def rule_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +367,22 @@ def evaluation_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- gold ----------------------------------------------------------------------
 
+def gold_tables(lh: ReviewLakehouse) -> dict[str, DataFrame]:
+    return {
+        "dim_business": lh.dim_business,
+        "dim_member": marts.dim_member(lh.silver_review, lh.silver_member),
+        "dim_rule": lh.dim_rule,
+        "dim_run": marts.dim_run(rules.publishable_run(lh.run_ledger)),
+        "fact_evaluation": marts.fact_from_features(lh.features, lh.resolved_rules, lh.ctx),
+        "risk_mart": lh.risk_mart,
+        "investigation_queue": lh.investigation_queue,
+        "kpi_overview": marts.kpi_overview(lh.risk_mart),
+        "kpi_business": lh.kpi_business,
+        "kpi_daily": lh.kpi_daily,
+        "kpi_rule": lh.kpi_rule,
+    }
+
+
 def dim_business(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse(spark, data_dir).dim_business
 
@@ -491,19 +611,7 @@ def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     mart, risk_rows, evals = lh.risk_mart, lh.review_risk, lh.evaluations
     cols = lh.table("catalog_columns")
     gold_cols = cols.filter(F.col("table_schema") == "gold")
-    gold = {
-        "dim_business": lh.dim_business,
-        "dim_member": marts.dim_member(lh.silver_review, lh.silver_member),
-        "dim_rule": lh.dim_rule,
-        "dim_run": marts.dim_run(rules.publishable_run(lh.run_ledger)),
-        "fact_evaluation": marts.fact_from_features(lh.features, lh.resolved_rules, lh.ctx),
-        "risk_mart": mart,
-        "investigation_queue": lh.investigation_queue,
-        "kpi_overview": marts.kpi_overview(mart),
-        "kpi_business": lh.kpi_business,
-        "kpi_daily": lh.kpi_daily,
-        "kpi_rule": lh.kpi_rule,
-    }
+    gold = gold_tables(lh)
     overview = gold["kpi_overview"]
     metrics = [row_count(f"{e}_feed_rows", lh.bronze(e)) for e in FEEDS]
     metrics += [

@@ -105,6 +105,17 @@ class ReviewLakehouse:
                 run.__dict__.update({s: sibling.__dict__[s] for s in SHARED_STAGES if s in sibling.__dict__})
         return run
 
+    def without_last(self, days: int, root: str) -> "ReviewLakehouse":
+        """The same run as if the reviews landed in the last ``days`` days had not come yet."""
+        feed = self.table(FEEDS["review"].name)
+        landed = F.unix_micros(F.col("landed_at").cast("timestamp"))
+        latest = feed.agg(F.max(landed)).first()[0]
+        feed = feed.filter(landed <= F.lit(latest) - days * 86_400_000_000)
+        bronze = write_snapshot(replay_landing_history(feed, "review", self.ctx), f"{root}/bronze/bronze_review")
+        earlier = ReviewLakehouse(self.spark, self.data_dir, self.ctx, bronze, root)
+        earlier.__dict__.update(silver_business=self.silver_business, silver_member=self.silver_member)
+        return earlier
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

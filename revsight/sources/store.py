@@ -47,6 +47,17 @@ def warehouse_root(spark: SparkSession, name: str = "revsight") -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept(df: DataFrame, name: str = "revsight") -> DataFrame:
+    """Write an intermediate table under the shared checkpoint folder and read it back.
+
+    Later steps then start from files, so a lost executor costs a re-read and
+    what several branches need runs once.
+    """
+    path = warehouse_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and check stored rows = input rows.
 
