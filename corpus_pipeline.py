@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of the training sequences."""
-    return packing.pack(docs, packing.word_tokenizer_path(), end_id=2)
+    return packing.pack(docs, packing.word_tokenizer_path(), end_id=2, words_kept=80_000)
 
 
 STAGES = [

@@ -28,7 +28,7 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, loss_tokens long"
 )
-WORDS_KEPT = 300_000  # in each of two generations
+WORDS_KEPT = 300_000
 
 
 @dataclass(frozen=True)
@@ -48,13 +48,17 @@ class WordEncoder:
     white space, nor letters with punctuation: the ids of a text are then
     those of its words, one after the other.  Ids are
     returned as little-endian unsigned 32-bit bytes.
+
+    Remembers up to ``words_kept`` words in each of two generations; others
+    are encoded again when they come back.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, words_kept: int = WORDS_KEPT) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
+        self.words_kept = words_kept
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -62,7 +66,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_plain(t).split(" ") for t in texts]
         words = {w for words in split for w in words}
-        if len(self.known) + len(words) > WORDS_KEPT:
+        if len(self.known) + len(words) > self.words_kept:
             self.known, self.older = {}, self.known
         new = []
         for word in words.difference(self.known):
@@ -206,6 +210,7 @@ def pack(
     key: str = "doc_id",
     text: str = "text",
     prompt: str | None = None,
+    words_kept: int = WORDS_KEPT,
 ) -> DataFrame:
     """Pack the examples of ``docs`` into sequences, one row per placed piece.
 
@@ -215,7 +220,8 @@ def pack(
     any other; an empty table gives no rows.  Other columns are not read.
 
     ``start`` counts the ids of the example before the piece, ``offset`` those
-    of the sequence.  Offsets have no gaps.  Equal input files give equal
+    of the sequence.  A smaller ``words_kept`` takes less memory and more time;
+    the result is the same.  Offsets have no gaps.  Equal input files give equal
     sequences, also after a task is repeated.
     """
     columns = [F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")]
@@ -223,7 +229,7 @@ def pack(
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = WordEncoder(tokenizer_path, words_kept)
         packer = Packer(limits, TaskContext.get().partitionId() << 32)
         for batch in batches:
             for at in range(0, batch.num_rows, limits.waiting):  # texts leave Arrow a window at a time
