@@ -4,15 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from revsight.sources.store import warehouse_root
+from revsight.sources.store import kept
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Later stages then start from files, so a lost executor costs a re-read and
-    an expensive step that several branches need runs once.
-    """
-    path = warehouse_root(df.sparkSession, "corpus")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back."""
+    return kept(df, "corpus")

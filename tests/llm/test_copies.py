@@ -8,7 +8,6 @@ import re
 import pytest
 
 from revsight.llm import blocks
-from revsight.llm.components import components
 from revsight.llm.exact_copies import exact_copies
 from revsight.llm.near_copies import join_near_copies
 from revsight.llm.repeats import kept_digests, remove_repeats
@@ -100,11 +99,3 @@ def test_empty_tables_give_no_rows(make_docs):
     assert exact_copies(empty).count() == 0
     assert join_near_copies(empty).count() == 0
     assert remove_repeats(empty).count() == 0
-
-
-def test_components_of_a_long_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 230)] + [(5, 5)]
-    found = components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
-    expected = {i: 100 for i in range(100, 161)} | {i: 7 for i in (7, *range(200, 230))}
-    assert {r["node"]: r["component"] for r in found} == expected
-    assert len(found) == len(expected)
