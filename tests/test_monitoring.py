@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from revsight.context import DEFAULT_CONTEXT
 from revsight.operators import monitoring, rules
+from revsight.operators.graph import components
 from revsight.plans import jobs
 from revsight.sources import store
 
@@ -46,8 +47,8 @@ def test_queue_changes_add_up(spark, sf0001):
     assert jobs.queue_changes(spark, sf0001, days=0).count() == 0
 
 
-def test_backtest_counts_the_candidate_window(spark, sf001):
-    lh = jobs.lakehouse(spark, sf001)
+def test_backtest_counts_the_candidate_window(spark, sf0001):
+    lh = jobs.lakehouse(spark, sf0001)
     active = next(r for r in lh.resolved_rules if r["rule_id"] == "R001")
     # A made-up version with an hour's window, which the stored features also count.
     changed = [{**r, "parameters": r["parameters"] | {"window_minutes": 60.0, "min_reviews": 2.0}}
@@ -102,3 +103,11 @@ def test_refresh_stores_gold_only_behind_open_gates(spark, changed_catalog):
     assert blocked[at]["failed_high_rules"] > 0 and set(statuses[at + 1:]) == {"SKIPPED"}
     assert {r["run_status"] for r in blocked} == {"FAILED"}
     assert spark.read.parquet(f"{root}/gold/investigation_queue").inputFiles() == queue
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 230)] + [(5, 5)]
+    found = components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
+    expected = {i: 100 for i in range(100, 161)} | {i: 7 for i in (7, *range(200, 230))}
+    assert {r["node"]: r["component"] for r in found} == expected
+    assert len(found) == len(expected)
