@@ -91,7 +91,8 @@ def mix(
 
     above = F.col("position") - F.col("low")
     placed = rows.join(_table(rows, plans), F.col("source").eqNullSafe(F.col("name"))).withColumn("above", above)
-    on_boundary = placed.where((F.col("above") >= 0) & (F.col("above") < F.expr("shiftleft(1L, bits)")))
+    # Without a budget nothing on the boundary adds a word, and the bucket may be the whole source.
+    on_boundary = placed.where("budget > 0 and above >= 0 and above < shiftleft(1L, bits)")
     placed = placed.join(_fitting(on_boundary), F.col("doc_id").eqNullSafe(F.col("extra_id")), "left")
     once_more = (F.col("above") < 0) | F.coalesce("chosen", F.lit(False))
     times = F.col("whole") + once_more.cast("long")

@@ -78,6 +78,17 @@ def test_each_source_comes_near_its_target(make_docs, monkeypatch):
     assert mixing.mix(make_docs([])).count() == 0
 
 
+def test_a_source_taken_up_to_its_cap_is_not_gathered(make_docs, monkeypatch):
+    gathered = []
+    fitting = mixing._fitting
+    monkeypatch.setattr(mixing, "_fitting", lambda rows: gathered.append(rows.count()) or fitting(rows))
+    count = mixing.BOUNDARY_ROWS + 500
+    rows = [(i, "w w" if i % 10 else "", "abc"[i % 3]) for i in range(3 * count)]
+    mix = mixing.mix(make_docs(rows)).toPandas()
+    assert set(mix[mix["doc_id"] % 3 == 0]["times"]) == {2}
+    assert gathered[0] <= mixing.BOUNDARY_ROWS
+
+
 # Made-up turns that contain the template's own control strings.
 TURNS = [
     (1, 0, "system", "be brief"),
