@@ -70,28 +70,55 @@ NAMES = {
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
 }
 
+# What follows "copyright" in the sentences of licences, which may be wrapped before it; else a holder follows.
+PROSE = (
+    r"(?:notices?|holders?|owners?|ownership|laws?|lines?|disclaimers?|interests?|licen[cs]es?|permissions?|statements?|"
+    r"treaty|doctrines|patents?|resulting|also|like|those|and|are|as|by|for|if|in|is|of|on|or|that|to|with|"
+    r"the (?:software|program|library|work|licensed))\b"
+)
+# A line that states a copyright; after a comma at its end it goes on in the next line.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\w\n(©]*(?:\(?copyright\b(?:[^\w\n]*(?:\(c\)|©|\d)|[^\w\n]+(?!" + PROSE + r")\w)|\(c\)[^\w\n]*\d{4}|©)"
+    r"[^\n]*(?:(?<=,|,\r)\n[^\n]*)?$"
+)
+# Titles that stand above short licences in some copies only.
+HEADING = (
+    r"^(?:(?:the )?(?:(?:mit|expat|isc|zlib(?: libpng)?|(?:new |modified |revised |simplified )?bsd(?: (?:zero|\d) clause)?|"
+    r"(?:zero|\d) clause bsd) )?licen[cs]e(?: (?:mit|expat|isc|zlib|0?bsd(?: \d clause)?))?\n+)+"
+)
+# The publisher of the GNU licences moved.
+ADDRESS = r" ?\b(?:675 mass ave|59 temple place|51 franklin st(?:reet)?)\b.{0,40}?\bma 0\d{4}(?: \d{4})?(?: usa)?\b"
+
 
 def normalised(text: Column) -> Column:
     """A licence text without what copies of it differ in; line breaks stay."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|\(c\)|©)(?: |\W*\d|\W*\(c\)|\W*©)[^\n]*$", "")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    text = F.regexp_replace(text, r"(?m)^[^\w\n]*all rights reserved[^\w\n]*$", "")
     text = F.regexp_replace(text, r"\bhttps?://(?:www\.)?", "")
     text = F.regexp_replace(text, r"\bv(?:ersion)? ?(?=\d)", "version ")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     text = F.regexp_replace(text, r" *\n *", "\n")
-    return F.btrim(text, F.lit(" \n"))
+    return F.regexp_replace(F.btrim(text, F.lit(" \n")), HEADING, "")
 
 
 def evened(text: Column) -> Column:
     """Give a normalised text on one line its standard spellings."""
     for written, standard in EQUIVALENT.items():
         text = F.regexp_replace(text, rf"\b{written}\b", standard)
-    return text
+    text = F.regexp_replace(text, ADDRESS, "")
+    text = F.regexp_replace(text, r"\b\d (?=redistributions |neither the name )", "")  # some copies have bullets
+    return F.regexp_replace(text, r"(?<=\bneither the name of ).{1,100}?(?= nor the names of )", "the copyright owner")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The licences the library knows: license_id and text."""
     full = json.loads(resources.files(__package__).joinpath("licenses.json").read_text("utf-8"))
-    rows = [(name, text) for name, text in full.items()]
+    rows = [(name, text) for name, texts in full.items() for text in texts]
+    # Some copies leave out the advice on use that follows the terms, or a part of it.
+    end = "END OF TERMS AND CONDITIONS"
+    for mark in ("Copyright [yyyy]", end):
+        rows += [(name, text[: text.index(mark)]) for name, text in rows if mark in text]
+    rows += [(name, text[: text.index(end) + len(end)]) for name, text in rows if end in text]
     rows += [(spdx, phrase.format(name)) for spdx, names in NAMES.items() for name in names for phrase in PHRASES]
     return spark.createDataFrame(rows, "license_id string, text string")
 
@@ -126,7 +153,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     through Spark's driver, which picks the words that spare most texts their
     digest.
     """
-    one_line = F.translate(normalised(F.col("text")), "\n", " ")
+    one_line = F.regexp_replace(normalised(F.col("text")), r"\n+", " ")
     known = known.select("license_id", evened(one_line).alias("text")).groupBy("text")
     known = known.agg(F.min("license_id").alias("license_id"))
     texts = [r["text"] for r in known.select("text").collect()]
@@ -136,7 +163,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     def has_cue(text: Column) -> Column:
         return reduce(lambda a, b: a | b, (F.contains(text, F.lit(c)) for c in cues(texts)), F.lit(False))
 
-    whole = F.translate("clean", "\n", " ")
+    whole = F.regexp_replace("clean", r"\n+", " ")
     paragraphs = F.transform(F.split("clean", r"\n\n+"), lambda p: F.translate(p, "\n", " "))
     lines = F.split("clean", r"\n+")
     parts = F.array_union(F.array_union(F.array(whole), paragraphs), lines)

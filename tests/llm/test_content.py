@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -32,6 +33,26 @@ def test_licences_are_found_whatever_their_form(spark, make_docs):
     assert licenses.scan_licenses(make_docs([]), known).count() == 0
 
 
+def test_licence_files_are_found_as_published(spark, make_docs):
+    known = licenses.known_licenses(spark)
+    full = [(r["license_id"], r["text"]) for r in known.where("length(text) > 400").orderBy("license_id", "text").collect()]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= {i for i, t in full if len(t) > 5000}
+    heads = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "BSD-3-Clause": "BSD 3-Clause License"}
+    rows, expected = [], {}
+    for name, text in full:
+        for width in (50, 65, 72, 73, 78, 79, 80):
+            if len(text) < 5000:  # made-up holders
+                text = "\n\n".join(textwrap.fill(p, width) for p in text.split("\n\n"))
+                head = heads.get(name, "License") + "\n\nCopyright (c) 2020, Some One\nCopyright Another One\nAll rights reserved.\n\n"
+            else:
+                head = ""
+                text = text.replace("\n\n", "\n" * (1 + width % 3))
+            expected[len(rows)] = name
+            rows.append((len(rows), head + text))
+    found = licenses.scan_licenses(make_docs(rows), known).collect()
+    assert {r["doc_id"]: r["license_id"] for r in found} == expected
+
+
 PAGE = (
     "<!DOCTYPE html><html><head><title>Not this</title><style>p{{}}</style></head><body><nav><ul><li><a href='/'>Menu</a>"
     "</ul></nav><!-- no --><div class=\"ad\">Buy</div><article><h1>Head {0} &amp; more</h1><p><b>Bold <br>text<p>Next\n  "
