@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"\w+")
 TOKEN_SQL = r"[\p{L}\p{N}_]+"
+PASSAGE = 100  # tokens within which a repeated word adds nothing
 
 
 @dataclass(frozen=True)
@@ -67,13 +68,19 @@ def segments(at: np.ndarray, gain: np.ndarray, other: float) -> list[float]:
 
 
 def evidence(text: str, model: Model) -> tuple[float, int]:
-    """How far the passages of a text exceed chance, and how many do."""
+    """How far the passages of a text exceed chance, and how many do.
+
+    A word speaks once in a passage, however often it repeats there, and
+    again further on: after ``PASSAGE`` tokens, or later if it takes the tokens
+    between longer to outweigh it, so that no single word adds up.
+    """
     tokens = TOKEN.findall(text.lower())
-    weights, seen = model.weights, set()
+    weights = model.weights
+    silent: dict[str, float] = {}  # where a word may speak again
     found = []
     for i, t in enumerate(tokens):
-        if t in weights and t not in seen:  # a word speaks once, however often it repeats
-            seen.add(t)
+        if t in weights and i >= silent.get(t, 0):
+            silent[t] = i + max(PASSAGE, abs(weights[t] / model.other))
             found.append((i, weights[t]))
     if not found:
         return 0.0, 0

@@ -118,6 +118,18 @@ def test_segments_match_their_definition():
         assert found == pytest.approx(_best_runs(weights))
 
 
+def test_every_toxic_passage_of_a_long_text_is_found():
+    # Made-up words stand in for insults.
+    insults = [f"zork{i}" for i in range(8)]
+    model = toxicity.Model(dict.fromkeys(insults, 2.0), -0.05, 1.0, 0.05, 1.0, 0.0)
+    calm = ["calm"] * 1000
+    single = [w for insult in insults for w in (insult, *calm)]
+    assert toxicity.evidence(" ".join(single), model) == (0.0, 0)
+    assert toxicity.evidence(" ".join(single + insults + calm), model)[1] == 1
+    assert toxicity.evidence(" ".join(single + insults + calm + insults), model)[1] == 2
+    assert toxicity.evidence(" ".join((["zork1"] + ["calm"] * 20) * 500), model) == (0.0, 0)
+
+
 def test_toxicity_is_learned_and_holds_on_unseen_texts(spark):
     # Made-up words; three of them stand in for insults.
     chance = random.Random(4)
