@@ -1,23 +1,20 @@
 """Extract the main text of web pages with a template deduced for each host.
 
-Pages of one host come from one template.  Its tags show in the data: tags
-that belong together occur equally often on each page, so they share an
-occurrence vector across the host's pages.  Tags with equal vectors form a
-class; classes found on most pages, nested by the position of their tags, make
-the template.  What stands between the template's tags are slots, and the
-slots of menus, notices, adverts and the like are told from the article's.
-
-A vector as long as a host has pages would not fit anywhere, so vectors are
-compared by counts and random sums over pages, which Spark adds up piecewise.
+Pages of one host come from one template, so what most of them share is the
+template's: its sections, and texts such as menus and notices.  The article
+stands in the sections that the template names so.  Where it names none, it is
+the text that differs from page to page, without the sections named as menus,
+comments, adverts and the like.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
-from zlib import crc32
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -37,8 +34,9 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
+LEAST_PAGES = 3  # a text on fewer pages of a host is not its template's
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SECTIONS = frozenset("article aside body details dialog div footer form header main menu nav section".split())
+SECTIONS = frozenset("article aside body details dialog div dl footer form header main menu nav ol section ul".split())
 BOILERPLATE_TAGS = frozenset("aside button dialog footer form head header menu nav".split())
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|"
@@ -84,56 +82,76 @@ def _host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1)), F.lit(""))
 
 
+def _blocks(parts: Iterable[tuple[str, tuple[str, ...], str]]) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks of text outside of boilerplate sections, each with its path."""
+    kept: dict[tuple[str, ...], bool] = {}
+    blocks: list[tuple[tuple[str, ...], str]] = []
+    line: list[str] = []
+    at: tuple[str, ...] = ()
+    for kind, path, text in chain(parts, [("block", (), "")]):
+        if kind == "text":
+            if path not in kept:
+                kept[path] = not _is_boilerplate(path)
+            if kept[path]:
+                line.append(text)
+                at = path
+        elif kind == "open" and text == "br":
+            line.append(" ")
+        elif kind == "block" and line:
+            if clean := " ".join(unescape("".join(line)).split()):
+                blocks.append((at, clean))
+            line = []
+    return blocks
+
+
+def _digest(text: str) -> str:
+    return "=" + blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """One row per host: the section paths of its template that hold the article.
+    """One row per host: the template's section paths that hold the article, and the digests of its texts.
 
-    ``pages`` has host, page (a number that tells pages apart) and html.
+    ``pages`` has host and html.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows: Counter = Counter()
-            for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
-                tokens = Counter("\t".join((*path, name)) for kind, path, name in _parts(html) if kind == "open")
-                tokens[""] = 1  # stands for the page itself
-                one, two = crc32(b"%d" % page) & 0xFFFFF, crc32(b"-%d" % page) & 0xFFFFF
-                for token, n in tokens.items():
-                    rows[host, token, "pages"] += 1
-                    rows[host, token, "times"] += n
-                    rows[host, token, "one"] += n * one
-                    rows[host, token, "two"] += n * two
-            keys = [(host, token) for host, token, what in rows if what == "pages"]
-            yield pd.DataFrame(
-                [(*k, *(rows[*k, what] for what in ("pages", "times", "one", "two"))) for k in keys],
-                columns=["host", "token", "pages", "times", "one", "two"],
-            )
-
-    vector = ["pages", "times", "one", "two"]
-    tokens = pages.mapInPandas(count, "host string, token string, pages long, times long, one long, two long")
-    tokens = tokens.groupBy("host", "token").agg(*(F.sum(c).alias(c) for c in vector))
+            for host, html in zip(batch["host"], batch["html"]):
+                parts = list(_parts(html))
+                tokens = {"\t".join((*path, name)) for kind, path, name in parts if kind == "open"}
+                tokens |= {_digest(text) for _, text in _blocks(parts)}
+                tokens.add("")  # stands for the page itself
+                rows.update((host, token) for token in tokens)
+            yield pd.DataFrame([(*k, n) for k, n in rows.items()], columns=["host", "token", "pages"])
+
+    tokens = pages.mapInPandas(count, "host string, token string, pages long")
+    tokens = tokens.groupBy("host", "token").agg(F.sum("pages").alias("pages"))
     size = tokens.where("token = ''").select("host", F.col("pages").alias("all_pages"))
-    classes = (
+    is_text = F.startswith(F.col("token"), F.lit("="))
+    template = (
         tokens.where("token != ''")
         .join(size, "host")
-        .where("2 * pages >= all_pages")
-        .groupBy("host", *vector)
-        .agg(F.collect_list("token").alias("tokens"))
+        .where((F.expr("2 * pages >= all_pages")) & (~is_text | (F.col("pages") >= LEAST_PAGES)))
         .groupBy("host")
-        .agg(F.collect_list("tokens").alias("classes"))
+        .agg(
+            F.collect_list(F.when(~is_text, F.col("token"))).alias("tags"),
+            F.collect_list(F.when(is_text, F.col("token"))).alias("texts"),
+        )
     )
-    return classes.select("host", F.pandas_udf(_article_slots, "array<string>")("classes").alias("slots"))
+    return template.select("host", F.pandas_udf(_article_slots, "array<string>")("tags").alias("slots"), "texts")
 
 
-def _article_slots(classes: pd.Series) -> pd.Series:
+def _article_slots(tags: pd.Series) -> pd.Series:
     """The paths of the template's article sections; none if the template names no such section."""
 
-    def slots(host: list[list[str]]) -> list[str]:
-        paths = {t.rpartition("\t")[0] for tokens in host for t in tokens}
+    def slots(host: list[str]) -> list[str]:
+        paths = {t.rpartition("\t")[0] for t in host}
         named = [p for p in paths if p and _is_article(p.split("\t")[-1]) and not _is_boilerplate(p.split("\t"))]
         # Of nested article sections the outermost is the slot.
         return sorted(p for p in named if not any(p.startswith(q + "\t") for q in named))
 
-    return classes.map(slots)
+    return tags.map(slots)
 
 
 def _is_article(section: str) -> bool:
@@ -149,36 +167,17 @@ def _is_boilerplate(path: tuple[str, ...] | list[str]) -> bool:
     return False
 
 
-def article_text(html: str, slots: list[str]) -> str:
+def article_text(html: str, slots: list[str], repeated: set[str]) -> str:
     """The text in a page's article slots, one line per block.
 
-    A page that has none of the host's slots gives all text that is not in a
-    boilerplate section.
+    A page that has none of the host's slots gives all text that is neither in
+    a boilerplate section nor ``repeated`` by the template; if the template
+    has all its text, it keeps it.
     """
-    kept: dict[tuple[str, ...], bool] = {}
-    inside: dict[tuple[str, ...], bool] = {}
-    blocks: list[tuple[bool, str]] = []
-    line: list[str] = []
-    in_slot = False
-    for kind, path, text in _parts(html):
-        if kind == "text":
-            if path not in kept:
-                kept[path] = not _is_boilerplate(path)
-                whole = "\t".join(path) + "\t"
-                inside[path] = any(whole.startswith(slot + "\t") for slot in slots)
-            if kept[path]:
-                line.append(text)
-                in_slot = inside[path]
-        elif kind == "open" and text == "br":
-            line.append(" ")
-        elif kind == "block" and line:
-            blocks.append((in_slot, "".join(line)))
-            line = []
-    blocks.append((in_slot, "".join(line)))
-    if any(slot and text.strip() for slot, text in blocks):
-        blocks = [b for b in blocks if b[0]]
-    lines = (" ".join(unescape(text).split()) for _, text in blocks)
-    return "\n".join(t for t in lines if t)
+    blocks = _blocks(_parts(html))
+    in_slot = [text for path, text in blocks if any(("\t".join(path) + "\t").startswith(slot + "\t") for slot in slots)]
+    own = in_slot or [text for _, text in blocks if _digest(text) not in repeated]
+    return "\n".join(own or [text for _, text in blocks])
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -195,12 +194,12 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
         _host(F.col(url)).alias("host"),
         F.coalesce(F.col(html), F.lit("")).alias("html"),
     )
-    templates = deduce_templates(rows.select("host", F.xxhash64("page_id", "html").alias("page"), "html"))
+    templates = deduce_templates(rows.select("host", "html"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            slots = batch["slots"].map(lambda s: [] if s is None else list(s))
-            batch["text"] = [article_text(h, s) for h, s in zip(batch["html"], slots)]
+            slots, texts = (batch[c].map(lambda s: [] if s is None else list(s)) for c in ("slots", "texts"))
+            batch["text"] = [article_text(h, s, set(t)) for h, s, t in zip(batch["html"], slots, texts)]
             batch["n_chars"] = batch["text"].str.len().astype("int64")
             yield batch[["page_id", "url", "text", "n_chars"]]
 

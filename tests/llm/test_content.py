@@ -73,6 +73,18 @@ def test_articles_without_their_surroundings(spark):
     assert extract_articles(pages.limit(0)).count() == 0
 
 
+def test_template_texts_are_dropped_where_nothing_names_the_article(spark):
+    page = (
+        "<body><div><div>Home</div><div>About us</div></div><div><h1>Head {0}</h1><p>Text {0}</p></div>"
+        "<p class=x>Closed on Mondays</p><ol class='comments'><li>Comment {0}</li></ol></body>"
+    )
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(6)]
+    rows += [(i, "http://b.example/", "<p>Same") for i in range(6, 10)] + [(i, "http://c.example/", "<p>Few") for i in (10, 11)]
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {i: f"Head {i}\nText {i}" for i in range(6)} | dict.fromkeys(range(6, 10), "Same") | {10: "Few", 11: "Few"}
+    assert {r["page_id"]: r["text"] for r in found} == expected
+
+
 def test_neighbours_match_brute_force(spark):
     chance = np.random.default_rng(3)
     points = np.concatenate([chance.normal(size=(900, 12)), np.repeat(chance.normal(size=(1, 12)), 100, axis=0)])
