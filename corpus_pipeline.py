@@ -23,8 +23,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the model of the labelled ones does not call toxic."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, data_dir))
+    """Documents that the model of the labelled ones does not call toxic; all if the labels tell no texts apart."""
+    model = queries.toxicity_model(spark, data_dir)
+    if not model.weights:
+        return docs
+    scored = toxicity.score(docs, model)
     return _without(docs, scored.where("score >= 0.5"))
 
 

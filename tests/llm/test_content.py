@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revsight.llm import licenses, neighbours, toxicity
 from revsight.llm.extraction import extract_articles
 
@@ -169,3 +170,10 @@ def test_without_labels_every_text_scores_alike(spark, make_docs):
     empty = spark.createDataFrame([], "text string, toxic int")
     scores = toxicity.score(make_docs([(1, "a"), (2, None)]), toxicity.fit(empty)).collect()
     assert {r["score"] for r in scores} == {0.5}
+
+
+def test_without_labels_no_document_is_dropped(spark, make_docs, tmp_path):
+    docs = make_docs([(1, "a"), (2, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 2
