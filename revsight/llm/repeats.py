@@ -1,17 +1,12 @@
-"""Remove byte strings that the corpus holds already, by prefix doubling.
+"""Remove byte strings that the corpus holds already, found by fingerprints.
 
-A position's rank stands for the string that begins there.  Ranks of short
-strings are joined in pairs at a growing offset into ranks of longer ones, and
-only positions whose rank still repeats go on, until the strings are as long
-as the threshold.
-
-Ranking every position would move many times the corpus.  So the first round
-ranks few: of the short strings inside each threshold-long window, the one
-with the smallest hash.  Equal windows pick the same one, hence a window whose
+Comparing the string at every position would move many times the corpus.  So
+each threshold-long window is known by one of its short strings, the one with
+the smallest hash.  Equal windows pick the same one, hence a window whose
 pick repeats nowhere is unique.  Neighbouring windows with one pick form a
 segment; equal segments settle all their windows at once.  Only where segments
 share a pick but differ, as at the edges of copied passages, are single
-windows ranked, by the pair of ranks of their two halves.
+windows compared, by a hash of the hashes of their two halves.
 """
 
 from __future__ import annotations
@@ -136,7 +131,7 @@ class Block:
         return np.concatenate([text, open_text[later]]), np.concatenate([offset, open_offset[later]]), left
 
     def _halves(self, text: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        """The ranks of both halves of each window."""
+        """The hashes of both halves of each window."""
         half = self.length // 2
         ranks = np.zeros((2, len(text)), dtype=np.uint64)
         for low, high in b.slices(self.texts):
