@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.llm import exact_copies as copies
-from revsight.llm import extraction, licenses, mixing, near_copies, neighbours, packing, repeats, toxicity
+from revsight.llm import (
+    extraction,
+    filter_audit,
+    hard_negatives,
+    licenses,
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    repeats,
+    top_products,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +84,19 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies.join_near_copies(table(spark, data_dir, "documents"))
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    return top_products.search(top_products.build_lists(vectors), vectors.where("vec_id % 50 = 0"))
+
+
+def mine_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector, for each of its five best positives."""
+    return hard_negatives.mine(hard_negatives.build_buckets(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
