@@ -205,16 +205,19 @@ def active_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse(spark, data_dir).active_rules
 
 
-def enter_run(spark: SparkSession, root: str, run_id: str, status: str) -> None:
-    """Enter an event of a run in ``governance/run_events``; a repeated one replaces the first."""
-    event = spark.createDataFrame([(f"{run_id}-{status}", run_id, status)],
-                                  "event_id string, evaluation_run_id string, status string")
+def enter_run(spark: SparkSession, root: str, run_id: str, status: str, rows: int | None = None) -> None:
+    """Enter an event of a run in ``governance/run_events``; a repeated one replaces the first.
+
+    ``rows`` counts the evaluations that a finished run stored.
+    """
+    event = spark.createDataFrame([(f"{run_id}-{status}", run_id, status, rows)],
+                                  "event_id string, evaluation_run_id string, status string, rows bigint")
     store.append_history(event.withColumn("entered_at", F.current_timestamp()), f"{root}/governance/run_events",
                          "event_id", f"{run_id}-{status}")
 
 
-def store_evaluations(lh: ReviewLakehouse, root: str) -> DataFrame:
-    """Store the run's evaluations, one per review and active rule; a retry of the run replaces them."""
+def store_evaluations(lh: ReviewLakehouse, root: str) -> tuple[DataFrame, int]:
+    """Store the run's evaluations, one per review and active rule, and count them; a retry of the run replaces them."""
     run_id = lh.ctx.evaluation_run_id
     rules.require_one_feature_execution(lh.features)
     history = store.append_history(lh.evaluations, f"{root}/silver/rule_evaluations", "evaluation_run_id", run_id)
@@ -222,7 +225,7 @@ def store_evaluations(lh: ReviewLakehouse, root: str) -> DataFrame:
     rows, expected = run.count(), lh.silver_review.count() * len(lh.resolved_rules)
     if rows != expected:
         raise store.ReconciliationError(f"run {run_id}: {rows} evaluations, expected {expected}")
-    return run
+    return run, rows
 
 
 def rule_evaluations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -235,11 +238,11 @@ def rule_evaluations(spark: SparkSession, data_dir: str, root: str | None = None
     root = root or store.warehouse_root(spark)
     enter_run(spark, root, lh.ctx.evaluation_run_id, "RUNNING")
     try:
-        run = store_evaluations(lh, root)
+        run, rows = store_evaluations(lh, root)
     except Exception:
         enter_run(spark, root, lh.ctx.evaluation_run_id, "FAILED")
         raise
-    enter_run(spark, root, lh.ctx.evaluation_run_id, "SUCCESS")
+    enter_run(spark, root, lh.ctx.evaluation_run_id, "SUCCESS", rows)
     return run
 
 
@@ -265,7 +268,7 @@ def gated_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
     def evaluation() -> int:
         versions = lh.active_rules.withColumn("evaluation_run_id", F.lit(run_id))
         store.append_history(versions, f"{root}/governance/run_rule_versions", "evaluation_run_id", run_id)
-        return store_evaluations(lh, root).count()
+        return store_evaluations(lh, root)[1]
 
     def merged_risk() -> int:
         # The key starts with the run, so merging touches the run's own partition only.
