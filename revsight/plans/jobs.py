@@ -8,13 +8,15 @@ extracts) write under a fresh folder of the shared checkpoint location
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.context import DEFAULT_CONTEXT, RunContext
+from revsight.functions.columns import record_checksum
 from revsight.operators import (
     acceptance,
     anomaly,
@@ -32,8 +34,8 @@ from revsight.operators import (
 )
 from revsight.plans.lakehouse import ReviewLakehouse
 from revsight.sources import export, sample, store
-from revsight.sources.feeds import FEEDS
-from revsight.sources.landing import CORRUPT_COLUMN, EmptyInputError
+from revsight.sources.feeds import FEEDS, RECORD_SCHEMAS, source_columns, table_path
+from revsight.sources.landing import CORRUPT_COLUMN, EmptyInputError, read_landing, require_lines
 
 EVALUATION_COLUMNS = {
     "evaluation_id": "string", "review_id": "string", "rule_id": "string", "rule_version_id": "string",
@@ -95,6 +97,29 @@ def bronze_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_bronze(spark, data_dir, "checkin").table
 
 
+def land_raw_files(spark: SparkSession, folders: dict[str, str], root: str,
+                   file_name: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Land the raw JSON-lines files of the feeds as typed tables under ``root``, which other jobs take as their data folder.
+
+    ``folders`` names the folder of each feed's files by entity.  Returns one
+    row per feed and file: its lines, those that are malformed, and the
+    distinct rows among the others.  A file without lines is an error.
+    """
+    reports = []
+    for entity, folder in folders.items():
+        landed = read_landing(spark, folder, RECORD_SCHEMAS[entity], file_name)
+        table = store.write_snapshot(landed, table_path(root, FEEDS[entity].name))
+        require_lines(spark, folder, table, file_name)
+        fields = [c for c in source_columns(table) if c != CORRUPT_COLUMN]
+        malformed = F.col(CORRUPT_COLUMN).isNotNull()
+        reports.append(table.groupBy(F.lit(entity).alias("feed"), "landing_file").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(malformed).alias("malformed_lines"),
+            F.count_distinct(F.when(~malformed, record_checksum(fields))).alias("distinct_rows"),
+        ))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def bronze_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lh = lakehouse(spark, data_dir)
     return bronze.ingest_audit({

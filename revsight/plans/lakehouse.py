@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from revsight.context import DEFAULT_CONTEXT, RunContext
 from revsight.operators import anomaly, conform, features, forest, marts, quality, risk, rules
 from revsight.sources.feeds import FEEDS, read_table
-from revsight.sources.landing import replay_landing_history, stamp_lineage
+from revsight.sources.landing import column_first_seen, replay_landing_history, stamp_lineage
 from revsight.sources.store import write_snapshot
 
 SILVER_TABLES = ("silver_review", "silver_business", "silver_member", "silver_tip", "silver_checkin_event")
@@ -110,8 +110,10 @@ class ReviewLakehouse:
         feed = self.table(FEEDS["review"].name)
         landed = F.unix_micros(F.col("landed_at").cast("timestamp"))
         latest = feed.agg(F.max(landed)).first()[0]
+        first_seen = column_first_seen(feed)
         feed = feed.filter(landed <= F.lit(latest) - days * 86_400_000_000)
-        bronze = write_snapshot(replay_landing_history(feed, "review", self.ctx), f"{root}/bronze/bronze_review")
+        replayed = replay_landing_history(feed, "review", self.ctx, first_seen=first_seen)
+        bronze = write_snapshot(replayed, f"{root}/bronze/bronze_review")
         earlier = ReviewLakehouse(self.spark, self.data_dir, self.ctx, bronze, root)
         earlier.__dict__.update(silver_business=self.silver_business, silver_member=self.silver_member)
         return earlier

@@ -28,6 +28,28 @@ FEEDS = {
     "checkin": Feed("checkin_feed", "checkin", "bronze_checkin", None),
 }
 
+_WEEK = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+# The fields of each feed's records, as raw files carry them.
+RECORD_SCHEMAS = {
+    "business": (
+        "business_id string, name string, address string, city string, state string, postal_code string, "
+        "latitude double, longitude double, stars double, review_count bigint, is_open bigint, categories string, "
+        "attributes struct<price_range: string, wifi: string, accepts_cards: string>, "
+        f"hours struct<{', '.join(f'{day}: string' for day in _WEEK)}>"
+    ),
+    "member": (
+        "user_id string, name string, member_since string, review_count bigint, useful bigint, funny bigint, "
+        "cool bigint, fans bigint, average_stars double, elite string, friends string"
+    ),
+    "review": (
+        "review_id string, user_id string, business_id string, stars double, useful bigint, funny bigint, cool bigint, "
+        "text string, date string, client_lang string"
+    ),
+    "tip": "user_id string, business_id string, text string, date string, compliment_count bigint",
+    "checkin": "business_id string, date string",
+}
+
 # Columns of a feed table that describe the landing, not the record.
 LANDING_COLUMNS = ("landing_file", "landed_at")
 

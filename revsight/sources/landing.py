@@ -8,9 +8,10 @@ sorted by name and NULLs kept, so column order never changes it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from revsight.context import RunContext
 from revsight.functions.columns import record_checksum, schema_hash
@@ -36,21 +37,43 @@ class EmptyInputError(ValueError):
     """Raised when a feed that must have rows is empty."""
 
 
-def read_landing(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read (gzipped) JSON-lines landing files, keeping malformed lines.
+def read_landing(spark: SparkSession, folder: str, schema: str, file_name: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Read landing files of JSON lines, gzipped or not, as typed rows: one per line that is not blank.
 
-    A line that does not parse is kept with its text in ``corrupt_record`` and
-    every other field NULL.  Without a schema the reader infers one.
+    A line that is not one complete JSON object keeps its text in
+    ``corrupt_record``; all its other fields are NULL.  A field that a line or
+    a whole file lacks reads NULL, and so does a value of another type.
+    ``landing_file`` is the file's path, or what ``file_name`` makes of it, and
+    ``landed_at`` the time it was last written.
     """
-    reader = (
-        spark.read.option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
-    if schema is not None:
-        if CORRUPT_COLUMN not in schema.fieldNames():
-            schema = StructType(list(schema.fields)).add(CORRUPT_COLUMN, "string")
-        reader = reader.schema(schema)
-    return reader.json(path).withColumn("landing_file", F.col("_metadata.file_path"))
+    lines = lines.where(F.col("line").rlike(r"\S"))
+    # A line is complete if it and a mark that it can't hold make a list of these two.
+    mark = F.sha2("line", 256)
+    listed = F.from_json(F.concat(F.lit("["), "line", F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    whole = F.coalesce((F.size(listed) == 2) & (F.get(listed, 1) == mark) & F.col("line").rlike(r"^\s*\{"), F.lit(False))
+    return lines.withColumn("whole", whole).select(
+        F.from_json(F.when(F.col("whole"), F.col("line")), schema, STRICT_JSON).alias("record"),
+        F.when(~F.col("whole"), F.col("line")).alias(CORRUPT_COLUMN),
+        (file_name or (lambda path: path))(F.col("path")).alias("landing_file"),
+        "landed_at",
+    ).select("record.*", CORRUPT_COLUMN, "landing_file", "landed_at")
+
+
+STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
+
+def require_lines(spark: SparkSession, folder: str, landed: DataFrame, file_name: Callable[[Column], Column] | None = None) -> None:
+    """Raise if a file under ``folder`` gave no row of ``landed``, naming it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)  # reads no contents
+    files = files.select((file_name or (lambda path: path))(F.col("path")).alias("landing_file"))
+    empty = files.join(landed.select("landing_file").distinct(), "landing_file", "left_anti").first()
+    if empty:
+        raise EmptyInputError(f"{empty['landing_file']} has no lines")
 
 
 def lineage_columns(entity: str, ctx: RunContext, schema_digest: Column, checksum: Column,
@@ -108,16 +131,19 @@ def columns_present(first_seen: dict[str, int | None], at: int | None) -> list[s
     return [c for c, seen in first_seen.items() if seen is None or at is None or seen <= at]
 
 
-def replay_landing_history(feed: DataFrame, entity: str, ctx: RunContext,
-                           order_col: str = "landed_at") -> DataFrame:
+def replay_landing_history(feed: DataFrame, entity: str, ctx: RunContext, order_col: str = "landed_at",
+                           first_seen: dict[str, int | None] | None = None) -> DataFrame:
     """Land a whole archive of files in one batch, as file-by-file landing would.
 
+    Of a part of an archive, give what ``column_first_seen`` says of the whole,
+    so that its rows get the same checksums as there.
+
     A column that starts arriving partway through the history was absent from
     the schema of earlier files: it reads NULL there and is left out of those
     rows' checksum and schema hash.  A column exists in every file landed at
     or after the first one in which it carries a value.
     """
-    first_seen = column_first_seen(feed, order_col)
+    first_seen = first_seen or column_first_seen(feed, order_col)
     src = list(first_seen)
     instants = sorted({v for v in first_seen.values() if v is not None})
     at = F.unix_micros(F.col(order_col).cast("timestamp"))

@@ -1,14 +1,14 @@
 """Append landing files to a bronze table, each file exactly once.
 
-A file-source stream with ``trigger(availableNow=True)`` drains whatever is
-new and stops; its checkpoint remembers the files already taken, so a
-restart or a rerun with no new file adds nothing.
+The stream carries the names of new files, and each micro-batch reads the
+files it names.  ``trigger(availableNow=True)`` drains whatever is new and
+stops; the checkpoint remembers the files already taken, so a restart or a
+rerun with no new file adds nothing, and no drain looks at old files again.
 
-A file-source stream's schema is fixed when it starts.  Before each drain
-the schema of the whole landing folder is merged, so a column that appears
-in later files widens the stream and earlier rows read NULL.  Each file's
-checksum and schema hash still cover only the columns present in that
-file, so re-landing a record gives the same checksum.
+Files are read with their own columns, so a column that appears in later
+files widens the bronze table and earlier rows read NULL.  The columns of
+every file are kept beside the table in ``<target>_files``.  A file's checksums
+and schema hash cover only its own columns, whatever other files bring.
 
 Each micro-batch is written to its own ``_batch=<id>`` folder with
 overwrite, so a batch that is retried after a failure replaces its own
@@ -17,7 +17,9 @@ output instead of duplicating it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +30,8 @@ from revsight.functions.columns import record_checksum, schema_hash
 from revsight.sources.landing import lineage_columns
 
 BATCH_COLUMN = "_batch"
-
-
-def merged_landing_schema(spark: SparkSession, landing_dir: str, fmt: str = "parquet") -> StructType:
-    """The union of all landing files' columns (additive evolution)."""
-    return spark.read.format(fmt).option("mergeSchema", "true").load(landing_dir).schema
-
-
-def evolve_schema(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Additive schema evolution: new columns are appended and old rows read NULL."""
-    return history.unionByName(batch, allowMissingColumns=True)
+FILES = "path string, modificationTime timestamp, length bigint, content binary"
+LANDED_FILES = "landing_file string, columns array<string>, schema_hash string"
 
 
 def ingest_incremental(spark: SparkSession, landing_dir: str, target: str, checkpoint: str, entity: str,
@@ -48,34 +42,31 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, target: str, check
     ``source_file`` maps the file path to the recorded ``_source_file``
     (default: the path itself).
     """
-    schema = merged_landing_schema(spark, landing_dir, fmt)
-    stream = (spark.readStream.format(fmt).schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .load(landing_dir)
-              .withColumn("_path", F.col("_metadata.file_path")))
     to_name = source_file or (lambda c: c)
-    cols = [f.name for f in schema.fields]
+    names = (spark.readStream.format("binaryFile").schema(FILES)
+             .option("maxFilesPerTrigger", max_files_per_trigger)
+             .load(landing_dir)
+             .select("path"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = [r[0] for r in batch.select("_path").distinct().collect()]
-        if not paths:
+        by_schema = defaultdict(list)
+        for (path,) in batch.collect():  # at most max_files_per_trigger names
+            by_schema[spark.read.format(fmt).load(path).schema.json()].append(path)
+        parts, landed = [], []
+        for paths in by_schema.values():
+            rows = spark.read.format(fmt).load(paths)
+            digest, present = schema_hash(rows.schema), rows.columns
+            parts.append(rows.select(*present, *lineage_columns(
+                entity, ctx, F.lit(digest), record_checksum(present), to_name(F.col("_metadata.file_path")))))
+            landed += [(path, present, digest) for path in paths]
+        if not parts:
             return
-        digest, checksum = F.lit(None).cast("string"), F.lit(None).cast("string")
-        # Group the batch's files by their own schema: one checksum variant each.
-        variants: dict[str, tuple[StructType, list[str]]] = {}
-        for p in paths:
-            file_schema = spark.read.format(fmt).load(p).schema
-            variants.setdefault(file_schema.json(), (file_schema, []))[1].append(p)
-        for file_schema, members in variants.values():
-            present = [f.name for f in file_schema.fields]
-            hit = F.col("_path").isin(members)
-            digest = F.when(hit, F.lit(schema_hash(file_schema))).otherwise(digest)
-            checksum = F.when(hit, record_checksum(present)).otherwise(checksum)
-        out = batch.select(*[F.col(c) for c in cols],
-                           *lineage_columns(entity, ctx, digest, checksum, to_name(F.col("_path"))))
-        out.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
-
-    query = (stream.writeStream.foreachBatch(write_batch)
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        rows.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+        files = spark.createDataFrame(landed, LANDED_FILES).withColumn("landing_file", to_name(F.col("landing_file")))
+        files.coalesce(1).write.mode("overwrite").parquet(f"{target}_files/{BATCH_COLUMN}={batch_id}")
+
+    query = (names.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -84,5 +75,15 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, target: str, check
 
 
 def read_bronze_stream(spark: SparkSession, target: str) -> DataFrame:
-    """The stored stream table, widened to every column any batch wrote."""
-    return spark.read.option("mergeSchema", "true").parquet(target).drop(BATCH_COLUMN)
+    """The stored stream table, widened to every column any file brought.
+
+    The columns come from the list of landed files, in the order in which they
+    first appeared, so no data file is opened to find them.
+    """
+    files = spark.read.schema(f"{LANDED_FILES}, {BATCH_COLUMN} bigint").parquet(f"{target}_files")
+    newest = files.groupBy("schema_hash").agg(F.min(BATCH_COLUMN).alias(BATCH_COLUMN)).orderBy(BATCH_COLUMN).collect()
+    batches = [spark.read.parquet(f"{target}/{BATCH_COLUMN}={row[BATCH_COLUMN]}").schema for row in newest]
+    fields = {field.name: field for schema in batches for field in schema}
+    lineage = [name for name in fields if name.startswith("_")]
+    ordered = [fields[name] for name in fields if name not in lineage] + [fields[name] for name in lineage]
+    return spark.read.schema(StructType(ordered)).parquet(target)
