@@ -1,10 +1,10 @@
 """Text signals: a balanced sample, sentiment and topic labels, and mismatches
 between a review's stars and the sentiment of its text.
 
-The default scorer is a word lexicon written in built-in array functions, so
-it runs inside the JVM.  A caller may instead pass a batch scorer (a pandas
-function from a Series of texts to a DataFrame with ``sentiment`` and
-``topic``); it runs as an Arrow-batched pandas UDF.
+Sentiments come from a model of the whole corpus (``text_model``); topics from
+keywords.  A caller may instead pass a batch scorer (a pandas function from a
+Series of texts to a DataFrame with ``sentiment`` and ``topic``); it runs as an
+Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -17,12 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from revsight.functions.columns import pct
+from revsight.operators.text_model import rating_text_conflicts
 
-# Sentiment lexicon: English words read as positive or negative.
-POSITIVE_WORDS = ("amazing", "best", "cozy", "delicious", "excellent", "fresh", "friendly", "great", "helpful",
-                  "lovely", "perfect", "recommend", "tasty", "good", "nice", "wonderful")
-NEGATIVE_WORDS = ("awful", "bland", "cold", "dirty", "disappointing", "noisy", "overpriced", "rude", "slow",
-                  "stale", "terrible", "bad", "worst", "horrible")
 # Topic keywords, in the order ties are broken; "other" is used when none match.
 TOPIC_WORDS = {
     "food": ("food", "dinner", "lunch", "breakfast", "menu", "dessert", "pizza", "burger", "sandwich", "soup",
@@ -60,40 +56,37 @@ def _hits(tokens: Column, words: tuple[str, ...]) -> Column:
     return F.size(F.filter(tokens, lambda w: F.array_contains(vocab, w)))
 
 
-def lexicon_labels(text: str = "review_text") -> Column:
-    """struct(sentiment, topic) from word counts."""
+def topic(text: str = "review_text") -> Column:
+    """The topic whose keywords a text names most often; "other" if it names none."""
     tokens = _tokens(text)
-    pos, neg = _hits(tokens, POSITIVE_WORDS), _hits(tokens, NEGATIVE_WORDS)
-    sentiment = (F.when(F.col(text).isNull() | (F.trim(F.col(text)) == ""), F.lit(None))
-                 .when(pos > neg, "positive").when(neg > pos, "negative")
-                 .when(pos > 0, "mixed").otherwise("neutral"))
     counts = F.array(*[F.struct((-_hits(tokens, words)).alias("neg_hits"), F.lit(i).alias("idx"),
                                 F.lit(name).alias("topic")) for i, (name, words) in enumerate(TOPIC_WORDS.items())])
     best = F.element_at(F.array_sort(counts), 1)
-    topic = F.when(best["neg_hits"] < 0, best["topic"]).otherwise(F.lit("other"))
-    return F.struct(sentiment.alias("sentiment"), topic.alias("topic"))
-
-
-def label_text(sample: DataFrame, scorer: Callable[[pd.Series], pd.DataFrame] | None = None,
-               scorer_name: str = "custom", text: str = "review_text") -> DataFrame:
-    """Add sentiment, topic and the name of the scorer that produced them."""
-    if scorer is None:
-        labels, source = lexicon_labels(text), "lexicon"
-    else:
-        @F.pandas_udf(LABEL_SCHEMA)
-        def batch(texts: pd.Series) -> pd.DataFrame:
-            return scorer(texts)[["sentiment", "topic"]]
-        labels, source = batch(F.col(text)), scorer_name
-    return sample.withColumn("_labels", labels).select(
+    return F.when(best["neg_hits"] < 0, best["topic"]).otherwise(F.lit("other"))
+
+
+def label_text(sample: DataFrame, scores: DataFrame, text: str = "review_text") -> DataFrame:
+    """Add the score and sentiment of each sampled review's text, its topic and what produced them."""
+    told = scores.select("review_id", "text_score", "sentiment")
+    return sample.join(told, "review_id", "left").withColumns(
+        {"topic": topic(text), "label_source": F.lit("text_model")})
+
+
+def label_text_with(sample: DataFrame, scorer: Callable[[pd.Series], pd.DataFrame], scorer_name: str,
+                    text: str = "review_text") -> DataFrame:
+    """Add the sentiment (POSITIVE, NEGATIVE or NEUTRAL) and topic that another scorer gives."""
+    @F.pandas_udf(LABEL_SCHEMA)
+    def batch(texts: pd.Series) -> pd.DataFrame:
+        return scorer(texts)[["sentiment", "topic"]]
+
+    return sample.withColumn("_labels", batch(F.col(text))).select(
         "*", F.col("_labels.sentiment").alias("sentiment"), F.col("_labels.topic").alias("topic"),
-        F.lit(source).alias("label_source")).drop("_labels")
+        F.lit(scorer_name).alias("label_source")).drop("_labels")
 
 
 def sentiment_mismatch(labelled: DataFrame) -> DataFrame:
     """True for >= 4 stars with negative text or <= 2 stars with positive text; else false."""
-    s = F.col("sentiment")
-    flag = ((F.col("stars") >= 4) & (s == "negative")) | ((F.col("stars") <= 2) & (s == "positive"))
-    return labelled.withColumn("sentiment_mismatch", F.coalesce(flag, F.lit(False)))
+    return rating_text_conflicts(labelled).withColumnRenamed("conflict", "sentiment_mismatch")
 
 
 def missed_by_rules(flagged: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ extracts) write under a fresh folder of the shared checkpoint location
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -30,6 +31,7 @@ from revsight.operators import (
     reports,
     risk,
     rules,
+    text_model,
     text_signals,
 )
 from revsight.plans.lakehouse import ReviewLakehouse
@@ -803,7 +805,22 @@ def balanced_text_sample(spark: SparkSession, data_dir: str, n: int = 250) -> Da
 
 
 def text_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_signals.label_text(balanced_text_sample(spark, data_dir))
+    return text_signals.label_text(balanced_text_sample(spark, data_dir), lakehouse(spark, data_dir).text_scores)
+
+
+def rating_text_conflicts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every valid review's text score, and whether its stars contradict it.
+
+    The model's parameters and its quality on held-out reviews are stored as
+    the run's row of ``governance/text_model_runs``.
+    """
+    lh = lakehouse(spark, data_dir)
+    run_id = lh.ctx.evaluation_run_id
+    run = text_model.held_out_quality(lh.text_scores).select(
+        F.lit(run_id).alias("evaluation_run_id"), F.lit(json.dumps(text_model.PARAMETERS)).alias("parameters"), "*")
+    root = root or store.warehouse_root(spark)
+    store.append_history(run, f"{root}/governance/text_model_runs", "evaluation_run_id", run_id)
+    return text_model.rating_text_conflicts(lh.text_scores)
 
 
 def sentiment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.context import DEFAULT_CONTEXT, RunContext
-from revsight.operators import anomaly, conform, features, forest, marts, quality, risk, rules
+from revsight.operators import anomaly, conform, features, forest, marts, quality, risk, rules, text_model
 from revsight.sources.feeds import FEEDS, read_table
 from revsight.sources.landing import column_first_seen, replay_landing_history, stamp_lineage
 from revsight.sources.store import write_snapshot
@@ -54,7 +54,7 @@ RUN_FIELDS = ("evaluation_run_id", "evaluated_at", "published_at")
 SHARED_STAGES = (
     "bronze_business", "bronze_member", "bronze_tip", "bronze_checkin", "bronze_review", "bronze_tables",
     "silver_business", "silver_member", "review_candidates", "silver_review", "review_quarantine", "silver_tip",
-    "silver_checkin_event", "silver_tables", "narrow_reviews", "features", "anomaly_matrix", "_isolation_scores",
+    "silver_checkin_event", "silver_tables", "narrow_reviews", "features", "text_scores", "anomaly_matrix", "_isolation_scores",
 )
 
 
@@ -217,6 +217,11 @@ class ReviewLakehouse:
                                         narrow=self.narrow_reviews)
         return self.stored("silver", "review_features", built)
 
+    @cached_property
+    def text_scores(self) -> DataFrame:
+        """How positive each valid review's text is, by models of the other reviews."""
+        return self.stored("silver", "text_scores", text_model.score_texts(self.silver_review))
+
     @cached_property
     def risk_rules(self) -> DataFrame:
         return self.table("risk_rules")

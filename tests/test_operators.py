@@ -424,24 +424,18 @@ def test_centroid_distances_and_cluster_thresholds_match_numpy(spark):
 
 # -- text labels ---------------------------------------------------------------------------
 
-def _brute_labels(text):
+def _brute_topic(text):
     import regex
 
     from revsight.operators import text_signals as ts
 
-    if text is None or not text.strip():
-        return None, "other"
-    tokens = [w for w in regex.split(r"[^\p{L}]+", text.lower()) if w]
-    pos = sum(w in ts.POSITIVE_WORDS for w in tokens)
-    neg = sum(w in ts.NEGATIVE_WORDS for w in tokens)
-    sentiment = "positive" if pos > neg else "negative" if neg > pos else "mixed" if pos else "neutral"
+    tokens = [w for w in regex.split(r"[^\p{L}]+", (text or "").lower()) if w]
     hits = [(sum(w in words for w in tokens), name) for name, words in ts.TOPIC_WORDS.items()]
     best = max(h for h, _ in hits)
-    topic = next(name for h, name in hits if h == best) if best > 0 else "other"
-    return sentiment, topic
+    return next(name for h, name in hits if h == best) if best > 0 else "other"
 
 
-def test_lexicon_labels_and_mismatches_match_brute_force(spark):
+def test_topics_and_mismatches_match_brute_force(spark):
     from revsight.operators import text_signals as ts
 
     # Made-up review texts, including empty, blank, NULL, accents and punctuation runs.
@@ -457,15 +451,25 @@ def test_lexicon_labels_and_mismatches_match_brute_force(spark):
         ("t9", 4.0, "menu menu service service price"),
     ]
     df = spark.createDataFrame(rows, "review_id string, stars double, review_text string")
-    out = {r["review_id"]: r for r in ts.sentiment_mismatch(ts.label_text(df)).collect()}
-    for rid, stars, text in rows:
-        sentiment, topic = _brute_labels(text)
-        assert out[rid]["sentiment"] == sentiment, rid
-        assert out[rid]["topic"] == topic, rid
-        want = stars is not None and sentiment is not None and (
-            (stars >= 4 and sentiment == "negative") or (stars <= 2 and sentiment == "positive"))
-        assert out[rid]["sentiment_mismatch"] == want, rid
-        assert out[rid]["label_source"] == "lexicon"
+    told = {"t1": (0.1, "NEGATIVE"), "t2": (0.9, "POSITIVE"), "t4": (0.9, "POSITIVE"), "t8": (0.5, "NEUTRAL")}
+    scores = spark.createDataFrame([(k, *v) for k, v in told.items()], "review_id string, text_score double, sentiment string")
+    out = {r["review_id"]: r for r in ts.sentiment_mismatch(ts.label_text(df, scores)).collect()}
+    for rid, _, text in rows:
+        assert out[rid]["topic"] == _brute_topic(text), rid
+        assert (out[rid]["text_score"], out[rid]["sentiment"]) == told.get(rid, (None, None)), rid
+        assert out[rid]["sentiment_mismatch"] == (rid in ("t1", "t2")), rid
+
+
+def test_a_given_scorer_labels_texts(spark):
+    from revsight.operators import text_signals as ts
+
+    def by_length(texts):
+        return pd.DataFrame({"sentiment": ["POSITIVE" if len(t) > 3 else "NEGATIVE" for t in texts], "topic": "food"})
+
+    df = spark.createDataFrame([("a", 1.0, "long text"), ("b", 5.0, "no")], "review_id string, stars double, review_text string")
+    out = ts.sentiment_mismatch(ts.label_text_with(df, by_length, "length")).collect()
+    assert [(r["sentiment"], r["label_source"], r["sentiment_mismatch"]) for r in out] == [
+        ("POSITIVE", "length", True), ("NEGATIVE", "length", True)]
 
 
 # -- quality scoring -------------------------------------------------------------------------
