@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,71 +46,104 @@ class Limits:
 class WordEncoder:
     """Token ids of texts, with each distinct word encoded once.
 
-    Right for tokenizers that lower-case and never join characters across
-    white space, nor letters with punctuation: the ids of a text are then
-    those of its words, one after the other.  Ids are
-    returned as little-endian unsigned 32-bit bytes.
+    Right for tokenizers that compose characters, lower-case one by one, never
+    join characters across white space, nor letters with other characters, and
+    mark the end of each run of letters: the ids of a text are then those of
+    its words, one after the other.  Special tokens are recognised as the
+    tokenizer itself does.  Ids are returned as little-endian unsigned 32-bit
+    bytes.
 
     Remembers up to ``words_kept`` words in each of two generations; others
     are encoded again when they come back.
     """
 
     def __init__(self, path: str, words_kept: int = WORDS_KEPT) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
+        self.tokenizer.normalizer = normalizers.Sequence([])  # texts come normalised
+        self.tokenizer.encode_special_tokens = True  # what is left of their strings is ordinary text
         self.words_kept = words_kept
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        special = {str(token): i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        # Words are in lower case, so keys in upper case are free.
+        self.special_ids = {token.upper(): np.asarray([i], dtype="<u4").tobytes() for token, i in special.items()}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.mark = np.zeros_like(self.ends)
+        self.mark[self.tokenizer.encode(MARK, add_special_tokens=False).ids] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_plain(t).split(" ") for t in texts]
-        words = {w for words in split for w in words}
+        split = pc.split_pattern(pa.array(map(self._plain, texts), pa.large_string()), " ")
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
         if len(self.known) + len(words) > self.words_kept:
             self.known, self.older = {}, self.known
         new = []
-        for word in words.difference(self.known):
-            if word in self.older:
-                self.known[word] = self.older[word]
-            else:
-                new.append(word)
-        for at in range(0, len(new), 4096):  # the tokenizer's own results take much more room than the ids
-            self._learn(new[at : at + 4096])
-        known = self.known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        for word in words:
+            if word not in self.known:
+                if word in self.older:
+                    self.known[word] = self.older[word]
+                else:
+                    new.append(word)
+        self._learn(new)
+        ids = pa.array(map(self.known.__getitem__, words), pa.large_binary()).take(coded.indices)
+        _, starts, data = ids.buffers()
+        starts = np.frombuffer(starts, "i8")[split.offsets.to_numpy()].tolist()
+        return [data[start:end].to_pybytes() if start < end else b"" for start, end in zip(starts, starts[1:])]
+
+    def _plain(self, text: str) -> str:
+        """The normalised text, in which single spaces part the words."""
+        if "<" not in text or not self.special:
+            return _plain(text)
+        parts = self.special.split(text)
+        return " ".join(part.upper() if i % 2 else _plain(part) for i, part in enumerate(parts))
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, many in one text with a mark after each."""
-        alone = [w for w in words if MARK in w or len(self.mark) != 1]
-        words = [w for w in words if MARK not in w] if len(self.mark) == 1 else []
-        lists = [words[i : i + 256] for i in range(0, len(words), 256)]
-        encode = self.tokenizer.encode_batch_fast
-        for part, found in zip(lists, encode([f" {MARK} ".join([*part, ""]) for part in lists], add_special_tokens=False)):
-            ids = np.asarray(found.ids, dtype="<u4")
-            ends = np.flatnonzero(ids == self.mark[0])
-            data, start = ids.tobytes(), 0
-            for word, end in zip(part, (4 * ends).tolist(), strict=True):
-                self.known[word] = data[start:end]
-                start = end + 4
-        for word, found in zip(alone, encode(alone, add_special_tokens=False)):
-            self.known[word] = np.asarray(found.ids, dtype="<u4").tobytes()
+        """Encode new words, many in one text."""
+        self._learn_joined([w for w in words if w.isalpha()], " ", self.ends, 4)
+        others = []
+        for word in (w for w in words if not w.isalpha()):
+            if word in self.special_ids:
+                self.known[word] = self.special_ids[word]
+            elif MARK in word:
+                self.known[word] = self._ids(word).tobytes()
+            else:
+                others.append(word)
+        self._learn_joined(others, f" {MARK} ", self.mark, 0)
+
+    def _learn_joined(self, words: list[str], between: str, ends: np.ndarray, kept: int) -> None:
+        """Encode words with ``between`` after each.  An id in ``ends`` closes a word; ``kept`` of its bytes belong to it."""
+        for at in range(0, len(words), 256):
+            part = words[at : at + 256]
+            ids = self._ids(between.join([*part, ""]))
+            data, closed = ids.tobytes(), 4 * np.flatnonzero(ends[ids])
+            starts = [0, *(closed + 4).tolist()]
+            self.known.update(zip(part, [data[a:b] for a, b in zip(starts, (closed + kept).tolist())], strict=True))
 
+    def _ids(self, text: str) -> np.ndarray:
+        # One text at a time, as batches would start threads that compete with other tasks.
+        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
-MARK = "\x01"
 
-# A comma or stop that is not alone behind a word.  It starts with what is rare, as looking back is slow.
-_CLOSING = re.compile(r"[,.]\s(?<=[^\w\s]..|_..)", re.DOTALL)
+MARK = "\x01"  # encoded alone, as a single id
+WORD_END = "</w>"
+
+# A comma or stop behind a character that is no letter or number, with which it forms one run.
+# It starts with what is rare, as looking back is slow.
+_CLOSING = re.compile(r"[,.]\s(?<=[^\w\s]..|[\x1c-\x1f_]..)", re.DOTALL)
 
 
 def _plain(text: str) -> str:
-    """The text with fewer distinct words and the same ids.
+    """The normalised text, with fewer distinct words and the same ids.
 
     The tokenizer lower-cases, and parts a comma or stop from the word before.
     """
-    if "Σ" not in text and "<|" not in text:  # whose lower case depends on their place; special tokens
-        text = text.lower()
+    text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # lower() alone looks at a sigma's place
     text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ") + " "
     if not _CLOSING.search(text):
         text = text.replace(", ", " , ").replace(". ", " . ")
@@ -231,19 +266,27 @@ def pack(
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_path, words_kept)
         packer = Packer(limits, TaskContext.get().partitionId() << 32)
-        for batch in batches:
-            for at in range(0, batch.num_rows, limits.waiting):  # texts leave Arrow a window at a time
-                part = batch.slice(at, limits.waiting)
-                texts = encoder.encode(part.column("text").to_pylist())
-                prompts = encoder.encode(part.column("prompt").to_pylist())
-                keys = part.column("key").to_pylist()
-                packer.add([(k, p + t + end, len(p) // 4) for k, p, t in zip(keys, prompts, texts)])
+        for part in (part for batch in batches for part in _parts(batch)):
+            texts = encoder.encode(part["text"].to_pylist())
+            prompts = encoder.encode(part["prompt"].to_pylist())
+            examples = [(k, p + t + end, len(p) // 4) for k, p, t in zip(part["key"].to_pylist(), prompts, texts)]
+            for at in range(0, len(examples), limits.waiting):
+                packer.add(examples[at : at + limits.waiting])
                 yield _batch(packer.pack(limits.waiting))
         yield _batch(packer.pack(0))
 
     return docs.select(*columns).mapInArrow(rows, PIECES)
 
 
+def _parts(batch: pa.RecordBatch, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts of each part take about ``size`` bytes; a longer text is a part of its own."""
+    lengths = pc.add(pc.binary_length(batch["text"]), pc.binary_length(batch["prompt"])).to_numpy()
+    part = np.cumsum(lengths, dtype="i8") // size
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def _batch(pieces: Iterator[tuple]) -> pa.RecordBatch:
     names = [c.split()[0] for c in PIECES.split(", ")]
     columns = list(zip(*pieces)) or [()] * len(names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -47,6 +48,30 @@ def test_every_id_is_packed_once_within_all_limits(make_docs, odd_rows, tokenize
         assert total == limits.tokens or total & (total - 1) == 0
 
 
+def test_words_encoded_apart_give_the_tokenizers_ids(tokenizer_path):
+    """Made-up texts of characters that tokenizers treat in their own ways, and of pieces of special tokens."""
+    from tokenizers import Tokenizer
+
+    chance = random.Random(2)
+    pieces = [*"abAB zé ÉßΣσςİıJ\u030c\u0301\u0307.,.,  !?'\"_-\n\t\r\x01\x1c\x85\xa0\u2028½²7٣Ⅷ漢😀ﬁ#%$"]
+    pieces += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "'s", "'LL", ", ", ". "]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 60))) for _ in range(4000)]
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_path), packing.WordEncoder(tokenizer_path, words_kept=3000)
+    for at in range(0, len(texts), 500):
+        part = texts[at : at + 500]
+        expected = tokenizer.encode_batch(part, add_special_tokens=False)
+        for text, ids, encoding in zip(part, encoder.encode(part), expected):
+            assert np.frombuffer(ids, "<u4").tolist() == encoding.ids, text
+
+
+def test_null_keys_repeated_rows_and_empty_tables(make_docs, tokenizer_path):
+    docs = make_docs([(1, "One, two."), (1, "One, two."), (None, "ΣΑΣ"), (None, None)])
+    pieces = packing.pack(docs, tokenizer_path, 2).groupBy("doc_id").agg(F.sum("length"), F.count("*")).collect()
+    tokens = {None: 6 + 1 + 1, 1: 2 * 5}
+    assert {r[0]: r[1] for r in pieces} == tokens
+    assert packing.pack(make_docs([]), tokenizer_path, 2).count() == 0
+
+
 def test_prompts_bear_no_loss(spark, tokenizer_path):
     docs = spark.createDataFrame([(1, "one two three", "four five"), (2, None, "six"), (3, "x", None)], "doc_id long, text string, prompt string")
     pieces = packing.pack(docs, tokenizer_path, 2, prompt="prompt").groupBy("doc_id").agg(F.sum("loss_tokens"))
