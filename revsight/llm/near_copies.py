@@ -220,42 +220,41 @@ def join_near_copies(
             describe, "doc_id long, n_shingles long, digest binary, shingles binary, rare array<long>"
         )
     )
-    classes = _classes(described, percent)
-    return (
-        described.select("doc_id", "n_shingles", "digest")
-        .join(classes, "digest", "left")
-        .select(
-            b.id_or_null("doc_id"),
-            "n_shingles",
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-        )
-        .withColumn("component_id", b.id_or_null("component_id"))
-    )
+    found = _joined(described, percent)
+    return found.select(b.id_or_null("doc_id"), "n_shingles", b.id_or_null("component_id"))
 
 
-def _classes(described: DataFrame, percent: int) -> DataFrame:
-    """The component of each set of shingles that may have near copies: (digest, component_id)."""
-    candidates = described.where("shingles is not null")
-    classes = stored(candidates.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-    points = candidates.join(classes.select(F.col("first_id").alias("doc_id"), F.col("digest").alias("of")), "doc_id")
-    points = stored(points.where("digest = of").select("doc_id", "shingles", "rare").dropDuplicates(["doc_id"]))
-
-    sharing = points.select("doc_id", F.explode("rare").alias("shingle"))
-    heads = sharing.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = sharing.join(heads, "shingle").where("doc_id != head").select("doc_id", "head").distinct()
-    places = components(near, "doc_id", "head")
-    links = components(_verified(points, places, percent), "one", "other")
-    return (
-        classes.join(links, F.col("first_id") == F.col("node"), "left")
-        .select("digest", F.coalesce("component", "first_id").alias("component_id"))
-    )
+def _joined(described: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``described`` with the smallest id that each can reach."""
+    # Equal sets are one point, which gets a number here and keeps it in the stored table.
+    points = described.where("shingles is not null").dropDuplicates(["digest"])
+    points = stored(points.select(F.monotonically_increasing_id().alias("point"), "digest", "shingles", "rare"))
+
+    sharing = points.select("point", F.explode("rare").alias("shingle"))
+    heads = sharing.groupBy("shingle").agg(F.min("point").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    near = sharing.join(heads, "shingle").where("point != head").select("point", "head").distinct()
+    places = components(near, "point", "head")
+
+    rows = stored(described.select("doc_id", "n_shingles", "digest").join(points.select("digest", "point"), "digest", "left"))
+    with_id = rows.where((F.col("doc_id") != b.NO_ID) & F.col("point").isNotNull())
+    several = with_id.groupBy("doc_id").agg(F.min("point").alias("one"), F.max("point").alias("last")).where("one != last")
+    same_id = with_id.join(several, "doc_id").select("one", F.col("point").alias("other"))
+    links = components(_verified(points, places, percent).unionByName(same_id), "one", "other")
+
+    linked = stored(rows.join(links, F.col("point") == F.col("node"), "left").withColumn("component", F.coalesce("component", "point")))
+    first = linked.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    found = linked.join(first, "component", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    # A row without near copies reaches what other rows of its id reach.
+    shared = found.where(F.col("doc_id") != b.NO_ID).groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count(F.lit(1)).alias("n"))
+    found = found.join(shared.where("n > 1").drop("n"), "doc_id", "left")
+    return found.withColumn("component_id", F.least("component_id", "least"))
 
 
 def _verified(points: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """Links (one, other) that connect all similar points of each neighbourhood."""
     sizes = places.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TREE_ROWS).alias("parts"))
     tasks = -(-places.count() // TREE_ROWS) * 4 + 1
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    part = F.pmod(F.xxhash64("point"), F.col("parts"))
     # A neighbourhood of several parts is compared once for every two of them.
     other = F.explode(
         F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
@@ -263,13 +262,13 @@ def _verified(points: DataFrame, places: DataFrame, percent: int) -> DataFrame:
         )
     )
     rows = (
-        points.select("doc_id", "shingles")
-        .join(places, F.col("doc_id") == F.col("node"))
+        points.select("point", "shingles")
+        .join(places, F.col("point") == F.col("node"))
         .join(sizes, "component")
         .withColumn("part", part)
-        .select("doc_id", "shingles", "component", "part", "parts", other.alias("other"))
+        .select("point", "shingles", "component", "part", "parts", other.alias("other"))
         .select(
-            "doc_id",
+            "point",
             "shingles",
             F.struct("component", F.least("part", "other"), F.greatest("part", "other")).alias("place"),
             "parts",
@@ -281,7 +280,7 @@ def _verified(points: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, group in rows.groupby("place"):
-            ids = group["doc_id"].to_numpy()
+            ids = group["point"].to_numpy()
             sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
             found += [(ids[i], ids[j]) for i, j in _links(sets, percent)]
         return pd.DataFrame(found, columns=["one", "other"], dtype="int64")

@@ -63,6 +63,16 @@ def test_near_copies_with_a_null_id(make_docs, odd_rows, small_blocks):
     assert len(found) == len(odd_rows)
 
 
+def test_rows_that_share_an_id_share_its_links(make_docs):
+    one, two, alone = ([f"{name}{i}" for i in range(60)] for name in "abc")
+    rows = [(5, one), (5, two), (5, alone), (2, [*one, "end"]), (3, [*two, "end"]), (4, ["other", "words"]), (None, [*two, "ends"])]
+    found = join_near_copies(make_docs([(i, " ".join(words)) for i, words in rows])).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(5, None), (2, None), (3, None), (4, 4), (None, None)}
+    found = join_near_copies(make_docs([(i, " ".join(words)) for i, words in rows if i])).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(5, 2), (2, 2), (3, 2), (4, 4)}
+    assert len(found) == 6
+
+
 def test_large_neighbourhood_is_compared_in_parts(make_docs, monkeypatch):
     from revsight.llm import near_copies
 
