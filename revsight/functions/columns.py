@@ -51,6 +51,12 @@ def pct(numerator, denominator, places: int) -> Column:
     return F.round(F.try_divide(col_of(numerator) * F.lit(100.0), col_of(denominator)), places)
 
 
+def exact_mean(c, places: int) -> Column:
+    """The mean rounded half-up: values of a few places are summed as decimals, so a mean
+    that lands on a half is not pushed down by binary rounding."""
+    return F.round(F.avg(col_of(c).cast("decimal(20,10)")), places).cast("double")
+
+
 def ratio(numerator, denominator) -> Column:
     return F.try_divide(col_of(numerator).cast("double"), col_of(denominator).cast("double"))
 

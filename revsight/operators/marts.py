@@ -6,10 +6,10 @@ run.  Surrogate keys are SHA-256 of the natural key (NULL stays NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revsight.functions.columns import null_spreading_key, pct, sha256_hex
+from revsight.functions.columns import exact_mean, null_spreading_key, pct, sha256_hex
 from revsight.operators.rules import NO_SIGNAL, NOT_EVALUABLE, SIGNAL, evaluate_rules
 
 PENDING = "PENDING_REVIEW"
@@ -127,9 +127,8 @@ def investigation_queue(mart: DataFrame, features: DataFrame | None) -> DataFram
 
 
 def exact_mean_score(c: str = "weighted_risk_score", places: int = 4) -> Column:
-    """Mean of 4-place scores, rounded half-up exactly: the scores are summed as decimals,
-    so a mean that lands on a half is not pushed down by binary rounding."""
-    return F.round(F.avg(F.col(c).cast("decimal(18,4)")), places).cast("double")
+    """Mean of 4-place scores, rounded half-up exactly."""
+    return exact_mean(c, places)
 
 
 def kpi_block(rate_places: int) -> list[Column]:
@@ -206,5 +205,27 @@ def platform_rating_trend(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy("month").agg(
         F.sum("reviews").cast("bigint").alias("total_reviews"),
         F.count(F.lit(1)).alias("businesses"),
-        F.round(F.avg("avg_stars"), 2).alias("mean_of_business_means"),
+        exact_mean("avg_stars", 2).alias("mean_of_business_means"),
     )
+
+
+def business_rating_history(reviews: DataFrame) -> DataFrame:
+    """Each business's displayed rating as dated versions: the mean of its reviews so far, to half a star.
+
+    A period lasts as long as the rating stays, and the last one is open.
+    """
+    day = F.to_date("review_ts")
+    millionths = F.round(F.col("stars") * 1_000_000).cast("long")  # whole numbers, so that halves round up exactly
+    days = reviews.groupBy("business_id", day.alias("day")).agg(
+        F.sum(millionths).alias("stars"), F.count(F.lit(1)).alias("reviews"))
+    by_day = Window.partitionBy("business_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumns({"total": F.sum("stars").over(so_far), "n": F.sum("reviews").over(so_far)})
+    days = days.withColumn("displayed_rating", F.expr("(4 * total + 1000000 * n) div (2000000 * n)") / 2)
+    begins = ~F.col("displayed_rating").eqNullSafe(F.lag("displayed_rating").over(by_day))
+    days = days.withColumn("begins", begins.cast("int"))
+    periods = days.withColumn("period", F.sum("begins").over(so_far)).groupBy("business_id", "period").agg(
+        F.min("day").alias("valid_from"), F.first("displayed_rating").alias("displayed_rating"), F.sum("reviews").alias("reviews"))
+    following = F.lead("valid_from").over(Window.partitionBy("business_id").orderBy("valid_from"))
+    return periods.withColumn("valid_to", F.date_sub(following, 1)).select(
+        "business_id", "valid_from", "valid_to", "displayed_rating", "reviews", F.col("valid_to").isNull().alias("is_current"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revsight.functions.columns import blank, null_spreading_key, pct
+from revsight.functions.columns import blank, exact_mean, null_spreading_key, pct
 from revsight.operators.rules import run_status
 
 DIMENSIONS = ("completeness", "uniqueness", "validity", "consistency", "integrity", "timeliness")
@@ -192,7 +192,7 @@ def quality_scorecard(history: DataFrame) -> DataFrame:
         F.count_if(F.col("_status") == "PASS").alias("passed_rules"),
         F.count_if(F.col("_status") == "WARNING").alias("warning_rules"),
         F.count_if(F.col("_status") == "FAIL").alias("failed_rules"),
-        F.round(F.avg("pct"), 2).alias("mean_pct"),
+        exact_mean("pct", 2).alias("mean_pct"),
     ]
     by_dim = rows.groupBy("layer", "dimension").agg(F.first("execution_id").alias("execution_id"), *aggs)
     by_layer = rows.groupBy("layer").agg(F.first("execution_id").alias("execution_id"), *aggs).withColumn(

@@ -8,16 +8,12 @@ copies, have a part in its score.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsight.functions.columns import blank
+from revsight.operators.learning import area, held_out_scores
 from revsight.sources.store import kept
 
 POSITIVE, NEGATIVE, NEUTRAL = "POSITIVE", "NEGATIVE", "NEUTRAL"
@@ -45,27 +41,12 @@ def score_texts(reviews: DataFrame, parameters: dict = PARAMETERS) -> DataFrame:
     texts = reviews.select("review_id", "stars", words(F.coalesce("review_text", F.lit(""))).alias("words"),
                            blank("review_text").alias("blank"), kind(F.col("stars")).alias("kind"))
     texts = texts.withColumn("fold", F.pmod(F.xxhash64("words"), F.lit(folds)))
-    hashed = kept(HashingTF(numFeatures=parameters["word_buckets"], binary=True, inputCol="words", outputCol="features")
-                  .transform(texts).drop("words"), "text-features")
-    taught = hashed.where("kind is not null and not blank")
-    counts = {(row["fold"], row["kind"]): row["count"] for row in taught.groupBy("fold", "kind").count().collect()}
-
-    def scored(fold: int) -> DataFrame:
-        rows = hashed.where(F.col("fold") == fold)
-        size = [sum(n for (f, k), n in counts.items() if f != fold and k == kind_) for kind_ in (0.0, 1.0)]
-        if not all(size):
-            return rows.withColumn("text_score", F.lit(0.5))
-        # Both kinds weigh the same, so that a score of 0.5 speaks for neither.
-        weight = F.when(F.col("kind") == 1, sum(size) / size[1]).otherwise(sum(size) / size[0])
-        model = LogisticRegression(labelCol="kind", weightCol="weight", regParam=parameters["regularization"],
-                                   maxIter=parameters["iterations"], standardization=False)
-        model = model.fit(taught.where(F.col("fold") != fold).withColumn("weight", weight))
-        # Sums of many numbers differ in their last digits from run to run.
-        score = F.round(vector_to_array("probability")[1], 6)
-        return model.transform(rows).withColumn("text_score", score)
-
-    scores = reduce(DataFrame.unionByName, [scored(f).select("review_id", "stars", "blank", "text_score") for f in range(folds)])
-    score = F.when(~F.col("blank"), F.col("text_score"))
+    texts = texts.withColumn("kind", F.when(~F.col("blank"), F.col("kind")))
+    hashed = HashingTF(numFeatures=parameters["word_buckets"], binary=True, inputCol="words", outputCol="features")
+    hashed = kept(hashed.transform(texts).drop("words"), "text-features")
+    scores = held_out_scores(hashed, folds, regParam=parameters["regularization"], maxIter=parameters["iterations"],
+                             standardization=False)
+    score = F.when(~F.col("blank"), F.col("score"))
     return scores.select("review_id", "stars", score.alias("text_score"), sentiment(score).alias("sentiment"))
 
 
@@ -77,11 +58,7 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
     """How often, of a positive and a negative review, the positive one has the higher score (a tie counts half)."""
     taught = scores.withColumn("kind", kind(F.col("stars"))).where("kind is not null and text_score is not null")
     counts = taught.agg(F.count_if(F.col("kind") == 1).alias("positive_reviews"), F.count_if(F.col("kind") == 0).alias("negative_reviews"))
-    positive, negative = counts.first()
-    area = None
-    if positive and negative:
-        area = BinaryClassificationEvaluator(labelCol="kind", rawPredictionCol="text_score").evaluate(taught)
-    return counts.withColumn("held_out_area", F.lit(area).cast("double"))
+    return counts.withColumn("held_out_area", F.lit(area(taught, "text_score")).cast("double"))
 
 
 def rating_text_conflicts(scores: DataFrame) -> DataFrame:

@@ -22,11 +22,13 @@ from revsight.operators import (
     acceptance,
     anomaly,
     bronze,
+    communities,
     conform,
     features,
     governance,
     marts,
     monitoring,
+    outcomes,
     quality,
     reports,
     risk,
@@ -369,6 +371,48 @@ def author_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.author_rings(lakehouse(spark, data_dir).features)
 
 
+def friend_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = lakehouse(spark, data_dir)
+    return communities.friend_reviewers(lh.silver_review, lh.silver_member)
+
+
+def text_campaigns(spark: SparkSession, data_dir: str, run_words: int = 7, min_businesses: int = 3) -> DataFrame:
+    return communities.text_campaigns(lakehouse(spark, data_dir).silver_review, run_words, min_businesses)
+
+
+def outcome_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = lakehouse(spark, data_dir)
+    versions = [rule["rule_version_id"] for rule in lh.resolved_rules]
+    return outcomes.outcome_precision(lh.review_risk, lh.table("case_outcomes"), versions)
+
+
+def outcome_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = lakehouse(spark, data_dir)
+    return outcomes.outcome_training_set(lh.features, lh.narrow_reviews, lh.table("case_outcomes"))
+
+
+def outcome_ranking(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The open investigation queue in the order in which analysts are likely to confirm its cases.
+
+    The parameters and the quality on held-out cases are stored as the run's
+    row of ``governance/outcome_model_runs``.
+    """
+    lh = lakehouse(spark, data_dir)
+    rule_ids = [rule["rule_id"] for rule in lh.resolved_rules]
+    ranking = outcomes.outcome_ranking(lh.review_risk, lh.features, lh.table("case_outcomes"), rule_ids)
+    root = root or store.warehouse_root(spark)
+    ranking = store.write_snapshot(ranking, f"{root}/gold/outcome_ranking")
+    store_model_run(outcomes.ranking_quality(ranking), outcomes.RANKING, f"{root}/governance/outcome_model_runs", lh.ctx)
+    return ranking
+
+
+def store_model_run(quality_row: DataFrame, parameters: dict, path: str, ctx: RunContext) -> None:
+    """Store a learned model's parameters and held-out quality as the run's row; a repeated run replaces it."""
+    run = quality_row.select(F.lit(ctx.evaluation_run_id).alias("evaluation_run_id"),
+                             F.lit(json.dumps(parameters)).alias("parameters"), "*")
+    store.append_history(run, path, "evaluation_run_id", ctx.evaluation_run_id)
+
+
 def rule_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_activity(lakehouse(spark, data_dir).evaluations)
 
@@ -463,6 +507,12 @@ def business_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse(spark, data_dir).business_monthly_ratings
 
 
+def business_rating_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store and return the gold dimension of displayed ratings; without new reviews it stays the same."""
+    history = marts.business_rating_history(lakehouse(spark, data_dir).silver_review)
+    return store.write_snapshot(history, f"{root or store.warehouse_root(spark)}/gold/business_rating_history")
+
+
 def platform_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.platform_rating_trend(lakehouse(spark, data_dir).business_monthly_ratings)
 
@@ -815,11 +865,8 @@ def rating_text_conflicts(spark: SparkSession, data_dir: str, root: str | None =
     the run's row of ``governance/text_model_runs``.
     """
     lh = lakehouse(spark, data_dir)
-    run_id = lh.ctx.evaluation_run_id
-    run = text_model.held_out_quality(lh.text_scores).select(
-        F.lit(run_id).alias("evaluation_run_id"), F.lit(json.dumps(text_model.PARAMETERS)).alias("parameters"), "*")
     root = root or store.warehouse_root(spark)
-    store.append_history(run, f"{root}/governance/text_model_runs", "evaluation_run_id", run_id)
+    store_model_run(text_model.held_out_quality(lh.text_scores), text_model.PARAMETERS, f"{root}/governance/text_model_runs", lh.ctx)
     return text_model.rating_text_conflicts(lh.text_scores)
 
 

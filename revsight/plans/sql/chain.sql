@@ -331,4 +331,11 @@ LEFT JOIN (SELECT g2.evaluation_run_id, e.layer,
 LEFT JOIN (SELECT layer, arg_max(execution_id, (executed_at, execution_id)) AS execution_id, max(executed_at) AS executed_at
            FROM (SELECT layer, execution_id, min(executed_at) AS executed_at FROM dq_history GROUP BY ALL)
            GROUP BY layer) l ON l.layer = g.layer
+),
+-- The last decision on each review.
+final_outcome AS (
+    SELECT review_id, arg_max(upper(trim(outcome)), (decided_at, decision_id)) AS outcome, max(decided_at) AS decided_at
+    FROM case_outcomes
+    WHERE review_id IS NOT NULL AND decided_at IS NOT NULL AND upper(trim(outcome)) IN ('CONFIRMED', 'DISMISSED')
+    GROUP BY review_id
 )
