@@ -54,14 +54,15 @@ def _order_statistic(values: list[tuple[float, int]], below: int, rank: int) ->
 
 
 def exact_quantiles(df: DataFrame, columns: tuple[str, ...], qs: tuple[float, ...],
-                    accuracy: int = 100_000) -> dict[str, list[float | None]]:
+                    accuracy: int = 100_000, gathered: int = 10_000) -> dict[str, list[float | None]]:
     """Exact quantiles (linear interpolation between order statistics) of several columns.
 
     No task ever holds a whole column: an approximate pass brackets each
-    wanted order statistic within a narrow value range, a second pass counts
-    the rows below each bracket and gathers only the distinct values inside
-    the brackets with their counts (a heavily repeated value is one row), and
-    the order statistics are placed exactly from those.  A bracket that misses
+    wanted order statistic within a narrow value range, and brackets are
+    narrowed again until at most ``gathered`` rows are left in each.  Only the
+    distinct values inside the brackets reach Spark's driver, with their counts
+    (a heavily repeated value is one row), and the order statistics are placed
+    exactly from those.  A bracket that misses
     its order statistic falls back to Spark's exact ``percentile`` for that
     column.  NULLs are ignored.  Returns a handful of numbers per column.
     """
@@ -83,8 +84,25 @@ def exact_quantiles(df: DataFrame, columns: tuple[str, ...], qs: tuple[float, ..
         lo, hi = brackets[(i, j)]
         return F.col(columns[i]).between(F.lit(lo), F.lit(hi))
 
-    below = df.agg(*[F.count_if(F.col(columns[i]) < F.lit(brackets[(i, j)][0])).alias(f"b_{i}_{j}")
-                     for (i, j) in brackets]).first()
+    below: dict[tuple[int, int], int] = {}
+    while True:
+        counts = df.agg(*[count for i, j in brackets for count in (
+            F.count_if(F.col(columns[i]) < F.lit(brackets[(i, j)][0])).alias(f"b_{i}_{j}"),
+            F.count_if(inside(i, j)).alias(f"in_{i}_{j}"))]).first()
+        below = {(i, j): counts[f"b_{i}_{j}"] for i, j in brackets}
+        narrower = {}
+        for i, j in brackets:
+            rows = counts[f"in_{i}_{j}"]
+            if rows > gathered and brackets[(i, j)][0] < brackets[(i, j)][1]:
+                rank = (first[f"n_{i}"] - 1) * qs[j] - below[(i, j)]
+                ends = (math.floor(rank) / rows - margin, (math.ceil(rank) + 1) / rows + margin)
+                narrower[(i, j)] = F.percentile_approx(
+                    F.when(inside(i, j), F.col(columns[i])), [min(1.0, max(0.0, e)) for e in ends], accuracy)
+        found = df.agg(*[value.alias(f"a_{i}_{j}") for (i, j), value in narrower.items()]).first() if narrower else None
+        changed = {(i, j): tuple(found[f"a_{i}_{j}"]) for i, j in narrower}
+        if all(brackets[at] == ends for at, ends in changed.items()):
+            break
+        brackets |= changed
     tagged = df.select(F.explode(F.array(*[
         F.when(reduce(lambda a, b: a | b, [inside(i, j) for (k, j) in brackets if k == i]),
                F.struct(F.lit(i).alias("col"), F.col(columns[i]).cast("double").alias("value")))
@@ -108,8 +126,8 @@ def exact_quantiles(df: DataFrame, columns: tuple[str, ...], qs: tuple[float, ..
             window = [(v, k) for v, k in values if lo <= v <= hi]
             h = (n - 1) * q
             low_rank, high_rank = math.floor(h), math.ceil(h)
-            a = _order_statistic(window, below[f"b_{i}_{j}"], low_rank)
-            b = _order_statistic(window, below[f"b_{i}_{j}"], high_rank)
+            a = _order_statistic(window, below[(i, j)], low_rank)
+            b = _order_statistic(window, below[(i, j)], high_rank)
             if a is None or b is None:
                 result = list(df.agg(F.percentile(F.col(c), list(qs))).first()[0])
                 break

@@ -155,16 +155,13 @@ def flag_reference(df: DataFrame, key: str, parent_keys: DataFrame, flag: str,
 
 
 def flag_logical_duplicates(df: DataFrame) -> DataFrame:
-    """Hash of author, business and case-folded trimmed text; group size over all rows.
+    """Group size over all rows of each ``logical_hash``: author, business and case-folded trimmed text.
 
     Sizes come from an aggregate joined back on the hash, not a window, so a
     heavily copied text does not become one oversized task.
     """
-    hashed = df.withColumn(
-        "logical_hash", joined_hash("user_id", "business_id", F.lower(F.trim("review_text")))
-    )
-    sizes = hashed.groupBy("logical_hash").agg(F.count(F.lit(1)).alias("logical_group_size"))
-    return hashed.join(sizes, "logical_hash", "left").withColumn(
+    sizes = df.groupBy("logical_hash").agg(F.count(F.lit(1)).alias("logical_group_size"))
+    return df.join(sizes, "logical_hash", "left").withColumn(
         "is_logical_duplicate", F.col("logical_group_size") > 1
     )
 
@@ -175,19 +172,16 @@ def flag_key_duplicates(df: DataFrame) -> DataFrame:
     The kept copy has the smallest (checksum, file).  It is found by an
     aggregate per id (combined map-side) joined back on the id, not by a
     window, so an id copied a great many times never lands whole in one task.
-    Identical copies from one file tie on both; a row id breaks the tie.  The
-    row id must be stable across both uses of ``df``, so ``df`` must be a
-    projection of a file scan with no shuffle in between (row order within a
-    scan split is fixed, also when a task is retried).
+    Identical copies from one file tie on both; ``_row_id`` breaks the tie.
     """
-    rows = df.withColumn("_row_id", F.monotonically_increasing_id())
+    rows = df
     order = F.struct("_record_checksum", "_source_file", "_row_id")
     keepers = rows.filter(F.col("review_id").isNotNull()).groupBy(F.col("review_id").alias("_keep_id")).agg(
         F.min(order).alias("_keep"))
     joined = rows.withColumn("_id_key", null_spreading_key("review_id", "_record_checksum", "_source_file")).join(
         keepers, F.col("_id_key") == F.col("_keep_id"), "left")
     rank = F.when(F.col("review_id").isNull(), F.lit(None)).when(order == F.col("_keep"), 1).otherwise(2)
-    return joined.withColumn("_dup_rank", rank.cast("int")).drop("_row_id", "_id_key", "_keep_id", "_keep")
+    return joined.withColumn("_dup_rank", rank.cast("int")).drop("_id_key", "_keep_id", "_keep")
 
 
 def reject_reason():
@@ -205,13 +199,24 @@ def reject_reason():
 
 def review_candidates(bronze: DataFrame, businesses: DataFrame, members: DataFrame,
                       ctx: RunContext) -> DataFrame:
-    """Every bronze review, typed and flagged, with its rejection reason (NULL if valid)."""
-    # Key duplicates first: their row ids need the scan's own row order.
-    flagged = flag_key_duplicates(conform_review(bronze))
+    """Every bronze review, typed and flagged, with its rejection reason (NULL if valid).
+
+    Flags are decided on ids and hashes; the text passes through one join.
+    Rows are told apart by a row id, which must be the same each time they are
+    read, so ``bronze`` must be a file scan with no shuffle after it (row order
+    within a scan split is fixed, also when a task is retried).
+    """
+    rows = conform_review(bronze).withColumns({
+        "_row_id": F.monotonically_increasing_id(),
+        "logical_hash": joined_hash("user_id", "business_id", F.lower(F.trim("review_text"))),
+    })
+    flagged = flag_key_duplicates(rows.select(
+        "_row_id", "review_id", "user_id", "business_id", "logical_hash", "_record_checksum", "_source_file"))
     flagged = flag_reference(flagged, "business_id", businesses, "business_exists")
     flagged = flag_reference(flagged, "user_id", members, "user_in_sample")
-    flagged = flag_logical_duplicates(flagged)
-    return flagged.withColumn("reject_reason", reject_reason()).select(
+    flagged = flag_logical_duplicates(flagged).select(
+        "_row_id", "_dup_rank", "business_exists", "user_in_sample", "logical_group_size", "is_logical_duplicate")
+    return rows.join(flagged, "_row_id").withColumn("reject_reason", reject_reason()).select(
         "review_id",
         "user_id",
         "business_id",

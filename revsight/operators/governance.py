@@ -184,12 +184,7 @@ def audit_glossary(glossary: DataFrame, required_terms: tuple[str, ...] = (), mi
     return checks.unionByName(found)
 
 
-def glossary_from_dictionary(dictionary: DataFrame) -> DataFrame:
-    """A glossary view of the dictionary, one row per distinct entry as it stands.
-
-    Business names are terms and layers are domains.  A term's relations are
-    the quality rules that its entry cites, the only links the dictionary has.
-    """
-    return dictionary.filter(~blank("business_name")).select(
-        F.trim("business_name").alias("term"), F.col("layer").alias("domain"), "owner",
-        F.col("quality_rules").alias("related_terms"), "physical_name").distinct().drop("physical_name")
+def hand_kept_glossary(terms: DataFrame) -> DataFrame:
+    """The glossary's terms as ``audit_glossary`` takes them; an owner that is still a note with a pencil is none."""
+    owner = F.when(~F.startswith(F.trim("owner"), F.lit("\u270f")), F.col("owner"))
+    return terms.select("term", F.col("data_domain").alias("domain"), owner.alias("owner"), F.col("relations").alias("related_terms"))

@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revsight.functions.columns import blank, exact_mean, null_spreading_key, pct
 from revsight.operators.rules import run_status
@@ -302,15 +303,29 @@ def profile_summary(profile: DataFrame, worst: int = 15) -> tuple[DataFrame, Dat
     return per_table, least
 
 
+def _fingerprint(df: DataFrame) -> Column:
+    """128 bits that stand for a whole row.  Hashes pass over NULLs, so these count as values of their own."""
+    parts = []
+    for f in df.schema.fields:
+        value = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, StructType):
+            value = F.to_json(value, {"ignoreNullFields": "false"})
+        parts += [value, value.isNull()]
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+
+
 def profile_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: whole-row duplicates and duplicates over the key-like columns."""
+    """Per table: whole-row duplicates and duplicates over the key-like columns.
+
+    Rows are told apart by two 64-bit hashes, so no long text is shuffled.
+    """
     parts = []
     for name, df in tables.items():
         keys = [c for c in df.columns if c.endswith("_id")]
         key_struct = F.struct(*[F.col(c) for c in keys]) if keys else F.lit(0)
         parts.append(df.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("distinct_rows"),
+            F.count_distinct(_fingerprint(df)).alias("distinct_rows"),
             F.count_distinct(key_struct).alias("_key_distinct"),
         ).select(F.lit(name).alias("table_name"), "rows", "distinct_rows",
                  (F.col("rows") - F.col("distinct_rows")).alias("row_duplicates"),

@@ -36,7 +36,7 @@ from revsight.operators import (
     text_model,
     text_signals,
 )
-from revsight.plans.lakehouse import ReviewLakehouse
+from revsight.plans.lakehouse import GOLD_STAGES, ReviewLakehouse
 from revsight.sources import export, sample, store
 from revsight.sources.feeds import FEEDS, RECORD_SCHEMAS, source_columns, table_path
 from revsight.sources.landing import CORRUPT_COLUMN, EmptyInputError, read_landing, require_lines
@@ -300,13 +300,10 @@ def gated_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
         return store_evaluations(lh, root)[1]
 
     def merged_risk() -> int:
-        # The key starts with the run, so merging touches the run's own partition only.
-        history = store.append_history(lh.review_risk, f"{root}/silver/review_risk", "evaluation_run_id", run_id)
-        return history.filter(F.col("evaluation_run_id") == run_id).count()
+        return store_risk(lh, root).count()
 
     def gold() -> int:
-        stored = {name: store.write_snapshot(table, f"{root}/gold/{name}") for name, table in gold_tables(lh).items()}
-        return stored["investigation_queue"].count()
+        return store_gold(lh, root)["investigation_queue"].count()
 
     steps = {
         "bronze": lambda: lh.bronze_review.count(), "bronze_gate": lambda: gate("bronze"),
@@ -421,8 +418,14 @@ def publishable_run(spark: SparkSession, data_dir: str, run_id: str | None = Non
     return rules.publishable_run(lakehouse(spark, data_dir).run_ledger, run_id)
 
 
-def review_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lakehouse(spark, data_dir).review_risk
+def store_risk(lh: ReviewLakehouse, root: str, at=None) -> DataFrame:
+    """Merge the run's risk, with the features that speak for it, into the risk table and return the run's rows."""
+    return store.merge_run(lh.risk_with_evidence.drop("review_text"), f"{root}/silver/review_risk", "evaluation_run_id",
+                           lh.ctx.evaluation_run_id, ["review_id"], at or lh.ctx.published_at)
+
+
+def review_risk(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_risk(lakehouse(spark, data_dir), root or store.warehouse_root(spark)).select(*risk.RISK_COLUMNS)
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,8 +486,17 @@ def risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse(spark, data_dir).risk_mart
 
 
-def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lakehouse(spark, data_dir).investigation_queue
+def store_gold(lh: ReviewLakehouse, root: str | None) -> dict[str, DataFrame]:
+    """Replace every gold table under ``root`` (by default the run's own) with the run's; a run without risk rows is refused."""
+    rules.require_risk_rows(lh.review_risk, lh.ctx.evaluation_run_id)
+    there = GOLD_STAGES if root in (None, lh.root) else ()
+    return {name: table if name in there else store.write_snapshot(table, f"{root or lh.root}/gold/{name}")
+            for name, table in gold_tables(lh).items()}
+
+
+def investigation_queue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store all gold tables of the run and return the queue."""
+    return store_gold(lakehouse(spark, data_dir), root)["investigation_queue"]
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,8 +579,11 @@ def daily_checkins(spark: SparkSession, data_dir: str, root: str | None = None)
     return store.write_snapshot(counts, f"{root or store.warehouse_root(spark)}/gold/daily_checkins")
 
 
-def run_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_provenance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rows behind one run by stage; its rule versions are stored as ``governance/run_rule_versions``."""
     lh = lakehouse(spark, data_dir)
+    store.write_snapshot(reports.run_rule_versions(lh.resolved_rules, spark),
+                         f"{root or store.warehouse_root(spark)}/governance/run_rule_versions")
     stages = {
         "bronze_review": lh.bronze_review, "silver_review": lh.silver_review,
         "review_quarantine": lh.review_quarantine, "review_features": lh.features,
@@ -601,8 +616,11 @@ def dashboard_export(spark: SparkSession, data_dir: str, root: str | None = None
 
 # -- quality and governance ------------------------------------------------------
 
-def quality_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.audit_quality_rules(lakehouse(spark, data_dir).quality_catalog)
+def quality_rule_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The defects of the rule catalog; its rules per dimension and table are stored as ``governance/quality_rule_counts``."""
+    catalog = lakehouse(spark, data_dir).quality_catalog
+    store.write_snapshot(quality.rule_counts(catalog), f"{root or store.warehouse_root(spark)}/governance/quality_rule_counts")
+    return quality.audit_quality_rules(catalog)
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -613,17 +631,32 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_trend(lakehouse(spark, data_dir).dq_history)
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, root: str | None = None, stop_if_blocked: bool = False) -> DataFrame:
+    """Store and return the verdict on each layer; with ``stop_if_blocked``, raise if one is blocked."""
     lh = lakehouse(spark, data_dir)
-    return quality.quality_gate(lh.dq_history, lh.quality_catalog)
+    verdict = quality.quality_gate(lh.dq_history, lh.quality_catalog)
+    verdict = store.write_snapshot(verdict, f"{root or store.warehouse_root(spark)}/governance/quality_gate")
+    if stop_if_blocked:
+        quality.raise_if_blocked(verdict)
+    return verdict
 
 
 def raw_feeds(lh: ReviewLakehouse) -> dict[str, DataFrame]:
     return {FEEDS[e].name: lh.table(FEEDS[e].name) for e in FEEDS}
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.profile_columns(raw_feeds(lakehouse(spark, data_dir)))
+def column_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Completeness of every raw column.
+
+    The mean per table and the least complete columns are stored as
+    ``governance/table_completeness`` and ``governance/least_complete_columns``.
+    """
+    root = root or store.warehouse_root(spark)
+    profile = store.write_snapshot(quality.profile_columns(raw_feeds(lakehouse(spark, data_dir))), f"{root}/governance/column_profile")
+    per_table, least = quality.profile_summary(profile)
+    store.write_snapshot(per_table, f"{root}/governance/table_completeness")
+    store.write_snapshot(least, f"{root}/governance/least_complete_columns")
+    return profile
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -655,8 +688,11 @@ def draft_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.draft_dictionary(lh.table("catalog_columns"), lh.table("data_dictionary"))
 
 
-def documentation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def documentation_coverage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Documented columns per layer; those without entry or comment are stored as ``governance/undocumented_columns``."""
     lh = lakehouse(spark, data_dir)
+    missing = governance.undocumented_columns(lh.table("catalog_columns"), lh.table("data_dictionary"))
+    store.write_snapshot(missing, f"{root or store.warehouse_root(spark)}/governance/undocumented_columns")
     return governance.documentation_coverage(lh.table("catalog_columns"), lh.table("data_dictionary"))
 
 
@@ -667,8 +703,8 @@ def dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glossary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lh = lakehouse(spark, data_dir)
-    glossary = governance.glossary_from_dictionary(lh.table("data_dictionary"))
-    return governance.audit_glossary(glossary, ("review", "risk score", "investigation priority"))
+    return governance.audit_glossary(governance.hand_kept_glossary(lh.table("business_glossary")),
+                                     ("review", "business", "risk signal", "investigation priority"))
 
 
 def tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -771,8 +807,14 @@ def anomaly_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse(spark, data_dir).anomaly_matrix
 
 
-def explain_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly.explain_features(lakehouse(spark, data_dir).anomaly_matrix)
+def explain_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The features that stand out per review; how often each does among anomalies is stored as ``gold/feature_leads``."""
+    root = root or store.warehouse_root(spark)
+    explained = anomaly.explain_features(lakehouse(spark, data_dir).anomaly_matrix)
+    explained = store.write_snapshot(explained, f"{root}/gold/explained_features")
+    anomalies = _ranked(spark, data_dir)[0].filter("is_anomaly")
+    store.write_snapshot(anomaly.feature_leads(explained, anomalies), f"{root}/gold/feature_leads")
+    return explained
 
 
 def _clusters(lh: ReviewLakehouse, k: int = 8, seed: int = anomaly.SEED, max_iter: int = 30):
@@ -812,8 +854,11 @@ def _ranked(spark: SparkSession, data_dir: str):
     return anomaly.rank_anomalies(isolation_scores(spark, data_dir))
 
 
-def rank_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ranked(spark, data_dir)[0]
+def rank_anomalies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every review's percentile and whether it is an anomaly; the top 100 are stored as ``gold/top_anomalies``."""
+    ranked, top = _ranked(spark, data_dir)
+    store.write_snapshot(top, f"{root or store.warehouse_root(spark)}/gold/top_anomalies")
+    return ranked
 
 
 def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -900,25 +945,18 @@ def publish_table(spark: SparkSession, table_root: str, source: DataFrame, keys:
     return store.publish_version(merged, table_root)
 
 
-def publish_risk_history(spark: SparkSession, table_root: str, risk_rows: DataFrame, published_at) -> DataFrame:
-    source = risk_rows.select("review_id", "evaluation_run_id", "weighted_risk_score", "investigation_priority")
-    return publish_table(spark, table_root, source, ["review_id", "evaluation_run_id"], published_at)
-
-
 def risk_history_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish run r1, then r2, then r2 again into the risk history."""
     root = root or store.warehouse_root(spark)
-    table_root = f"{root}/silver/review_risk_history"
     base = DEFAULT_CONTEXT
     plan = [
         (base.with_run("run-2022-03-22-a"), base.published_at),
         (base.with_run("run-2022-03-22-b"), base.published_at.replace(hour=6)),
         (base.with_run("run-2022-03-22-b"), base.published_at.replace(hour=7)),
     ]
-    stored = None
     for ctx, at in plan:
-        stored = publish_risk_history(spark, table_root, lakehouse(spark, data_dir, ctx).review_risk, at)
-    return stored.select("review_id", "evaluation_run_id", "weighted_risk_score", "investigation_priority",
+        store_risk(lakehouse(spark, data_dir, ctx), root, at)
+    return spark.read.parquet(f"{root}/silver/review_risk").select("review_id", "evaluation_run_id", "weighted_risk_score", "investigation_priority",
                          "created_at", "updated_at")
 
 
@@ -936,10 +974,14 @@ def publishable_quality_rules(catalog: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def publish_quality_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Audit the quality-rule catalog, then upsert the clean rules into the governed table."""
+    """Audit the quality-rule catalog, then upsert the clean rules into the governed table.
+
+    Refused rules and their violations are stored as ``governance/refused_dq_rules``.
+    """
     lh = lakehouse(spark, data_dir)
     root = root or store.warehouse_root(spark)
-    ok, _ = publishable_quality_rules(lh.quality_catalog)
+    ok, refused = publishable_quality_rules(lh.quality_catalog)
+    store.write_snapshot(refused, f"{root}/governance/refused_dq_rules")
     stored = publish_table(spark, f"{root}/governance/dq_rules", ok, ["rule_id"], lh.ctx.published_at)
     return stored.select("rule_id", "layer", "table_name", "column_name", "dimension", "rule_type", "description",
                          "predicate", "severity", "threshold_pct", "created_at", "updated_at")

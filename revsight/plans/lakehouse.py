@@ -57,6 +57,9 @@ SHARED_STAGES = (
     "silver_checkin_event", "silver_tables", "narrow_reviews", "features", "text_scores", "anomaly_matrix", "_isolation_scores",
 )
 
+# Gold tables that the run stores by itself, as other stages read them.
+GOLD_STAGES = ("dim_business", "risk_mart", "investigation_queue")
+
 
 def upstream_context(ctx: RunContext) -> RunContext:
     """``ctx`` with its run fields reset, naming what its shared stages depend on."""
@@ -243,13 +246,19 @@ class ReviewLakehouse:
         return rules.evaluate_rules(self.features, self.resolved_rules, self.ctx)
 
     @cached_property
-    def review_risk(self) -> DataFrame:
-        """Risk consolidated in-row from the rule outcomes: the same values as
-        grouping the evaluations by review, without shuffling them."""
+    def risk_with_evidence(self) -> DataFrame:
+        """Risk consolidated in-row from the rule outcomes (the same values as
+        grouping the evaluations by review, without shuffling them), with the
+        features that speak for it and the text.  Stored once; all gold tables
+        that show risk are built from it."""
         scored = risk.risk_from_features(self.features, rules.outcome_structs(self.resolved_rules),
-                                         self.ctx.evaluation_run_id)
+                                         self.ctx.evaluation_run_id, with_evidence=True, carry=("review_text",))
         return self.stored("silver", "review_risk", scored)
 
+    @cached_property
+    def review_risk(self) -> DataFrame:
+        return self.risk_with_evidence.select(*risk.RISK_COLUMNS)
+
     # -- anomaly scores ---------------------------------------------------
     @cached_property
     def anomaly_matrix(self) -> DataFrame:
@@ -277,20 +286,12 @@ class ReviewLakehouse:
 
     @cached_property
     def risk_mart(self) -> DataFrame:
-        # Risk recomputed in-row with the text carried along: the same rows
-        # as the stored risk table, without joining every text back.
-        with_text = risk.risk_from_features(self.features, rules.outcome_structs(self.resolved_rules),
-                                            self.ctx.evaluation_run_id, carry=("review_text",))
-        return self.stored("gold", "risk_mart", marts.risk_mart(with_text, None, self.silver_business))
+        return self.stored("gold", "risk_mart", marts.risk_mart(self.risk_with_evidence, None, self.silver_business))
 
     @cached_property
     def investigation_queue(self) -> DataFrame:
-        """Cases straight from the feature rows, which hold the text and the
-        evidence: filtered in-row before the business join, so the feature
-        table is never shuffled to find a small set of cases."""
-        cases = risk.risk_from_features(self.features, rules.outcome_structs(self.resolved_rules),
-                                        self.ctx.evaluation_run_id,
-                                        carry=("review_text",) + marts.QUEUE_EVIDENCE).filter("requires_investigation")
+        """Cases from the stored risk rows, filtered before the business join."""
+        cases = self.risk_with_evidence.filter("requires_investigation")
         mart = marts.risk_mart(cases, None, self.silver_business, extra=marts.QUEUE_EVIDENCE)
         return self.stored("gold", "investigation_queue", marts.investigation_queue(mart, None))
 

@@ -101,6 +101,27 @@ def append_history(df: DataFrame, path: str, run_column: str, run_id: str) -> Da
     return history
 
 
+def merge_run(df: DataFrame, path: str, run_column: str, run_id: str, keys: list[str], at) -> DataFrame:
+    """Merge one run's rows by ``keys`` into a history partitioned by run; other runs are not touched.
+
+    Rows that the run stored before and ``df`` lacks stay.  ``created_at``
+    holds the time of a row's first merge, ``updated_at`` that of its last.
+    Returns the run's stored rows.
+    """
+    spark = df.sparkSession
+    now = F.lit(at).cast("timestamp")
+    source = df.withColumns({"created_at": now, "updated_at": now})
+    try:
+        earlier = spark.read.schema(source.schema).parquet(path).filter(F.col(run_column) == run_id)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        earlier = None
+    if earlier is not None:
+        source = kept(upsert(earlier, source, keys, keep=("created_at",)), "merge")  # its own path can't be read while written
+    return append_history(source, path, run_column, run_id).filter(F.col(run_column) == run_id)
+
+
 def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
            keep: tuple[str, ...] = ()) -> DataFrame:
     """Merge ``source`` into ``target`` by ``keys``: update matches, insert the rest.

@@ -337,7 +337,8 @@ def test_key_duplicates_keep_exactly_one_copy_per_id(spark):
     rows += [("same", "c1", "f1")] * 4                                         # identical copies, one file
     rows += [("pair", "c2", "f1"), ("pair", "c1", "f9"), ("solo", "c0", "f0")]
     rows += [(None, "c0", "f0"), (None, "c0", "f0")]                           # NULL ids are never duplicates
-    df = spark.createDataFrame(rows, "review_id string, _record_checksum string, _source_file string")
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)],
+                               "review_id string, _record_checksum string, _source_file string, _row_id long")
     out = flag_key_duplicates(df).collect()
     assert len(out) == len(rows)
     kept = [(r["review_id"], r["_record_checksum"], r["_source_file"]) for r in out if r["_dup_rank"] == 1]

@@ -1,9 +1,11 @@
 """What jobs store beside the rows they return."""
 
 import tempfile
+from datetime import datetime
 
 import pytest
 
+from revsight.operators import risk
 from revsight.operators.quality import QualityGateBlocked, raise_if_blocked
 from revsight.plans import jobs
 
@@ -48,3 +50,47 @@ def test_sample_writes_every_set(spark, sf0001):
     assert reviews.join(businesses, "business_id", "left_anti").count() == 0
     for name in ("member", "tip", "checkin"):
         assert spark.read.parquet(f"{root}/sample/{name}").columns
+
+
+def test_risk_table_keeps_other_runs_and_first_times(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    lh = jobs.lakehouse(spark, sf0001)
+    other = jobs.lakehouse(spark, sf0001, lh.ctx.with_run("another-run"))
+    first, later = datetime(2022, 4, 1), datetime(2022, 4, 2)
+    reviews = jobs.store_risk(lh, root, first).count()
+    jobs.store_risk(other, root, first)
+    again = jobs.store_risk(lh, root, later)
+    assert {(r["created_at"], r["updated_at"]) for r in again.select("created_at", "updated_at").distinct().collect()} == {(first, later)}
+    table = spark.read.parquet(f"{root}/silver/review_risk")
+    assert table.count() == 2 * reviews == 2 * lh.silver_review.count()
+    assert set(risk.EVIDENCE_FEATURES) <= set(table.columns)
+
+
+def test_second_results_are_stored(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    jobs.column_profile(spark, sf0001, root)
+    jobs.documentation_coverage(spark, sf0001, root)
+    jobs.quality_rule_audit(spark, sf0001, root)
+    jobs.publish_quality_catalog(spark, sf0001, root)
+    jobs.quality_gate(spark, sf0001, root)
+    jobs.run_provenance(spark, sf0001, root)
+
+    def rows(name):
+        return spark.read.parquet(f"{root}/governance/{name}").collect()
+
+    assert len(rows("table_completeness")) == 5 and len(rows("least_complete_columns")) == 15
+    assert all(not (r["has_entry"] and r["has_comment"]) for r in rows("undocumented_columns"))
+    catalog = spark.read.parquet(f"{sf0001}/dq_rule_catalog.parquet")
+    by_table = [r for r in rows("quality_rule_counts") if r["grouping"] == "table"]
+    assert sum(r["rules"] for r in by_table) == catalog.select("rule_id", "table_name").distinct().count()
+    assert "BLANK_PREDICATE" in {r["violation"] for r in rows("refused_dq_rules")}
+    assert {r["layer"] for r in rows("quality_gate")} == {"bronze", "silver"}
+    assert len(rows("run_rule_versions")) == 6
+
+
+def test_queue_comes_with_all_gold_tables(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    queue = jobs.investigation_queue(spark, sf0001, root)
+    stored = {name: spark.read.parquet(f"{root}/gold/{name}").count() for name in jobs.gold_tables(jobs.lakehouse(spark, sf0001))}
+    assert stored["investigation_queue"] == queue.count() == spark.read.parquet(f"{root}/gold/risk_mart").where("requires_investigation").count()
+    assert min(stored.values()) > 0
