@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from revsight.llm import licenses, neighbours, toxicity
-from revsight.llm.extraction import extract_articles
+from revsight.llm.extraction import article_slots, extract_articles
 
 
 def test_licences_are_found_whatever_their_form(spark, make_docs):
@@ -86,6 +86,41 @@ def test_template_texts_are_dropped_where_nothing_names_the_article(spark):
     assert {r["page_id"]: r["text"] for r in found} == expected
 
 
+def test_a_name_alone_does_not_discard_the_article(spark):
+    """Made-up pages whose wrappers are named for what they have, and whose articles hold small boilerplate."""
+    body = (
+        "<h1>Head {0}</h1><p>Long text of page {0} that goes on for a while.</p>"
+        "<div class='related-work'><p>Related work {0}</p></div>"
+        "<p class='notice'>A notice<p>Last words {0}.</p><button>Share this</button><label>Your name</label>"
+        "<span class='share'><span>Post</span> it</span><div class='comments'><p>Comment {0}</p></div>"
+    )
+    nav = "<nav><a href=/>Home {0}</a></nav>"
+    wrappers = {
+        "a": "<div class='wrap has-sidebar'>" + body + "</div>",
+        "b": "<main class='no-sidebar'>" + body + "</main>",
+        "c": "<div class='sidebar-layout'><article>" + body + "</article></div>",
+        "d": "<div id='x'>" + body + "</div><div id='y'><p>Teaser {0}</p></div>",
+    }
+    rows = [(h, i, f"http://{h}.example/{i}", f"<body>{nav}{html}<footer>By us</footer></body>".replace("{0}", str(i)))
+            for h, html in wrappers.items() for i in range(7 if h != "b" else 1)]
+    pages = spark.createDataFrame([(f"{h}{i}", url, html) for h, i, url, html in rows], "page_id string, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_articles(pages).collect()}
+    assert found == {
+        f"{h}{i}": f"Head {i}\nLong text of page {i} that goes on for a while.\nRelated work {i}\nLast words {i}." for h, i, _, _ in rows
+    }
+
+
+def test_template_classes_must_nest():
+    def element(path, vector, chars=0):
+        return {"path": path, "pages": 5, "times": 5, "vector": vector, "chars": chars}
+
+    template = [element("body", 1, 100), element("body\tdiv a", 1, 90), element("body\tdiv b", 1, 10)]
+    assert article_slots(template) == ["body\tdiv a"]
+    # An element around which nothing belongs to the template is no slot.
+    assert article_slots([element("body", 1, 100), element("body\tdiv x\tdiv y", 2, 95)]) == ["body"]
+    assert article_slots([]) == []
+
+
 def test_neighbours_match_brute_force(spark):
     chance = np.random.default_rng(3)
     points = np.concatenate([chance.normal(size=(900, 12)), np.repeat(chance.normal(size=(1, 12)), 100, axis=0)])
