@@ -227,7 +227,9 @@ def join_near_copies(
 def _joined(described: DataFrame, percent: int) -> DataFrame:
     """The rows of ``described`` with the smallest id that each can reach."""
     # Equal sets are one point, which gets a number here and keeps it in the stored table.
-    points = described.where("shingles is not null").dropDuplicates(["digest"])
+    candidates = described.where("shingles is not null")
+    first = stored(candidates.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
+    points = candidates.join(first, "digest").where("doc_id = first_id").dropDuplicates(["digest"])
     points = stored(points.select(F.monotonically_increasing_id().alias("point"), "digest", "shingles", "rare"))
 
     sharing = points.select("point", F.explode("rare").alias("shingle"))
@@ -242,7 +244,7 @@ def _joined(described: DataFrame, percent: int) -> DataFrame:
     links = components(_verified(points, places, percent).unionByName(same_id), "one", "other")
 
     linked = stored(rows.join(links, F.col("point") == F.col("node"), "left").withColumn("component", F.coalesce("component", "point")))
-    first = linked.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    first = stored(linked.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id")))
     found = linked.join(first, "component", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     # A row without near copies reaches what other rows of its id reach.
     shared = found.where(F.col("doc_id") != b.NO_ID).groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count(F.lit(1)).alias("n"))

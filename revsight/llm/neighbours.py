@@ -17,11 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revsight.llm.shards import meet
+from revsight.llm.tables import stored
+
 INDEX = (
     "dim int, shard int, vec_ids array<long>, copies_from array<int>, vectors binary, "
     "layer_nodes array<binary>, layer_links array<binary>"
 )
-FOUND = "query_id long, vec_id long, score double"
+FOUND = "query long, query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,12 @@ def usable(vector: Column) -> Column:
 def build_index(vectors: DataFrame, key: str, vector: str, graph: Graph = Graph()) -> DataFrame:
     """One row per shard: its distinct vectors, their ids and the graph's layers.
 
-    Vectors of different length go to different shards; unusable ones are left
-    out.  Vectors that are equal share a place in the graph and keep all ids.
+    Vectors of different length go to different shards; unusable ones and rows
+    without an id are left out, and an empty table gives an empty index.
+    Vectors that are equal share a place in the graph and keep all ids.
     """
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-    rows = rows.where(usable(F.col("vector"))).withColumn("dim", F.size("vector"))
+    rows = rows.where(F.col("vec_id").isNotNull() & usable(F.col("vector"))).withColumn("dim", F.size("vector"))
     sizes = rows.groupBy("dim").agg(F.count(F.lit(1)).alias("n"))
     rows = rows.join(F.broadcast(sizes), "dim")  # a row per vector length
     shard = F.pmod(F.xxhash64("vec_id", "vector"), F.ceil(F.col("n") / graph.shard_rows)).cast("int")
@@ -71,7 +75,7 @@ def build_index(vectors: DataFrame, key: str, vector: str, graph: Graph = Graph(
             }
         )
 
-    return rows.withColumn("shard", shard).drop("n").groupBy("dim", "shard").applyInPandas(build, INDEX)
+    return stored(rows.withColumn("shard", shard).drop("n").groupBy("dim", "shard").applyInPandas(build, INDEX))
 
 
 def _layers(points: np.ndarray, graph: Graph) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -178,17 +182,16 @@ def search(
     """The nearest indexed vectors of each query, without the query's own id.
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance
-    in double precision; ties go to the smaller vec_id.  Unusable queries and
-    queries without vectors of their length give no rows.  Query ids must be
-    unique.
+    in double precision; ties go to the smaller vec_id.  Unusable queries,
+    queries without an id and queries without vectors of their length give no
+    rows.  Each row asked is a query of its own, also if it repeats an id.
+    ``index`` is read several times, so it should be a stored table.
     """
     asked = queries.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    asked = asked.where(usable(F.col("vector"))).withColumn("dim", F.size("vector"))
-    blocks = -(-asked.count() // graph.query_block)
-    asked = (
-        asked.groupBy("dim", F.pmod(F.xxhash64("id"), F.lit(max(1, blocks))).alias("block"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
-        .select("dim", F.col("asked.id").alias("ids"), F.flatten("asked.vector").alias("asked"))
+    asked = asked.where(F.col("id").isNotNull() & usable(F.col("vector")))
+    asked = stored(asked.withColumn("query", F.monotonically_increasing_id()))
+    pairs = meet(index, asked, graph.query_block).select(
+        *index.columns, F.col("asked.query").alias("numbers"), F.col("asked.id").alias("ids"), F.flatten("asked.vector").alias("asked")
     )
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,8 +199,8 @@ def search(
             for row in batch.itertuples():
                 yield _visited(row, nearest, graph.beam)
 
-    found = index.join(asked, "dim").mapInPandas(visit, FOUND)
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    found = pairs.mapInPandas(visit, FOUND)
+    order = Window.partitionBy("query").orderBy("score", "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= nearest)
@@ -228,6 +231,6 @@ def _visited(shard: object, nearest: int, beam: int) -> pd.DataFrame:
     nth = np.arange(len(query)) - np.repeat(np.cumsum(copies) - copies, copies)
     found = np.asarray(shard.vec_ids)[first[place] + nth]
     score = np.sqrt(((points[place] - queries[query]) ** 2).sum(axis=1))
-    table = pd.DataFrame({"query_id": ids[query], "vec_id": found, "score": score})
-    table = table[table["query_id"] != table["vec_id"]].sort_values(["query_id", "score", "vec_id"])
-    return table.groupby("query_id").head(nearest)
+    table = pd.DataFrame({"query": np.asarray(shard.numbers)[query], "query_id": ids[query], "vec_id": found, "score": score})
+    table = table[table["query_id"] != table["vec_id"]].sort_values(["query", "score", "vec_id"])
+    return table.groupby("query").head(nearest)

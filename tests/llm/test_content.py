@@ -145,6 +145,18 @@ def test_neighbours_match_brute_force(spark):
     assert found[found["query_id"] == 950]["vec_id"].tolist() == list(range(900, 910))
 
 
+def test_neighbours_of_repeated_ids_and_empty_tables(spark):
+    schema = "vec_id long, embedding array<double>, dim int, shard int, asked int, ids int, query int"
+    rows = [(1, [1.0]), (1, [5.0]), (2, [2.0]), (3, [4.5]), (None, [1.0])]
+    vectors = spark.createDataFrame([(*r, 1, 1, 1, 1, 1) for r in rows], schema)
+    index = neighbours.build_index(vectors, "vec_id", "embedding")
+    found = neighbours.search(index, vectors.where("vec_id = 1"), "vec_id", "embedding").collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 2, 1.0), (1, 1, 3, 0.5), (1, 2, 2, 3.0), (1, 2, 3, 3.5)]
+    none = neighbours.build_index(vectors.limit(0), "vec_id", "embedding")
+    assert neighbours.search(none, vectors, "vec_id", "embedding").count() == 0
+    assert neighbours.search(index, vectors.limit(0), "vec_id", "embedding").count() == 0
+
+
 def _best_runs(weights):
     """All maximal scoring runs by their definition: take the best run, then look left and right of it."""
     if not any(w > 0 for w in weights):
