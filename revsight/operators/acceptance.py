@@ -36,17 +36,14 @@ class Check:
     op: str = "eq"
 
 
-def metric(name: str, value: Column, df: DataFrame) -> DataFrame:
-    """One ``(metric, value)`` row aggregated over ``df``."""
-    return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
+def rows() -> Column:
+    return F.count(F.lit(1))
 
 
-def row_count(name: str, df: DataFrame) -> DataFrame:
-    return metric(name, F.count(F.lit(1)), df)
-
-
-def distinct_count(name: str, df: DataFrame, *cols: str) -> DataFrame:
-    return metric(name, F.count_distinct(*cols), df)
+def measured(df: DataFrame, **values: Column) -> DataFrame:
+    """One ``(metric, value)`` row per named aggregate over ``df``, all from one scan."""
+    row = df.agg(*[value.cast("bigint").alias(name) for name, value in values.items()])
+    return row.select(F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in values])))
 
 
 def constant(name: str, value: int, spark) -> DataFrame:

@@ -68,7 +68,7 @@ def trailing_counts(narrow: DataFrame, windows: dict[str, int] = VELOCITY_WINDOW
     longer than one bucket are not supported by the bucketing, so the bucket
     is the longest window.
     """
-    span = max(windows.values())
+    span = max(1, *windows.values())
     rows = narrow.filter(F.col("user_id").isNotNull()).select(
         "review_id", "user_id", "review_epoch",
         F.floor(F.col("review_epoch") / F.lit(span)).alias("_bucket"),
@@ -102,10 +102,12 @@ def user_velocity(narrow: DataFrame) -> DataFrame:
         F.sum("user_business_review_count").alias("user_review_count")
     )
     out = (
-        narrow.select("review_id", "user_id", "business_id", "review_epoch")
+        authored.select("review_id", "user_id", "business_id", "review_epoch")
         .join(trailing_counts(narrow), "review_id", "left")
         .join(user_counts, "user_id", "left")
         .join(pair_counts, ["user_id", "business_id"], "left")
+        .unionByName(narrow.filter(F.col("user_id").isNull()).select("review_id", "user_id", "business_id", "review_epoch"),
+                     allowMissingColumns=True)
     )
     return out.select(
         "review_id", "user_id", "business_id", F.col("review_epoch").cast("bigint"),

@@ -721,7 +721,7 @@ def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     agreement and governance tags, one row per check with a stage scorecard.
     Only CRITICAL failures set ``run_blocked``."""
     Check, CRITICAL, WARNING = acceptance.Check, acceptance.CRITICAL, acceptance.WARNING
-    metric, row_count, distinct_count = acceptance.metric, acceptance.row_count, acceptance.distinct_count
+    measured, rows, distinct = acceptance.measured, acceptance.rows, F.count_distinct
     lh = lakehouse(spark, data_dir)
     versions = len(lh.resolved_rules)
     mart, risk_rows, evals = lh.risk_mart, lh.review_risk, lh.evaluations
@@ -729,41 +729,33 @@ def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     gold_cols = cols.filter(F.col("table_schema") == "gold")
     gold = gold_tables(lh)
     overview = gold["kpi_overview"]
-    metrics = [row_count(f"{e}_feed_rows", lh.bronze(e)) for e in FEEDS]
+    owned = F.col("table_owner_tag").isNotNull()
+    is_user_id = F.col("column_name") == "user_id"
+    uncatalogued = evals.select("rule_version_id").distinct().join(lh.risk_rule_versions, "rule_version_id", "left_anti")
+    metrics = [measured(lh.bronze(e), **{f"{e}_feed_rows": rows()}) for e in FEEDS]
     metrics += [
-        metric("blocked_quality_layers", F.count_if("blocked"), quality.quality_gate(lh.dq_history, lh.quality_catalog)),
-        row_count("silver_reviews", lh.silver_review),
-        distinct_count("silver_review_ids", lh.silver_review, "review_id"),
-        metric("expected_evaluations", F.count(F.lit(1)) * versions, lh.silver_review),
-        row_count("feature_rows", lh.features),
-        distinct_count("feature_review_ids", lh.features, "review_id"),
-        row_count("evaluations", evals),
-        distinct_count("evaluation_keys", evals, "review_id", "rule_version_id"),
-        row_count("uncatalogued_versions", evals.select("rule_version_id").distinct()
-                  .join(lh.risk_rule_versions, "rule_version_id", "left_anti")),
-        row_count("risk_rows", risk_rows),
-        distinct_count("risk_review_ids", risk_rows, "review_id"),
-        metric("risk_rows_wrong_rule_count", F.count_if(F.col("rule_count") != versions), risk_rows),
-        distinct_count("risk_runs", risk_rows, "evaluation_run_id"),
-        metric("investigation_candidates", F.count_if("requires_investigation"), risk_rows),
-        row_count("mart_rows", mart),
-        metric("overview_reviews", F.sum("reviews"), overview),
-        metric("overview_p1_p2", F.sum(F.col("p1") + F.col("p2")), overview),
-        metric("overview_p1_p2_p3", F.sum(F.col("p1") + F.col("p2") + F.col("p3")), overview),
-        metric("mart_prioritised", F.count_if(F.col("investigation_priority").isin("P1", "P2", "P3")), mart),
-        distinct_count("gold_catalog_tables", gold_cols, "table_name"),
-        metric("gold_tables_with_owner", F.count_distinct(F.when(F.col("table_owner_tag").isNotNull(),
-                                                                 F.col("table_name"))), gold_cols),
-        distinct_count("catalog_tables", cols, "table_schema", "table_name"),
-        metric("catalog_tables_with_owner", F.count_distinct(
-            F.when(F.col("table_owner_tag").isNotNull(), F.concat_ws(".", "table_schema", "table_name"))), cols),
-        metric("user_id_columns", F.count_if(F.col("column_name") == "user_id"), cols),
-        metric("user_id_columns_classified",
-               F.count_if((F.col("column_name") == "user_id") & F.col("sensitivity_tag").isNotNull()), cols),
-        row_count("queue_rows", lh.investigation_queue),
+        measured(quality.quality_gate(lh.dq_history, lh.quality_catalog), blocked_quality_layers=F.count_if("blocked")),
+        measured(lh.silver_review, silver_reviews=rows(), silver_review_ids=distinct("review_id"),
+                 expected_evaluations=rows() * versions),
+        measured(lh.features, feature_rows=rows(), feature_review_ids=distinct("review_id")),
+        measured(evals, evaluations=rows(), evaluation_keys=distinct("review_id", "rule_version_id")),
+        measured(uncatalogued, uncatalogued_versions=rows()),
+        measured(risk_rows, risk_rows=rows(), risk_review_ids=distinct("review_id"), risk_runs=distinct("evaluation_run_id"),
+                 risk_rows_wrong_rule_count=F.count_if(F.col("rule_count") != versions),
+                 investigation_candidates=F.count_if("requires_investigation")),
+        measured(mart, mart_rows=rows(), mart_prioritised=F.count_if(F.col("investigation_priority").isin("P1", "P2", "P3"))),
+        measured(overview, overview_reviews=F.sum("reviews"), overview_p1_p2=F.sum(F.col("p1") + F.col("p2")),
+                 overview_p1_p2_p3=F.sum(F.col("p1") + F.col("p2") + F.col("p3"))),
+        measured(gold_cols, gold_catalog_tables=distinct("table_name"),
+                 gold_tables_with_owner=distinct(F.when(owned, F.col("table_name")))),
+        measured(cols, catalog_tables=distinct("table_schema", "table_name"),
+                 catalog_tables_with_owner=distinct(F.when(owned, F.concat_ws(".", "table_schema", "table_name"))),
+                 user_id_columns=F.count_if(is_user_id),
+                 user_id_columns_classified=F.count_if(is_user_id & F.col("sensitivity_tag").isNotNull())),
+        measured(lh.investigation_queue, queue_rows=rows()),
         acceptance.constant("active_rule_versions", versions, spark),
     ]
-    metrics += [row_count(f"{name}_rows", df.limit(1)) for name, df in gold.items()]
+    metrics += [measured(df.limit(1), **{f"gold_{name}_rows": rows()}) for name, df in gold.items()]
 
     checks = [Check("inputs", f"{e}_feed_not_empty", f"{e}_feed_rows", 1, op="ge") for e in FEEDS]
     checks += [
@@ -786,7 +778,7 @@ def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         Check("gold", "priorities_cover_mart", "overview_p1_p2_p3", "mart_prioritised"),
     ]
     # A run may rightly queue nothing, so an empty queue only warns.
-    checks += [Check("gold", f"{name}_not_empty", f"{name}_rows", 1, op="ge",
+    checks += [Check("gold", f"{name}_not_empty", f"gold_{name}_rows", 1, op="ge",
                      severity=WARNING if name == "investigation_queue" else CRITICAL)
                for name in gold]
     checks += [
