@@ -1,5 +1,6 @@
 """Learned case ranking and text campaigns, against what they promise and a brute-force search."""
 
+import random
 import re
 from datetime import datetime
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revsight.operators import communities, outcomes
 from revsight.plans import jobs
+from revsight.sources import store
 
 
 def test_ranking_learns_what_analysts_confirm(spark, sf001):
@@ -69,3 +71,15 @@ def test_campaigns_equal_a_search_of_all_pairs(spark):
     assert len(expected) == 5
     assert {tuple(r) for r in communities.text_campaigns(reviews).collect()} == expected
     assert communities.text_campaigns(reviews.limit(0)).count() == 0
+
+
+def test_text_campaigns_store_less_than_the_texts(spark, tmp_path, monkeypatch):
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(500)]  # made-up words
+    rows = [(f"r{i}", f"u{i}", f"b{i % 9}", " ".join(pick.choices(words, k=120)), datetime(2022, 1, 1)) for i in range(400)]
+    rows += [(f"c{i}", f"u{i}", f"b{i}", f"w{i} " + " ".join(words[:9]), datetime(2022, 1, 2)) for i in range(5)]
+    reviews = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, review_text string, review_ts timestamp")
+    monkeypatch.setattr(store, "checkpoint_root", lambda _: str(tmp_path))
+    found = {r["review_id"] for r in communities.text_campaigns(reviews).collect()}
+    assert found == {f"c{i}" for i in range(5)}
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(len(r[3]) for r in rows)
