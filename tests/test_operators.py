@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 
 import numpy as np
@@ -621,3 +622,30 @@ def test_ownership_drift_needs_every_column_to_agree(spark):
     out = {r["table_name"]: (r["actual_owner"], r["status"]) for r in governance.ownership_drift(columns, {"gold": "x"}).collect()}
     assert out == {"a": ("x", "MATCH"), "b": ("x", "DIFFERENT"), "c": (None, "MISSING"), "d": ("x, y", "DIFFERENT"),
                    "e": ("x", "UNDEFINED")}
+
+
+# -- what travels in joins -------------------------------------------------------------
+
+def _sent(df, column, capsys) -> int:
+    """How many shuffles of a plan without broadcasts carry the column."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = df.sparkSession.conf.get(threshold)
+    df.sparkSession.conf.set(threshold, "-1")
+    try:
+        df.select("*").explain("formatted")
+    finally:
+        df.sparkSession.conf.set(threshold, before)
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    return sum(f"{column}#" in columns for columns in inputs)
+
+
+def test_conformance_sends_text_hashes_for_one_join_only(spark, capsys):
+    from revsight.operators.conform import review_candidates
+
+    bronze = spark.createDataFrame(
+        [("r", "u", "b", 4.0, "text", "2022-01-01 00:00:00", 0, 0, 0, "f", "x", "ab")],
+        "review_id string, user_id string, business_id string, stars double, text string, date string, useful long, "
+        "funny long, cool long, _source_file string, _execution_id string, _record_checksum string")
+    out = review_candidates(bronze, bronze.select("business_id"), bronze.select("user_id"), RunContext())
+    assert out.first()["reject_reason"] is None
+    assert 1 <= _sent(out, "logical_hash", capsys) <= 2  # the rows and the group sizes
