@@ -649,3 +649,10 @@ def test_conformance_sends_text_hashes_for_one_join_only(spark, capsys):
     out = review_candidates(bronze, bronze.select("business_id"), bronze.select("user_id"), RunContext())
     assert out.first()["reject_reason"] is None
     assert 1 <= _sent(out, "logical_hash", capsys) <= 2  # the rows and the group sizes
+
+
+def test_velocity_takes_no_join_by_review(spark, capsys):
+    narrow = spark.createDataFrame([("r", "u", "b", 5)], "review_id string, user_id string, business_id string, review_epoch long")
+    out = features.user_velocity(narrow)
+    assert out.first()["user_reviews_24h"] == 1
+    assert 1 <= _sent(out, "review_id", capsys) <= 3
