@@ -656,3 +656,25 @@ def test_velocity_takes_no_join_by_review(spark, capsys):
     out = features.user_velocity(narrow)
     assert out.first()["user_reviews_24h"] == 1
     assert 1 <= _sent(out, "review_id", capsys) <= 3
+
+
+def test_rows_descend_trees_together_as_one_by_one():
+    import numpy as np
+    import pandas as pd
+
+    from revsight.operators import forest
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(64, 3)).round(1)
+    trees = [forest.grow_tree(x[i::2], rng, 5) for i in (0, 1)] + [forest.grow_tree(x[:1], rng, 5)]
+    table = pd.DataFrame([(t, *node) for t, tree in enumerate(trees) for node in tree],
+                         columns=["tree", "node", "feature", "split", "left", "right", "size"])
+
+    def walked(tree, row):
+        node, steps = tree[0], 0
+        while node[1] >= 0:
+            node, steps = tree[node[3] if row[node[1]] < node[2] else node[4]], steps + 1
+        return steps + forest.average_path(node[5])
+
+    got = forest.path_lengths(x, forest._pack(table)["trees"])
+    assert got.tolist() == [sum(walked(tree, row) for tree in trees) for row in x]
