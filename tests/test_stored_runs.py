@@ -94,3 +94,16 @@ def test_queue_comes_with_all_gold_tables(spark, sf0001):
     stored = {name: spark.read.parquet(f"{root}/gold/{name}").count() for name in jobs.gold_tables(jobs.lakehouse(spark, sf0001))}
     assert stored["investigation_queue"] == queue.count() == spark.read.parquet(f"{root}/gold/risk_mart").where("requires_investigation").count()
     assert min(stored.values()) > 0
+
+
+def test_texts_are_joined_only_where_they_are_shown(spark, sf0001):
+    lh = jobs.lakehouse(spark, sf0001)
+    for stage in (lh.review_flags, lh.behaviour, lh.risk_with_evidence):
+        assert "review_text" not in stage.columns
+    written = ["review_id", "review_text", "useful", "funny", "cool"]
+    assert lh.features.count() == lh.silver_review.count() > 0
+    assert lh.features.select(written).exceptAll(lh.silver_review.select(written)).count() == 0
+    mart = lh.risk_mart.select("review_id", "review_text")
+    assert mart.count() == lh.features.count() and mart.exceptAll(lh.features.select(mart.columns)).count() == 0
+    sample = jobs.balanced_text_sample(spark, sf0001).select("review_id", "review_text")
+    assert sample.count() > 0 and sample.exceptAll(mart).count() == 0
