@@ -105,6 +105,16 @@ def test_refresh_stores_gold_only_behind_open_gates(spark, changed_catalog):
     assert spark.read.parquet(f"{root}/gold/investigation_queue").inputFiles() == queue
 
 
+def test_refresh_keeps_one_copy_of_the_gold_tables(spark, changed_catalog):
+    folder = changed_catalog("low")
+    rows = jobs.gated_refresh(spark, folder).collect()
+    run = jobs.lakehouse(spark, folder)
+    assert spark.read.parquet(f"{run.root}/gold/investigation_queue").count() == rows[-1]["stored_rows"]
+    assert set(os.listdir(f"{run.root}/gold")) >= set(jobs.gold_tables(run))
+    with_texts = [name for name in os.listdir(f"{run.root}/silver") if "review_text" in spark.read.parquet(f"{run.root}/silver/{name}").columns]
+    assert sorted(with_texts) == ["review_conformance", "review_features"]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 230)] + [(5, 5)]
     found = components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
