@@ -27,6 +27,7 @@ PIECES = (
     "peak bigint, goes_on boolean"
 )
 DAY = 86_400
+BATCH_BYTES = 1 << 30
 
 
 def watch_bursts(
@@ -37,7 +38,7 @@ def watch_bursts(
     gap: timedelta = timedelta(minutes=30),
     least: int = 8,
     fmt: str = "parquet",
-    max_files_per_trigger: int = 100,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Take in the review files that are new under ``landing`` and return all episodes so far.
 
@@ -45,10 +46,15 @@ def watch_bursts(
     without new files changes nothing.  The order in which files arrive makes
     no difference.  ``gap`` and ``least`` must stay the same for a checkpoint.
     State is kept by RocksDB, on disk and in the checkpoint.
+
+    A micro-batch takes files of up to ``BATCH_BYTES``, or so many files as
+    ``max_files_per_trigger`` says.  Each one visits all of the state's
+    partitions, so many small files are best taken together.
     """
     seconds = int(gap.total_seconds())
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     rows = (
-        spark.readStream.format(fmt).schema(POSTED).option("maxFilesPerTrigger", max_files_per_trigger).load(landing)
+        spark.readStream.format(fmt).schema(POSTED).option(*limit).load(landing)
         .select("user_id", F.unix_seconds(parse_time("date")).alias("at"), "review_id", "business_id")
         .where("user_id is not null and review_id is not null and at is not null")
     )

@@ -73,3 +73,12 @@ def test_no_postings_give_no_episodes(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     spark.createDataFrame([], POSTED).write.parquet(f"{folder}/landing")
     assert watch_bursts(spark, f"{folder}/landing", f"{folder}/pieces", f"{folder}/progress").count() == 0
+
+
+def test_many_small_files_are_one_batch(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = [(f"r{n}", "u", f"b{n % 3}", f"2022-01-01 10:{n // 60:02}:{n % 60:02}") for n in range(120)]  # made up for the test
+    spark.createDataFrame(rows, POSTED).repartition(120, "review_id").write.option("maxRecordsPerFile", 1).parquet(f"{folder}/landing")
+    found = watch_bursts(spark, f"{folder}/landing", f"{folder}/pieces", f"{folder}/progress").collect()
+    assert [(r["postings"], r["businesses"], r["peak_30m"]) for r in found] == [(120, 3, 120)]
+    assert [r["batch"] for r in spark.read.parquet(f"{folder}/pieces").select("batch").distinct().collect()] == [0]
