@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from revsight.context import RunContext
 from revsight.operators import acceptance, anomaly, features, forest, risk, rules
+from revsight.plans import jobs
+from revsight.plans.lakehouse import ReviewLakehouse
 from revsight.sources import store
 
 
@@ -678,3 +680,11 @@ def test_rows_descend_trees_together_as_one_by_one():
 
     got = forest.path_lengths(x, forest._pack(table)["trees"])
     assert got.tolist() == [sum(walked(tree, row) for tree in trees) for row in x]
+
+
+def test_members_are_not_moved_for_their_signup_time(spark, sf0001):
+    lh = ReviewLakehouse(spark, sf0001, root=tempfile.mkdtemp(prefix="run-"))
+    assert lh.behaviour.where("member_since is not null").count() > 0
+    assert "silver_member" not in lh.__dict__
+    members = lh.silver_member.select("user_id", "member_since")
+    assert lh.signups.count() == members.count() and lh.signups.exceptAll(members).count() == 0
