@@ -688,3 +688,10 @@ def test_members_are_not_moved_for_their_signup_time(spark, sf0001):
     assert "silver_member" not in lh.__dict__
     members = lh.silver_member.select("user_id", "member_since")
     assert lh.signups.count() == members.count() and lh.signups.exceptAll(members).count() == 0
+
+
+def test_ranks_of_counted_scores_match_those_of_all_rows(spark):
+    counts = {0.1: 3, 0.2: 1, 0.7: 5}
+    df = spark.createDataFrame([*counts.items(), (None, 2)], "s double, n long")
+    got = {r["s"]: r["rank"] for r in anomaly.mean_tie_ranks(df, "s", rows="n").collect()}
+    assert got == {0.1: 2.0, 0.2: 4.0, 0.7: 7.0, None: None}
