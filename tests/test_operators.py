@@ -695,3 +695,19 @@ def test_ranks_of_counted_scores_match_those_of_all_rows(spark):
     df = spark.createDataFrame([*counts.items(), (None, 2)], "s double, n long")
     got = {r["s"]: r["rank"] for r in anomaly.mean_tie_ranks(df, "s", rows="n").collect()}
     assert got == {0.1: 2.0, 0.2: 4.0, 0.7: 7.0, None: None}
+
+
+def test_earlier_reviews_keep_a_copy_of_their_own(spark):
+    from revsight.operators.conform import repeated_ids, spare_copies
+
+    rows = spark.createDataFrame([(0, "twice", "b", "f1", 1), (1, "twice", "a", "f2", 2), (2, "once", "c", "f1", 1)],
+                                 "_row_id long, review_id string, _record_checksum string, _source_file string, day int")
+    assert [r[0] for r in spare_copies(rows).collect()] == [0]
+    assert spare_copies(rows.where("day = 1"), repeated_ids(rows)).count() == 0
+
+
+def test_earlier_run_stores_no_texts_again(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    earlier = jobs.lakehouse(spark, sf0001).without_last(30, root)
+    assert earlier.review_risk.count() > 0
+    assert "review_behaviour" in os.listdir(f"{root}/silver") and not os.path.exists(f"{root}/bronze")
