@@ -628,11 +628,11 @@ def test_ownership_drift_needs_every_column_to_agree(spark):
 
 # -- what travels in joins -------------------------------------------------------------
 
-def _sent(df, column, capsys) -> int:
-    """How many shuffles of a plan without broadcasts carry the column."""
+def _sent(df, column, capsys, broadcast="-1") -> int:
+    """How many shuffles of a plan carry the column, if only tables up to ``broadcast`` bytes are broadcast."""
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = df.sparkSession.conf.get(threshold)
-    df.sparkSession.conf.set(threshold, "-1")
+    df.sparkSession.conf.set(threshold, broadcast)
     try:
         df.select("*").explain("formatted")
     finally:
@@ -690,6 +690,13 @@ def test_members_are_not_moved_for_their_signup_time(spark, sf0001):
     assert lh.signups.count() == members.count() and lh.signups.exceptAll(members).count() == 0
 
 
+def test_texts_are_scored_where_they_lie(spark, sf0001, capsys):
+    lh = ReviewLakehouse(spark, sf0001, root=tempfile.mkdtemp(prefix="run-"))
+    assert _sent(lh.valid_texts, "text", capsys, broadcast="4096") == 0  # only the few rejected rows are smaller
+    want = lh.silver_review.select("review_id", "stars", "review_text")
+    assert lh.valid_texts.count() == want.count() > 0 and lh.valid_texts.exceptAll(want).count() == 0
+
+
 def test_ranks_of_counted_scores_match_those_of_all_rows(spark):
     counts = {0.1: 3, 0.2: 1, 0.7: 5}
     df = spark.createDataFrame([*counts.items(), (None, 2)], "s double, n long")
